@@ -7,8 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import catalog, tables
+from pyspark.sql import functions as F
+
+from marquee.operators.ranking import number_small
+from marquee.plans import catalog, people, ratings, tables
 from marquee.schemas import CATALOGUE
+from marquee.session import new_work_dir
+from marquee.sources import files
 from marquee.sources.tables import read_table, read_table_strict
 
 
@@ -53,3 +58,160 @@ def runtime_stats_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_title_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.duplicate_title_names(_t(spark, base_dir, "title_basics"))
+
+
+def genre_counts_with_missing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Genre counts with the missing bucket, written as ``genre<TAB>count`` lines in genre order, read back."""
+    out = out_dir or new_work_dir(spark, "genre_counts_with_missing")
+    result = catalog.genre_counts_with_missing(_t(spark, base_dir, "title_basics"))
+    files.write_key_value_lines(result.orderBy("position").coalesce(1), out, "genre", "n_titles")
+    back = files.read_key_value_lines(spark, out, "genre", "n_titles", "bigint")
+    return number_small(back, [F.asc_nulls_last("genre")], "position").select("position", "genre", "n_titles")
+
+
+# ---- ratings ---------------------------------------------------------------------------------------------
+
+def _basics_ratings(spark: SparkSession, base_dir: str):
+    return _t(spark, base_dir, "title_basics"), _t(spark, base_dir, "title_ratings")
+
+
+def title_rating_lookup(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ratings of catalogued titles, written as ``tconst<TAB>rating`` lines and read back."""
+    out = out_dir or new_work_dir(spark, "title_rating_lookup")
+    files.write_key_value_lines(ratings.title_rating_lookup(*_basics_ratings(spark, base_dir)), out, "tconst", "averageRating")
+    return files.read_key_value_lines(spark, out, "tconst", "averageRating", "double")
+
+
+def title_rating_lookup_with_default(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.title_rating_lookup_with_default(*_basics_ratings(spark, base_dir))
+
+
+def high_ratings_ascending(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ratings of at least 9.0, numbered ascending; also written as ``tconst<TAB>rating`` lines in that order."""
+    out = out_dir or new_work_dir(spark, "high_ratings_ascending")
+    result = ratings.high_ratings_ascending(*_basics_ratings(spark, base_dir))
+    files.write_key_value_lines(result.orderBy("position"), out, "tconst", "averageRating")
+    return result
+
+
+def top_rated_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.top_rated_titles(*_basics_ratings(spark, base_dir))
+
+
+def best_movies_per_year(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Best-rated movies per year; also written as one CSV report with a header, in year order (unknown last)."""
+    out = out_dir or new_work_dir(spark, "best_movies_per_year")
+    result = ratings.best_movies_per_year(*_basics_ratings(spark, base_dir))
+    files.write_single_csv(result.orderBy(F.asc_nulls_last("startYear"), "tconst"), out)
+    return result
+
+
+def best_movies_per_year_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.best_movies_per_year(*_basics_ratings(spark, base_dir), compare="text")
+
+
+def genre_rating_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.genre_rating_summary(*_basics_ratings(spark, base_dir))
+
+
+def top_titles_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.top_titles_per_genre(*_basics_ratings(spark, base_dir))
+
+
+def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.rating_histogram(_t(spark, base_dir, "title_ratings"))
+
+
+def orphan_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.orphan_ratings(*_basics_ratings(spark, base_dir))
+
+
+def unrated_titles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.unrated_titles_by_type(*_basics_ratings(spark, base_dir))
+
+
+# ---- people and credits ----------------------------------------------------------------------------------
+
+def _p(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _t(spark, base_dir, "title_principals")
+
+
+def credits_by_person(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.credits_by_person(_p(spark, base_dir))
+
+
+def actor_credit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.actor_credit_counts(_p(spark, base_dir))
+
+
+def top_actors(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.top_actors(_p(spark, base_dir))
+
+
+def top_titles_per_actor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.top_titles_per_actor(_p(spark, base_dir), _t(spark, base_dir, "title_ratings"))
+
+
+def top_titles_per_director(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.top_titles_per_director(_p(spark, base_dir), _t(spark, base_dir, "title_ratings"))
+
+
+def collaborators(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Collaborator lists, written as one ``nconst<TAB>comma list`` line per person and read back."""
+    out = out_dir or new_work_dir(spark, "collaborators")
+    result = people.collaborators(_p(spark, base_dir))
+    files.write_key_value_lines(result.select("nconst", F.array_join("collaborators", ",").alias("c")), out, "nconst", "c")
+    back = files.read_key_value_lines(spark, out, "nconst", "c", "string")
+    return back.select("nconst", F.split("c", ",").alias("collaborators"))
+
+
+def collaborator_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.collaborator_pair_counts(_p(spark, base_dir))
+
+
+def distinct_collaborator_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.distinct_collaborator_counts(_p(spark, base_dir))
+
+
+def top_collaborator_per_actor(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.top_collaborator_per_actor(_p(spark, base_dir))
+
+
+def credit_counts_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.credit_counts_by_category(_p(spark, base_dir))
+
+
+def actor_director_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.actor_director_pairs(_p(spark, base_dir))
+
+
+def person_career_span(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.person_career_span(_p(spark, base_dir), _t(spark, base_dir, "title_basics"))
+
+
+def active_actors_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.active_actors_per_year(_p(spark, base_dir), _t(spark, base_dir, "title_basics"))
+
+
+def credits_with_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.credits_with_names(_p(spark, base_dir), _t(spark, base_dir, "name_basics"), _t(spark, base_dir, "title_basics"))
+
+
+def dangling_credits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.dangling_credits(_p(spark, base_dir), _t(spark, base_dir, "name_basics"), _t(spark, base_dir, "title_basics"))
+
+
+def known_for_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.known_for_titles(_t(spark, base_dir, "name_basics"), _t(spark, base_dir, "title_basics"))
+
+
+def profession_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.profession_counts(_t(spark, base_dir, "name_basics"))
+
+
+def cast_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.cast_size_distribution(_p(spark, base_dir))
+
+
+def person_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.person_category_counts(_p(spark, base_dir), _t(spark, base_dir, "name_basics"))
