@@ -15,6 +15,8 @@ from marquee.schemas import CATALOGUE
 from marquee.session import new_work_dir
 from marquee.sources import files
 from marquee.sources.tables import read_table, read_table_strict
+from marquee.streaming import feed_jobs, merge
+from marquee.streaming.feed import read_feed_static
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -215,3 +217,92 @@ def cast_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def person_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.person_category_counts(_p(spark, base_dir), _t(spark, base_dir, "name_basics"))
+
+
+# ---- ratings feed: each job replays the stored feed as a stream to the end of its input -------------------
+
+FEED_FILE = "rating_feed.parquet"
+
+
+def _feed_run(spark: SparkSession, base_dir: str, job: str) -> feed_jobs.FeedRun:
+    return feed_jobs.FeedRun(spark, base_dir, new_work_dir(spark, job), file_glob=FEED_FILE)
+
+
+def parse_rating_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    events, _ = feed_jobs.parse_feed(_feed_run(spark, base_dir, "parse_rating_feed"))
+    return events
+
+
+def rating_feed_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, rejects = feed_jobs.parse_feed(_feed_run(spark, base_dir, "rating_feed_rejects"))
+    return rejects
+
+
+def dedupe_rating_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.dedupe_feed(_feed_run(spark, base_dir, "dedupe_rating_feed"))
+
+
+def stream_archive_by_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.archive_by_minute(_feed_run(spark, base_dir, "stream_archive_by_minute"))
+
+
+def stream_window_means(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.window_means(_feed_run(spark, base_dir, "stream_window_means"))
+
+
+def stream_window_means_stacked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.stacked_window_means(_feed_run(spark, base_dir, "stream_window_means_stacked"))
+
+
+def stream_top_rated(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.top_rated(_feed_run(spark, base_dir, "stream_top_rated"))
+
+
+def stream_top_rated_stacked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.top_rated(_feed_run(spark, base_dir, "stream_top_rated_stacked"), stacked=True)
+
+
+def stream_top_rated_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.top_rated_titles(_feed_run(spark, base_dir, "stream_top_rated_titles"), _t(spark, base_dir, "title_basics"))
+
+
+def stream_top_rated_titles_stacked(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.top_rated_titles(
+        _feed_run(spark, base_dir, "stream_top_rated_titles_stacked"), _t(spark, base_dir, "title_basics"), stacked=True)
+
+
+def stream_trending_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.trending_titles(_feed_run(spark, base_dir, "stream_trending_titles"))
+
+
+def stream_window_unique_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.window_unique_titles(_feed_run(spark, base_dir, "stream_window_unique_titles"))
+
+
+def approx_window_unique_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.approx_window_unique_titles(_feed_run(spark, base_dir, "approx_window_unique_titles"))
+
+
+def stream_genre_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.genre_window_stats(_feed_run(spark, base_dir, "stream_genre_window_stats"), _t(spark, base_dir, "title_basics"))
+
+
+def stream_feed_quality_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.feed_quality_per_minute(_feed_run(spark, base_dir, "stream_feed_quality_per_minute"))
+
+
+def stream_running_title_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.running_title_totals(_feed_run(spark, base_dir, "stream_running_title_totals"))
+
+
+def stream_unknown_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.unknown_titles(_feed_run(spark, base_dir, "stream_unknown_titles"), _t(spark, base_dir, "title_basics"))
+
+
+def merge_feed_into_ratings(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the feed's votes into a snapshot copy of the ratings table kept in ``table_dir``."""
+    table = table_dir or new_work_dir(spark, "merge_feed_into_ratings")
+    return merge.merge_feed(
+        spark, table, _t(spark, base_dir, "title_ratings"), read_feed_static(spark, base_dir, FEED_FILE),
+        _t(spark, base_dir, "title_basics"),
+    )

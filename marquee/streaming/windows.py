@@ -1,0 +1,133 @@
+"""Sliding-window statistics of feed events, written once for streaming and static DataFrames.
+
+Windows start at every whole UTC minute and are half-open on ``received_at`` (``start <= t < end``).
+``F.window`` expands each event into the windows that hold it before the partial aggregate, so only
+(window, key) partial sums cross the shuffle, and a title that draws a large share of the feed is
+combined map-side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marquee.functions.text import list_elements
+from marquee.operators.ranking import top_k_per_group
+
+WINDOW = "10 minutes"
+SLIDE = "1 minute"
+
+
+def _minutes(spec: str) -> int:
+    value, unit = spec.split()
+    factor = {"minute": 1, "minutes": 1, "hour": 60, "hours": 60}[unit]
+    return int(value) * factor
+
+
+def _with_watermark(events: DataFrame, delay: str | None) -> DataFrame:
+    if events.isStreaming and delay:
+        return events.withWatermark("received_at", delay)
+    return events
+
+
+def window_means(events: DataFrame, window: str = WINDOW, slide: str = SLIDE, watermark_delay: str | None = "1 hour") -> DataFrame:
+    """Per (window, tconst): number of events and plain mean rating."""
+    ev = _with_watermark(events, watermark_delay)
+    return (
+        ev.groupBy(F.window("received_at", window, slide).alias("w"), "tconst")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+        .select(F.col("w.end").alias("window_end"), "tconst", "n_ratings", "avg_rating")
+    )
+
+
+def stacked_means(events: DataFrame, window: str = WINDOW, slide: str = SLIDE, watermark_delay: str | None = "1 hour") -> DataFrame:
+    """The doubly-windowed mean: a triangular-weighted mean over ``2n - 1`` slides, n = window / slide.
+
+    Averaging n-slide windows again over n slides counts a slide of age a (0 .. 2n-2, counted back from
+    the end) ``min(a + 1, 2n - 1 - a)`` times.  Each event is expanded once per age into the window end it
+    contributes to, with its weight, so one aggregation replaces the nested windows.  On a stream the
+    watermark is set on that window end, which keeps append mode (each window emitted once, complete).
+    """
+    slide_min = _minutes(slide)
+    n = _minutes(window) // slide_min
+    span = 2 * n - 1
+    slide_start = F.timestamp_seconds(
+        F.floor(F.unix_seconds("received_at") / F.lit(slide_min * 60)) * F.lit(slide_min * 60)
+    )
+    expanded = events.select(
+        "tconst", "rating", slide_start.alias("__slide"), F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("__age")
+    ).select(
+        "tconst",
+        "rating",
+        (F.col("__slide") + F.make_dt_interval(mins=(F.col("__age") + 1) * F.lit(slide_min))).alias("window_end"),
+        F.least(F.col("__age") + 1, F.lit(span) - F.col("__age")).cast("bigint").alias("__w"),
+    )
+    if expanded.isStreaming and watermark_delay:
+        expanded = expanded.withWatermark("window_end", watermark_delay)
+    return expanded.groupBy("window_end", "tconst").agg(
+        F.sum("__w").alias("weight_sum"), (F.sum(F.col("__w") * F.col("rating")) / F.sum("__w")).alias("avg_rating")
+    )
+
+
+def genre_window_stats(events: DataFrame, basics: DataFrame, window: str = WINDOW, slide: str = SLIDE,
+                       watermark_delay: str | None = "1 hour") -> DataFrame:
+    """Per (window, genre) of catalogued titles: number and mean of ratings (one per genre element)."""
+    genres = basics.select("tconst", F.explode(list_elements("genres")).alias("genre"))
+    ev = _with_watermark(events, watermark_delay)
+    joined = ev.select("received_at", "tconst", "rating").join(genres, "tconst")
+    return (
+        joined.groupBy(F.window("received_at", window, slide).alias("w"), "genre")
+        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
+        .select(F.col("w.end").alias("window_end"), "genre", "n_ratings", "avg_rating")
+    )
+
+
+def window_title_counts(events: DataFrame, approximate: bool = False, window: str = WINDOW, slide: str = SLIDE,
+                        watermark_delay: str | None = "1 hour", rsd: float = 0.01) -> DataFrame:
+    """Per window: exact event count and either per-title counts (for an exact distinct count later) or an
+    approximate distinct count of titles (HyperLogLog++, relative standard deviation ``rsd``)."""
+    ev = _with_watermark(events, watermark_delay)
+    w = F.window("received_at", window, slide).alias("w")
+    if approximate:
+        return ev.groupBy(w).agg(
+            F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("tconst", rsd).alias("est_titles")
+        ).select(F.col("w.end").alias("window_end"), "n_events", "est_titles")
+    return ev.groupBy(w, "tconst").agg(F.count(F.lit(1)).alias("n_ratings")).select(
+        F.col("w.end").alias("window_end"), "tconst", "n_ratings"
+    )
+
+
+def minute_line_stats(classified: DataFrame, watermark_delay: str | None = "1 hour") -> DataFrame:
+    """Per (arrival minute, collector, seq): copies received and how many of them are valid events."""
+    ev = classified
+    if ev.isStreaming and watermark_delay:
+        ev = ev.withWatermark("received_at", watermark_delay)
+    return ev.groupBy(F.window("received_at", "1 minute").alias("w"), "collector", "seq").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid_copies"),
+    ).select(F.col("w.start").alias("minute_start"), F.col("w.end").alias("window_end"), "collector", "seq",
+             "n_copies", "n_valid_copies")
+
+
+# ---- per-window steps on complete windows (static DataFrames) ----
+
+def rank_windows(means: DataFrame, k: int = 3, by: str = "avg_rating") -> DataFrame:
+    """The first k titles of each window by descending ``by``, ties by title id, numbered 1..k."""
+    return top_k_per_group(means, ["window_end"], [F.desc(by), F.asc("tconst")], k, "rank")
+
+
+def unique_titles(title_counts: DataFrame) -> DataFrame:
+    """Events and distinct titles per window from per-(window, title) counts."""
+    return title_counts.groupBy("window_end").agg(
+        F.sum("n_ratings").alias("n_events"), F.count(F.lit(1)).alias("n_titles")
+    )
+
+
+def minute_quality(line_stats: DataFrame) -> DataFrame:
+    """Per minute: lines, valid and rejected lines (copies included) and distinct (collector, seq)."""
+    return line_stats.groupBy("minute_start", "window_end").agg(
+        F.sum("n_copies").alias("n_lines"),
+        F.sum("n_valid_copies").alias("n_valid"),
+        (F.sum("n_copies") - F.sum("n_valid_copies")).alias("n_rejected"),
+        F.count(F.lit(1)).alias("n_distinct"),
+    )
