@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import number_small
-from marquee.plans import catalog, people, ratings, tables
-from marquee.schemas import CATALOGUE
+from marquee.plans import catalog, documents, people, quality, ratings, tables
+from marquee.schemas import CATALOGUE, TITLE_BASICS
 from marquee.session import new_work_dir
 from marquee.sources import files
 from marquee.sources.tables import read_table, read_table_strict
@@ -306,3 +306,52 @@ def merge_feed_into_ratings(spark: SparkSession, base_dir: str, table_dir: str |
         spark, table, _t(spark, base_dir, "title_ratings"), read_feed_static(spark, base_dir, FEED_FILE),
         _t(spark, base_dir, "title_basics"),
     )
+
+
+# ---- nested files, validation and dumps ------------------------------------------------------------------
+
+def titles_to_nested_parquet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write (tconst, genres list) Parquet records and return the files read back."""
+    out = out_dir or new_work_dir(spark, "titles_to_nested_parquet")
+    documents.write_nested_titles(_t(spark, base_dir, "title_basics"), out)
+    return spark.read.parquet(out)
+
+
+def genre_counts_from_parquet(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the nested title files, then count genres scanning only their genre lists."""
+    out = out_dir or new_work_dir(spark, "genre_counts_from_parquet")
+    documents.write_nested_titles(_t(spark, base_dir, "title_basics"), out)
+    return documents.genre_counts_from_lists(documents.read_genre_lists(spark, out))
+
+
+def nested_title_documents(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write one nested record per title (genres, rating, ordered credits) and return the files read back."""
+    out = out_dir or new_work_dir(spark, "nested_title_documents")
+    documents.title_documents(
+        _t(spark, base_dir, "title_basics"), _t(spark, base_dir, "title_ratings"), _p(spark, base_dir)
+    ).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def validate_title_basics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Split titles into a clean table and a quarantine (one pass), and list the rules each failing row breaks."""
+    out = out_dir or new_work_dir(spark, "validate_title_basics")
+    quality.write_validated(_t(spark, base_dir, "title_basics"), out)
+    quarantined = spark.read.parquet(out).where(F.col("status") == "quarantine")
+    return quality.broken_rules(quarantined)
+
+
+# Compression of each dump: the title table gzip, the others bzip2 (splittable on read).
+DUMP_COMPRESSION = {
+    "title_basics": "gzip",
+    "title_ratings": "bzip2",
+    "title_principals": "bzip2",
+    "name_basics": "bzip2",
+}
+
+
+def ingest_tsv_dumps(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Round-trip the four catalogue tables through compressed TSV dumps and compare them as multisets."""
+    out = out_dir or new_work_dir(spark, "ingest_tsv_dumps")
+    tables_in = {name: read_table(spark, base_dir, name) for name in CATALOGUE}
+    return quality.round_trip(spark, tables_in, CATALOGUE, DUMP_COMPRESSION, out)

@@ -35,15 +35,35 @@ def write_tsv(df: DataFrame, path: str, header: bool = True, compression: str |
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read a tab-separated dump with a declared schema; a row that does not fit fails the job."""
-    return (
-        spark.read.schema(schema)
-        .options(**_TSV_COMMON)
-        .option("header", str(header).lower())
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", "true")
-        .csv(path)
-    )
+    """Read a tab-separated dump with a declared schema; a row that does not fit fails the job.
+
+    Lines are split at every tab by Spark's text reader (compression chosen by file extension), so an
+    empty field stays an empty string and only ``\\N`` means null.  A line with the wrong number of
+    fields, or a value that does not cast to its column's type, raises.  With ``header`` the header line
+    is dropped; it cannot be a data row, since its names do not cast to the dump's numeric columns.
+    """
+    names = schema.fieldNames()
+    lines = spark.read.option("lineSep", "\n").text(path)
+    if header:
+        lines = lines.where(F.col("value") != F.lit("\t".join(names)))
+    fields = F.split(F.col("value"), "\t", -1)
+    checked = lines.where(
+        F.assert_true(F.size(fields) == F.lit(len(names)), F.lit(f"row with other than {len(names)} fields")).isNull()
+    ).select(fields.alias("__f"))
+    cols = []
+    for i, field in enumerate(schema.fields):
+        raw = F.col("__f")[i]
+        text = F.when(raw != F.lit(NULL_TOKEN), raw)
+        if isinstance(field.dataType, T.StringType):
+            cols.append(text.alias(field.name))
+            continue
+        typed = text.try_cast(field.dataType)
+        bad = text.isNotNull() & typed.isNull()
+        cols.append(
+            F.when(bad, F.raise_error(F.concat(F.lit(f"value does not fit {field.name}: "), text)))
+            .otherwise(typed).cast(field.dataType).alias(field.name)
+        )
+    return checked.select(*cols)
 
 
 def write_key_value_lines(df: DataFrame, path: str, key: str, value: str) -> None:
