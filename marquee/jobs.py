@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import number_small
-from marquee.plans import catalog, documents, people, quality, ratings, tables
+from marquee.plans import catalog, documents, network, people, quality, ratings, tables
 from marquee.schemas import CATALOGUE, TITLE_BASICS
 from marquee.session import new_work_dir
 from marquee.sources import files
@@ -355,3 +355,17 @@ def ingest_tsv_dumps(spark: SparkSession, base_dir: str, out_dir: str | None = N
     out = out_dir or new_work_dir(spark, "ingest_tsv_dumps")
     tables_in = {name: read_table(spark, base_dir, name) for name in CATALOGUE}
     return quality.round_trip(spark, tables_in, CATALOGUE, DUMP_COMPRESSION, out)
+
+
+# ---- collaboration graph ---------------------------------------------------------------------------------
+
+def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.collaboration_components(_p(spark, base_dir))
+
+
+def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.collaboration_distance(_p(spark, base_dir))
+
+
+def collaboration_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.collaboration_pagerank(_p(spark, base_dir))
