@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import number_small
-from marquee.plans import catalog, documents, network, people, quality, ratings, tables
+from marquee.plans import approximate, catalog, documents, network, people, quality, ratings, tables
 from marquee.schemas import CATALOGUE, TITLE_BASICS
 from marquee.session import new_work_dir
 from marquee.sources import files
@@ -369,3 +369,17 @@ def collaboration_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def collaboration_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.collaboration_pagerank(_p(spark, base_dir))
+
+
+# ---- approximate reports ---------------------------------------------------------------------------------
+
+def approx_distinct_collaborators(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approximate.approx_distinct_collaborators(_p(spark, base_dir))
+
+
+def approx_rating_quantiles_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approximate.approx_rating_quantiles_per_genre(*_basics_ratings(spark, base_dir))
+
+
+def approx_feed_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approximate.approx_feed_heavy_hitters(read_feed_static(spark, base_dir, FEED_FILE))
