@@ -211,6 +211,10 @@ def profession_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.profession_counts(_t(spark, base_dir, "name_basics"))
 
 
+def similar_titles_by_cast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return people.similar_titles_by_cast(_p(spark, base_dir))
+
+
 def cast_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.cast_size_distribution(_p(spark, base_dir))
 

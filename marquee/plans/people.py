@@ -311,3 +311,25 @@ SELECT c.nconst, c.category, n.primaryName, c.n_credits
 FROM (SELECT nconst, category, count(*) AS n_credits FROM title_principals GROUP BY ALL) c
 LEFT JOIN name_basics n ON n.nconst = c.nconst
 """
+
+
+def similar_titles_by_cast(principals: DataFrame, k: int = 5, heavy_degree: int = 100) -> DataFrame:
+    """For each title, the k titles whose acting casts overlap it most (Jaccard), ties by title id."""
+    from marquee.operators.similarity import top_k_jaccard
+
+    members = credits_of(principals).select(F.col("tconst").alias("group"), F.col("nconst").alias("member"))
+    top = top_k_jaccard(members, k, heavy_degree)
+    return top.select(F.col("group").alias("tconst"), "rank", F.col("other").alias("similar_tconst"), "n_shared", "similarity")
+
+
+SIMILAR_TITLES_BY_CAST_SQL = """
+WITH c AS (SELECT DISTINCT tconst, nconst FROM title_principals WHERE category IN ('actor', 'actress')),
+     s AS (SELECT tconst, count(*) AS size FROM c GROUP BY tconst),
+     p AS (SELECT a.tconst, b.tconst AS other, count(*) AS n_shared FROM c a JOIN c b ON a.nconst = b.nconst AND a.tconst <> b.tconst
+           GROUP BY ALL),
+     j AS (SELECT p.tconst, p.other, p.n_shared, p.n_shared / (s1.size + s2.size - p.n_shared) AS similarity
+           FROM p JOIN s s1 ON s1.tconst = p.tconst JOIN s s2 ON s2.tconst = p.other)
+SELECT tconst, rank, other AS similar_tconst, n_shared, similarity FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY tconst ORDER BY similarity DESC, other) AS INT) AS rank FROM j)
+WHERE rank <= 5
+"""
