@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import number_small
-from marquee.plans import approximate, catalog, documents, network, people, quality, ratings, tables
+from marquee.plans import approximate, catalog, documents, model, network, people, quality, ratings, tables
 from marquee.schemas import CATALOGUE, TITLE_BASICS
 from marquee.session import new_work_dir
 from marquee.sources import files
@@ -387,3 +387,12 @@ def approx_rating_quantiles_per_genre(spark: SparkSession, base_dir: str) -> Dat
 
 def approx_feed_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
     return approximate.approx_feed_heavy_hitters(read_feed_static(spark, base_dir, FEED_FILE))
+
+
+# ---- rating model ----------------------------------------------------------------------------------------
+
+def predict_average_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on rated catalogued titles and return predicted ratings of the unrated ones."""
+    features = model.title_features(_t(spark, base_dir, "title_basics"), _p(spark, base_dir),
+                                    _t(spark, base_dir, "title_ratings")).checkpoint(eager=True)
+    return model.predict_unrated(model.fit_rating_model(features), features)
