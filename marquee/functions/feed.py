@@ -20,6 +20,10 @@ OUTER_CONTROL_AND_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
 # Optional sign, then digits with an optional fraction, or a bare fraction: '7', '7.0', '6.5', '.5', '+8'.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# The rating field as a whole: ignorable characters, the decimal number (group 1), ignorable characters.
+# At most 300 integer digits, so every accepted number is a finite double.
+RATING_FIELD_PATTERN = r"^[\x00-\x20]*([+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+))[\x00-\x20]*$"
+
 REASON_HEADER = "header"
 REASON_MISSING_FIELD = "missing_field"
 REASON_BAD_RATING = "bad_rating"
@@ -34,22 +38,34 @@ def rating_text(fields: Column) -> Column:
     return F.regexp_replace(F.get(fields, 1), OUTER_CONTROL_AND_SPACE, "")
 
 
+def rating_number_text(fields: Column) -> Column:
+    """The decimal number of the rating field without its ignorable outer characters; '' if there is none."""
+    return F.regexp_extract(F.get(fields, 1), RATING_FIELD_PATTERN, 1)
+
+
+def rating_value(number_text: Column) -> Column:
+    """The number as a double, or null when there is none (an empty match does not cast)."""
+    return number_text.try_cast("double")
+
+
 def parsed_rating(fields: Column) -> Column:
     """The rating as a double, or null when the field is not a finite decimal number."""
-    text = rating_text(fields)
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return rating_value(rating_number_text(fields))
 
 
-def reject_reason(fields: Column) -> Column:
+def reason_for(first_field: Column, n_fields: Column, rating: Column) -> Column:
     """Why a line is not a rating event, checked in order; null for a valid event."""
     return (
-        F.when(F.get(fields, 0) == F.lit(HEADER_FIELD), F.lit(REASON_HEADER))
-        .when(F.size(fields) < 2, F.lit(REASON_MISSING_FIELD))
-        .when(parsed_rating(fields).isNull(), F.lit(REASON_BAD_RATING))
+        F.when(first_field == F.lit(HEADER_FIELD), F.lit(REASON_HEADER))
+        .when(n_fields < 2, F.lit(REASON_MISSING_FIELD))
+        .when(rating.isNull(), F.lit(REASON_BAD_RATING))
     )
 
 
+def reject_reason(fields: Column) -> Column:
+    return reason_for(F.get(fields, 0), F.size(fields), parsed_rating(fields))
+
+
 def utc_minute_label(ts: Column | str) -> Column:
     """``yyyy-MM-ddTHH-mm`` of a timestamp's minute in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

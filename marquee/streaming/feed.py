@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.feed import line_fields, parsed_rating, reject_reason
+from marquee.functions.feed import line_fields, rating_number_text, rating_value, reason_for
 from marquee.schemas import RATING_FEED
 
 FEED_COLUMNS = ["received_at", "collector", "seq", "line"]
@@ -53,13 +53,20 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 
 def classify(feed: DataFrame) -> DataFrame:
-    """Feed rows with ``reason`` (null for a valid event), ``tconst`` and ``rating`` added."""
+    """Feed rows with ``reason`` (null for a valid event), ``tconst`` and ``rating`` added.
+
+    The split and the one regular expression are computed in their own projection, so the reason, the
+    rating and the filter on them reuse the values instead of matching the line again.
+    """
     fields = line_fields("line")
-    return feed.select(
+    parts = feed.select(
         *FEED_COLUMNS,
-        reject_reason(fields).alias("reason"),
         F.get(fields, 0).alias("tconst"),
-        parsed_rating(fields).alias("rating"),
+        F.size(fields).alias("__n"),
+        rating_value(rating_number_text(fields)).alias("rating"),
+    )
+    return parts.select(
+        *FEED_COLUMNS, reason_for(F.col("tconst"), F.col("__n"), F.col("rating")).alias("reason"), "tconst", "rating"
     )
 
 

@@ -26,6 +26,23 @@ from marquee.streaming.runner import (
 )
 
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+IN_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session chose a provider.
+
+    Sliding windows hold (window, title) state for every open window; the default provider keeps all of it,
+    for several versions, on the JVM heap.  RocksDB keeps it off-heap and on local disk, and the state is
+    still checkpointed to the query's checkpoint folder.  The provider is fixed when a checkpoint is first
+    created, so a resumed query keeps the provider it started with.
+    """
+    if spark.conf.get(STATE_STORE_CONF, IN_HEAP_STATE) == IN_HEAP_STATE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STATE)
+
+
 @dataclass
 class FeedRun:
     """Where the feed files are, where this run keeps its outputs and checkpoints, and its stream settings."""
@@ -37,11 +54,26 @@ class FeedRun:
     watermark_delay: str = "1 hour"
     max_files_per_trigger: int | None = None
 
+    def __post_init__(self) -> None:
+        use_rocksdb_state(self.spark)
+        # Feed files with fewer splits than the cluster has cores (e.g. one large row group) would put the
+        # parsing and window expansion of a whole batch in a handful of tasks; spread such input first.
+        # Inputs that already have enough splits are read as they are, with no extra shuffle.
+        parallelism = self.spark.sparkContext.defaultParallelism
+        splits = self._static().rdd.getNumPartitions()
+        self.spread = parallelism if splits < parallelism else None
+
+    def _static(self) -> DataFrame:
+        return feedmod.read_feed_static(self.spark, self.folder, self.file_glob)
+
+    def _spread(self, df: DataFrame) -> DataFrame:
+        return df.repartition(self.spread) if self.spread else df
+
     def stream(self) -> DataFrame:
-        return feedmod.read_feed_stream(self.spark, self.folder, self.file_glob, self.max_files_per_trigger)
+        return self._spread(feedmod.read_feed_stream(self.spark, self.folder, self.file_glob, self.max_files_per_trigger))
 
     def static(self) -> DataFrame:
-        return feedmod.read_feed_static(self.spark, self.folder, self.file_glob)
+        return self._spread(self._static())
 
     def path(self, name: str) -> str:
         return f"{self.work_dir.rstrip('/')}/{name}"
