@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.feed import utc_minute_label
+from marquee.functions.text import list_elements
+from marquee.streaming import buckets
 from marquee.streaming import feed as feedmod
 from marquee.streaming import windows as win
 from marquee.streaming.runner import (
@@ -21,6 +23,7 @@ from marquee.streaming.runner import (
     latest_per_key,
     path_exists,
     read_batches,
+    run_bucketed_windows,
     run_changelog,
     run_complete_windows,
 )
@@ -151,22 +154,39 @@ def _complete_windows(
     return finish_windows(emitted, source(run.static()), lambda ev: final(aggregate(ev)), watermark, lookback_minutes)
 
 
+def _bucketed(run: FeedRun, name: str, source: Callable[[DataFrame], DataFrame], keys: list[str],
+              windows_from: Callable[[DataFrame], DataFrame], lookback_minutes: int) -> DataFrame:
+    """A sliding-window job: the stream keeps one-minute buckets, complete windows are built from them."""
+    work = run.path(name)
+    closed = run_bucketed_windows(
+        buckets.minute_buckets(source(run.stream()), keys, run.watermark_delay), work, windows_from, lookback_minutes
+    )
+    static_events = source(run.static())
+
+    def compute(events: DataFrame) -> DataFrame:
+        return windows_from(buckets.minute_buckets(events, keys, None))
+
+    emitted = read_batches(run.spark, f"{work}/windows", compute(static_events).schema)
+    return finish_windows(emitted, static_events, compute, closed, lookback_minutes)
+
+
 def window_means(run: FeedRun) -> DataFrame:
-    return _complete_windows(run, "window-means", feedmod.valid_events,
-                             lambda ev: win.window_means(ev, watermark_delay=run.watermark_delay), None, 10)
+    return _bucketed(run, "window-means", feedmod.valid_events, ["tconst"],
+                     lambda b: buckets.sliding_means(b, ["tconst"]), 10
+                     ).select("window_end", "tconst", "n_ratings", "avg_rating")
 
 
 def stacked_window_means(run: FeedRun) -> DataFrame:
-    return _complete_windows(run, "stacked-means", feedmod.valid_events,
-                             lambda ev: win.stacked_means(ev, watermark_delay=run.watermark_delay), None, 19)
+    return _bucketed(run, "stacked-means", feedmod.valid_events, ["tconst"],
+                     lambda b: buckets.stacked_means(b, ["tconst"]), 19
+                     ).select("window_end", "tconst", "weight_sum", "avg_rating")
 
 
 def top_rated(run: FeedRun, stacked: bool = False, k: int = 3) -> DataFrame:
-    agg = win.stacked_means if stacked else win.window_means
-    ranked = _complete_windows(
-        run, "top-rated-stacked" if stacked else "top-rated", feedmod.valid_events,
-        lambda ev: agg(ev, watermark_delay=run.watermark_delay),
-        lambda means: win.rank_windows(means, k, "avg_rating"), 19 if stacked else 10,
+    means = buckets.stacked_means if stacked else buckets.sliding_means
+    ranked = _bucketed(
+        run, "top-rated-stacked" if stacked else "top-rated", feedmod.valid_events, ["tconst"],
+        lambda b: win.rank_windows(means(b, ["tconst"]), k, "avg_rating"), 19 if stacked else 10,
     )
     return ranked.select("window_end", "rank", "tconst", "avg_rating")
 
@@ -174,45 +194,43 @@ def top_rated(run: FeedRun, stacked: bool = False, k: int = 3) -> DataFrame:
 def top_rated_titles(run: FeedRun, basics: DataFrame, stacked: bool = False, k: int = 3) -> DataFrame:
     """Top titles per window among catalogued ids only (unknown ids are removed before ranking), named."""
     catalogued = basics.select("tconst")
-    agg = win.stacked_means if stacked else win.window_means
-    ranked = _complete_windows(
+    means = buckets.stacked_means if stacked else buckets.sliding_means
+    ranked = _bucketed(
         run, "top-titles-stacked" if stacked else "top-titles",
-        lambda feed: feedmod.valid_events(feed).join(catalogued, "tconst", "left_semi"),
-        lambda ev: agg(ev, watermark_delay=run.watermark_delay),
-        lambda means: win.rank_windows(means, k, "avg_rating"), 19 if stacked else 10,
+        lambda feed: feedmod.valid_events(feed).join(catalogued, "tconst", "left_semi"), ["tconst"],
+        lambda b: win.rank_windows(means(b, ["tconst"]), k, "avg_rating"), 19 if stacked else 10,
     )
     named = ranked.join(basics.select("tconst", "primaryTitle"), "tconst")
     return named.select("window_end", "rank", "tconst", "primaryTitle", "avg_rating")
 
 
 def trending_titles(run: FeedRun, k: int = 5) -> DataFrame:
-    ranked = _complete_windows(
-        run, "trending", feedmod.valid_events,
-        lambda ev: win.window_means(ev, watermark_delay=run.watermark_delay),
-        lambda counts: win.rank_windows(counts, k, "n_ratings"), 10,
+    ranked = _bucketed(
+        run, "trending", feedmod.valid_events, ["tconst"],
+        lambda b: win.rank_windows(buckets.sliding_means(b, ["tconst"]), k, "n_ratings"), 10,
     )
     return ranked.select("window_end", "rank", "tconst", "n_ratings")
 
 
 def window_unique_titles(run: FeedRun) -> DataFrame:
-    return _complete_windows(
-        run, "unique-titles", feedmod.valid_events,
-        lambda ev: win.window_title_counts(ev, watermark_delay=run.watermark_delay), win.unique_titles, 10,
-    ).select("window_end", "n_events", "n_titles")
+    return _bucketed(run, "unique-titles", feedmod.valid_events, ["tconst"],
+                     lambda b: buckets.sliding_distinct(b), 10).select("window_end", "n_events", "n_titles")
 
 
 def approx_window_unique_titles(run: FeedRun, rsd: float = 0.01) -> DataFrame:
-    return _complete_windows(
-        run, "approx-unique-titles", feedmod.valid_events,
-        lambda ev: win.window_title_counts(ev, approximate=True, watermark_delay=run.watermark_delay, rsd=rsd), None, 10,
-    ).select("window_end", "est_titles")
+    return _bucketed(run, "approx-unique-titles", feedmod.valid_events, ["tconst"],
+                     lambda b: buckets.sliding_distinct(b, approximate=True, rsd=rsd), 10
+                     ).select("window_end", "est_titles")
 
 
 def genre_window_stats(run: FeedRun, basics: DataFrame) -> DataFrame:
-    return _complete_windows(
-        run, "genre-windows", feedmod.valid_events,
-        lambda ev: win.genre_window_stats(ev, basics, watermark_delay=run.watermark_delay), None, 10,
-    ).select("window_end", "genre", "n_ratings", "avg_rating")
+    genres = basics.select("tconst", F.explode(list_elements("genres")).alias("genre"))
+
+    def source(feed: DataFrame) -> DataFrame:
+        return feedmod.valid_events(feed).select("received_at", "tconst", "rating").join(genres, "tconst")
+
+    return _bucketed(run, "genre-windows", source, ["genre"], lambda b: buckets.sliding_means(b, ["genre"]), 10
+                     ).select("window_end", "genre", "n_ratings", "avg_rating")
 
 
 def feed_quality_per_minute(run: FeedRun) -> DataFrame:

@@ -16,7 +16,7 @@ computes exactly those windows with the same aggregate over a static read of the
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,3 +119,64 @@ def finish_windows(
     done = emitted.select(window_col).distinct()
     tail = tail.join(done, window_col, "left_anti")
     return emitted.drop("batch_id").unionByName(tail.select(*[c for c in emitted.columns if c != "batch_id"]))
+
+
+def run_bucketed_windows(
+    buckets: DataFrame,
+    work_dir: str,
+    windows_from: Callable[[DataFrame], DataFrame],
+    lookback_minutes: int,
+) -> str | None:
+    """Run a stream of one-minute buckets (append mode) and emit every window once all its minutes are closed.
+
+    Each micro-batch writes its closed buckets to ``<work>/buckets/batch_id=<n>``.  A bucket is emitted only
+    after the watermark passed its end, so once a bucket ending at T is seen, every minute before T is closed
+    and every window ending at or before T is complete.  The batch records that point in
+    ``<work>/progress`` and writes ``windows_from`` over the stored buckets for the windows that became
+    complete since the previous batch to ``<work>/windows/batch_id=<n>``.  All writes replace the batch's own
+    folder, so a re-run batch gives the same files.  Returns the last closed point (ISO time) or None.
+    """
+    spark = buckets.sparkSession
+    bucket_dir, progress_dir, out_dir = f"{work_dir}/buckets", f"{work_dir}/progress", f"{work_dir}/windows"
+
+    def closed_before(batch_id: int):
+        if not path_exists(spark, progress_dir):
+            return None
+        done = spark.read.schema("closed timestamp, batch_id long").parquet(progress_dir)
+        return done.where(F.col("batch_id") < batch_id).agg(F.max("closed")).first()[0]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{bucket_dir}/batch_id={batch_id}")
+        previous = closed_before(batch_id)
+        latest = batch.agg(F.max("minute")).first()[0]
+        closed = previous
+        if latest is not None:
+            latest_end = latest + timedelta(minutes=1)
+            closed = latest_end if previous is None else max(previous, latest_end)
+        spark.createDataFrame([(closed,)], "closed timestamp").write.mode("overwrite").parquet(
+            f"{progress_dir}/batch_id={batch_id}")
+        if closed is None or (previous is not None and closed <= previous):
+            return
+        stored = spark.read.schema(T.StructType(buckets.schema.fields + [T.StructField("batch_id", T.LongType())])) \
+            .parquet(bucket_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        if previous is not None:
+            stored = stored.where(F.col("minute") >= F.lit(previous) - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
+        ready = windows_from(stored).where(F.col("window_end") <= F.lit(closed))
+        if previous is not None:
+            ready = ready.where(F.col("window_end") > F.lit(previous))
+        ready.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    query = (
+        buckets.writeStream.outputMode("append")
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .foreachBatch(handle)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
+    if not path_exists(spark, progress_dir):
+        return None
+    last = spark.read.schema("closed timestamp").parquet(progress_dir).agg(F.max("closed")).first()[0]
+    return None if last is None else last.astimezone(timezone.utc).isoformat().replace("+00:00", "Z")
