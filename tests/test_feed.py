@@ -37,3 +37,14 @@ def test_matches_sql(spark, request, base, name, sql):
     base_dir = request.getfixturevalue(base)
     df = getattr(jobs, name)(spark, base_dir)
     assert_same_rows(df, duckdb_views(base_dir).execute(sql).fetchall())
+
+
+def test_merge_rerun_adds_nothing(spark, small_dir, tmp_out):
+    from marquee.streaming import merge
+
+    table = tmp_out + "/ratings"
+    first = jobs.merge_feed_into_ratings(spark, small_dir, table_dir=table)
+    rows = sorted(first.collect())
+    again = jobs.merge_feed_into_ratings(spark, small_dir, table_dir=table)
+    assert sorted(again.collect()) == rows
+    assert merge.committed_versions(spark, table) == [1]

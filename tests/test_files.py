@@ -68,3 +68,17 @@ def test_round_trip_detects_a_change(spark):
     assert not quality.compare_tables("t", df, changed).first().equal
     moved = spark.createDataFrame([(None, "a"), ("x", "b")], "k string, v string")
     assert not quality.compare_tables("t", spark.createDataFrame([("a", None), ("x", "b")], "k string, v string"), moved).first().equal
+
+
+def test_tsv_row_that_does_not_fit_fails(spark, tmp_out):
+    from pyspark.sql.types import StructField, StructType, IntegerType, StringType
+
+    schema = StructType([StructField("a", StringType()), StructField("b", IntegerType())])
+    path = tmp_out + "/bad"
+    spark.createDataFrame([("x\t1",), ("short",)], "value string").write.text(path)
+    with pytest.raises(Exception):
+        files.read_tsv(spark, path, schema, header=False).collect()
+    path2 = tmp_out + "/bad2"
+    spark.createDataFrame([("x\tnot-a-number",)], "value string").write.text(path2)
+    with pytest.raises(Exception):
+        files.read_tsv(spark, path2, schema, header=False).collect()
