@@ -73,8 +73,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     spreads its score evenly over all N vertices.  Iterates until the largest change of any score, relative
     to that score, is below ``tolerance`` (the remaining error is then a fraction of the tolerance).
 
-    Links are hash-partitioned by source once and checkpointed with that partitioning; the ranks keep the
-    same partitioning from iteration to iteration, so each iteration shuffles only the summed inflows.
+    Each iteration joins the links to the current shares and sums inflows with a partial aggregate; the
+    join is left to the planner, so a vertex with a very large degree is split by adaptive skew handling.
     """
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     nodes = vertices.select("vertex").join(degree.withColumnRenamed("src", "vertex"), "vertex", "left") \
@@ -83,8 +83,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     n, isolated = counts["n"], counts["isolated"]
     if n == 0:
         return nodes.select("vertex", F.lit(0.0).alias("score"))
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    links = edges.select("src", "dst").repartition(parts, "src").checkpoint(eager=True)
+    links = edges.select("src", "dst").checkpoint(eager=True)
     # Start from the fixed point's own split of mass between isolated and linked vertices: every
     # connected component then already holds its final total, and only the fast within-component modes
     # are left to converge (the mass exchange between components otherwise decays only by `damping`).

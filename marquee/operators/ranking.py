@@ -68,12 +68,11 @@ def top_k_per_group(
 
 
 def best_per_group(df: DataFrame, group: Sequence[str], value: Column | str) -> DataFrame:
-    """Every row whose value equals its group's maximum; ties are all kept.  Null values never win."""
+    """Every row whose value equals its group's maximum; ties are all kept.  Null values never win.
+
+    ``rank() = 1`` is planned with a partial group limit before the shuffle, so from a hot group only the
+    rows tied for each partition's local maximum cross the network.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    w = Window.partitionBy(*group)
-    return (
-        df.where(v.isNotNull())
-        .withColumn("__best", F.max(v).over(w))
-        .where(v == F.col("__best"))
-        .drop("__best")
-    )
+    w = Window.partitionBy(*group).orderBy(v.desc())
+    return df.where(v.isNotNull()).withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1).drop("__rank")
