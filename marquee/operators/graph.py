@@ -65,8 +65,8 @@ def bfs_distances(members: DataFrame, sources: DataFrame, max_iterations: int =
     return visited
 
 
-def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-5,
-             max_iterations: int = 500, check_every: int = 5) -> DataFrame:
+def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
+             max_iterations: int = 500, check_every: int = 3) -> DataFrame:
     """(vertex, score): the PageRank fixed point of an undirected graph, scores summing to 1.
 
     ``edges`` holds each undirected edge once as (src, dst) in both directions.  A vertex without neighbours
@@ -94,20 +94,30 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
         "vertex", "deg", F.when(F.col("deg") == 0, F.lit(isolated_start)).otherwise(F.lit(linked_start)).alias("score")
     ).checkpoint(eager=True)
     # Isolated vertices receive no inflow, so each holds base + damping * S / n at every step: started at
-    # the fixed point, their total S stays there and needs no recomputation.
+    # the fixed point, their total S stays there and needs no recomputation.  What is left is the affine
+    # map x -> G x + c with G = damping * (random walk over links).  The walk on an undirected graph has
+    # real eigenvalues in [-1, 1], so G's lie in [-damping, damping], and Chebyshev semi-iteration on that
+    # interval converges at about damping / (1 + sqrt(1 - damping^2)) per step instead of damping.
     base = (1.0 - damping) / n
+    constant = base + damping * dangling / n
+    rho2 = damping * damping
+    omega = 1.0
+    ranks = ranks.withColumn("prev", F.col("score"))
     for i in range(1, max_iterations + 1):
+        omega = 1.0 if i == 1 else (1.0 / (1.0 - rho2 / 2.0) if i == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
         share = ranks.where("deg > 0").select(F.col("vertex").alias("src"), (F.col("score") / F.col("deg")).alias("share"))
         incoming = links.join(share, "src").groupBy("dst").agg(F.sum("share").alias("inflow"))
+        mapped = F.when(F.col("deg") == 0, F.col("score")).otherwise(
+            F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) + F.lit(constant))
         new = (
             ranks.join(incoming.withColumnRenamed("dst", "vertex"), "vertex", "left")
-            .select("vertex", "deg", F.col("score").alias("old"),
-                    (F.lit(base) + F.lit(damping) * (F.coalesce("inflow", F.lit(0.0)) + F.lit(dangling / n))).alias("score"))
+            .select("vertex", "deg", F.col("score").alias("prev"),
+                    (F.lit(omega) * (mapped - F.col("prev")) + F.col("prev")).alias("score"))
             .checkpoint(eager=True)
         )
-        ranks = new.select("vertex", "deg", "score")
+        ranks = new
         if i % check_every == 0 or i == max_iterations:
-            change = new.agg(F.max(F.abs(F.col("score") - F.col("old")) / F.col("score"))).first()[0]
+            change = new.agg(F.max(F.abs(F.col("score") - F.col("prev")) / F.col("score"))).first()[0]
             if change < tolerance:
                 break
     return ranks.select("vertex", "score")
