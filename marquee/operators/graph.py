@@ -19,19 +19,21 @@ def connected_components(members: DataFrame, max_iterations: int = 1000) -> Data
 
     ``members`` holds (group, member) rows, e.g. (tconst, nconst).  Labels start as the member's own id;
     each round a group takes the least label of its members and a member the least label of its groups,
-    until no label changes.
+    then jumps to its label's label (a member of the same component, never larger), which shortens long
+    chains the way path compression does.  Stops when no label changes.
     """
     edges = members.select("group", "member").distinct().checkpoint(eager=True)
     labels = edges.select("member").distinct().withColumn("label", F.col("member")).checkpoint(eager=True)
     for _ in range(max_iterations):
         group_label = edges.join(labels, "member").groupBy("group").agg(F.min("label").alias("glabel"))
         proposed = edges.join(group_label, "group").groupBy("member").agg(F.min("glabel").alias("new"))
-        step = (
-            labels.join(proposed, "member", "left")
-            .select("member", F.least("label", F.coalesce("new", "label")).alias("label"),
-                    (F.coalesce("new", "label") < F.col("label")).alias("changed"))
-            .checkpoint(eager=True)
-        )
+        spread = labels.join(proposed, "member", "left").select(
+            "member", F.col("label").alias("old"), F.least("label", F.coalesce("new", "label")).alias("hop"))
+        jumped = spread.join(labels.select(F.col("member").alias("hop"), F.col("label").alias("far")), "hop", "left")
+        step = jumped.select(
+            "member", F.least("hop", F.coalesce("far", "hop")).alias("label"),
+            (F.least("hop", F.coalesce("far", "hop")) < F.col("old")).alias("changed"),
+        ).checkpoint(eager=True)
         labels = step.select("member", "label")
         if step.where("changed").isEmpty():
             break
