@@ -1,9 +1,10 @@
-"""Sliding-window statistics of feed events, written once for streaming and static DataFrames.
+"""Window statistics of feed events, written once for streaming and static DataFrames.
 
 Windows start at every whole UTC minute and are half-open on ``received_at`` (``start <= t < end``).
-``F.window`` expands each event into the windows that hold it before the partial aggregate, so only
-(window, key) partial sums cross the shuffle, and a title that draws a large share of the feed is
-combined map-side.
+``window_means`` and ``stacked_means`` compute sliding windows straight from events (each event expanded
+into the windows that hold it before a partial aggregate); the feed jobs build the same windows from
+one-minute buckets (``marquee.streaming.buckets``), and these event-level forms state what they must equal.
+The per-window steps below run on complete windows.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.text import list_elements
 from marquee.operators.ranking import top_k_per_group
 
 WINDOW = "10 minutes"
@@ -69,34 +69,6 @@ def stacked_means(events: DataFrame, window: str = WINDOW, slide: str = SLIDE, w
     )
 
 
-def genre_window_stats(events: DataFrame, basics: DataFrame, window: str = WINDOW, slide: str = SLIDE,
-                       watermark_delay: str | None = "1 hour") -> DataFrame:
-    """Per (window, genre) of catalogued titles: number and mean of ratings (one per genre element)."""
-    genres = basics.select("tconst", F.explode(list_elements("genres")).alias("genre"))
-    ev = _with_watermark(events, watermark_delay)
-    joined = ev.select("received_at", "tconst", "rating").join(genres, "tconst")
-    return (
-        joined.groupBy(F.window("received_at", window, slide).alias("w"), "genre")
-        .agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"))
-        .select(F.col("w.end").alias("window_end"), "genre", "n_ratings", "avg_rating")
-    )
-
-
-def window_title_counts(events: DataFrame, approximate: bool = False, window: str = WINDOW, slide: str = SLIDE,
-                        watermark_delay: str | None = "1 hour", rsd: float = 0.01) -> DataFrame:
-    """Per window: exact event count and either per-title counts (for an exact distinct count later) or an
-    approximate distinct count of titles (HyperLogLog++, relative standard deviation ``rsd``)."""
-    ev = _with_watermark(events, watermark_delay)
-    w = F.window("received_at", window, slide).alias("w")
-    if approximate:
-        return ev.groupBy(w).agg(
-            F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("tconst", rsd).alias("est_titles")
-        ).select(F.col("w.end").alias("window_end"), "n_events", "est_titles")
-    return ev.groupBy(w, "tconst").agg(F.count(F.lit(1)).alias("n_ratings")).select(
-        F.col("w.end").alias("window_end"), "tconst", "n_ratings"
-    )
-
-
 def minute_line_stats(classified: DataFrame, watermark_delay: str | None = "1 hour") -> DataFrame:
     """Per (arrival minute, collector, seq): copies received and how many of them are valid events."""
     ev = classified
