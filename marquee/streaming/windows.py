@@ -88,13 +88,6 @@ def rank_windows(means: DataFrame, k: int = 3, by: str = "avg_rating") -> DataFr
     return top_k_per_group(means, ["window_end"], [F.desc(by), F.asc("tconst")], k, "rank")
 
 
-def unique_titles(title_counts: DataFrame) -> DataFrame:
-    """Events and distinct titles per window from per-(window, title) counts."""
-    return title_counts.groupBy("window_end").agg(
-        F.sum("n_ratings").alias("n_events"), F.count(F.lit(1)).alias("n_titles")
-    )
-
-
 def minute_quality(line_stats: DataFrame) -> DataFrame:
     """Per minute: lines, valid and rejected lines (copies included) and distinct (collector, seq)."""
     return line_stats.groupBy("minute_start", "window_end").agg(
