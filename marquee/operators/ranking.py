@@ -76,3 +76,16 @@ def best_per_group(df: DataFrame, group: Sequence[str], value: Column | str) ->
     v = F.col(value) if isinstance(value, str) else value
     w = Window.partitionBy(*group).orderBy(v.desc())
     return df.where(v.isNotNull()).withColumn("__rank", F.rank().over(w)).where(F.col("__rank") == 1).drop("__rank")
+
+
+def join_to_group_max(df: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Rows equal to their group's maximum, as a grouped maximum joined back on the group (nulls match).
+
+    Returns the same rows as :func:`best_per_group`; it suits SQL written as a join to a grouped subquery.
+    The grouped side has one row per group and is joined with a null-safe equality, so a null group key is
+    a group of its own.
+    """
+    best = df.where(F.col(value).isNotNull()).groupBy(*group).agg(F.max(value).alias("__best"))
+    best = best.select(*[F.col(g).alias(f"__g_{g}") for g in group], "__best")
+    cond = [df[g].eqNullSafe(best[f"__g_{g}"]) for g in group] + [df[value] == best["__best"]]
+    return df.join(best, cond, "inner").select(*df.columns)

@@ -66,6 +66,18 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return checked.select(*cols)
 
 
+def read_tsv_named_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dump taking column names from its header line, every column as text (``\\N`` still null).
+
+    Only the first line of the input is read on the driver, to learn the names.
+    """
+    first = spark.read.option("lineSep", "\n").text(path).first()
+    if first is None:
+        raise ValueError(f"{path} holds no header line")
+    names = first["value"].split("\t")
+    return read_tsv(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]), header=True)
+
+
 def write_key_value_lines(df: DataFrame, path: str, key: str, value: str) -> None:
     """Headerless ``key<TAB>value`` lines; a null key or value is written ``\\N``.
 
