@@ -56,6 +56,8 @@ class FeedRun:
     file_glob: str | None = None
     watermark_delay: str = "1 hour"
     max_files_per_trigger: int | None = None
+    live_trigger: str | None = None
+    socket: tuple[str, int] | None = None
 
     def __post_init__(self) -> None:
         use_rocksdb_state(self.spark)
@@ -65,6 +67,7 @@ class FeedRun:
         parallelism = self.spark.sparkContext.defaultParallelism
         splits = self._static().rdd.getNumPartitions()
         self.spread = parallelism if splits < parallelism else None
+        self.queries = []
 
     def _static(self) -> DataFrame:
         return feedmod.read_feed_static(self.spark, self.folder, self.file_glob)
@@ -73,8 +76,15 @@ class FeedRun:
         return df.repartition(self.spread) if self.spread else df
 
     def stream(self) -> DataFrame:
+        if self.socket:
+            return feedmod.read_socket_lines(self.spark, *self.socket)
         return self._spread(feedmod.read_feed_stream(self.spark, self.folder, self.file_glob, self.max_files_per_trigger))
 
+    def stop(self) -> None:
+        """Stop the live queries this run started."""
+        for query in self.queries:
+            query.stop()
+
     def static(self) -> DataFrame:
         return self._spread(self._static())
 
@@ -156,17 +166,25 @@ def _complete_windows(
 
 def _bucketed(run: FeedRun, name: str, source: Callable[[DataFrame], DataFrame], keys: list[str],
               windows_from: Callable[[DataFrame], DataFrame], lookback_minutes: int) -> DataFrame:
-    """A sliding-window job: the stream keeps one-minute buckets, complete windows are built from them."""
+    """A sliding-window job: the stream keeps one-minute buckets, complete windows are built from them.
+
+    A replay runs to the end of the stored input and finishes the windows still open there.  A live run
+    (``run.live_trigger``) keeps the query running and returns the windows emitted so far; reading the
+    result again later includes the windows completed since.
+    """
     work = run.path(name)
-    closed = run_bucketed_windows(
-        buckets.minute_buckets(source(run.stream()), keys, run.watermark_delay), work, windows_from, lookback_minutes
-    )
-    static_events = source(run.static())
 
     def compute(events: DataFrame) -> DataFrame:
         return windows_from(buckets.minute_buckets(events, keys, None))
 
-    emitted = read_batches(run.spark, f"{work}/windows", compute(static_events).schema)
+    schema = compute(source(run.static())).schema
+    stream = buckets.minute_buckets(source(run.stream()), keys, run.watermark_delay)
+    if run.live_trigger:
+        run.queries.append(run_bucketed_windows(stream, work, windows_from, lookback_minutes, run.live_trigger))
+        return read_batches(run.spark, f"{work}/windows", schema).drop("batch_id")
+    closed = run_bucketed_windows(stream, work, windows_from, lookback_minutes)
+    static_events = source(run.static())
+    emitted = read_batches(run.spark, f"{work}/windows", schema)
     return finish_windows(emitted, static_events, compute, closed, lookback_minutes)
 
 

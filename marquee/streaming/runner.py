@@ -126,7 +126,8 @@ def run_bucketed_windows(
     work_dir: str,
     windows_from: Callable[[DataFrame], DataFrame],
     lookback_minutes: int,
-) -> str | None:
+    processing_time: str | None = None,
+) -> str | None | StreamingQuery:
     """Run a stream of one-minute buckets (append mode) and emit every window once all its minutes are closed.
 
     Each micro-batch writes its closed buckets to ``<work>/buckets/batch_id=<n>``.  A bucket is emitted only
@@ -135,6 +136,9 @@ def run_bucketed_windows(
     ``<work>/progress`` and writes ``windows_from`` over the stored buckets for the windows that became
     complete since the previous batch to ``<work>/windows/batch_id=<n>``.  All writes replace the batch's own
     folder, so a re-run batch gives the same files.  Returns the last closed point (ISO time) or None.
+
+    With ``processing_time`` (e.g. ``"1 minute"``) the query runs live on that trigger and is returned
+    running; its windows appear under ``<work>/windows`` as they complete.
     """
     spark = buckets.sparkSession
     bucket_dir, progress_dir, out_dir = f"{work_dir}/buckets", f"{work_dir}/progress", f"{work_dir}/windows"
@@ -166,13 +170,14 @@ def run_bucketed_windows(
             ready = ready.where(F.col("window_end") > F.lit(previous))
         ready.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
-    query = (
+    writer = (
         buckets.writeStream.outputMode("append")
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(handle)
-        .trigger(availableNow=True)
-        .start()
     )
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception():
         raise query.exception()

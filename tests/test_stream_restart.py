@@ -79,3 +79,29 @@ def test_rerun_without_new_input_adds_nothing(spark, small_dir, feed_parts):
     first = fj.dedupe_feed(fj.FeedRun(spark, folder, work)).count()
     again = fj.dedupe_feed(fj.FeedRun(spark, folder, work)).count()
     assert first == again
+
+
+def test_live_run_emits_complete_windows(spark, small_dir, feed_parts):
+    import time
+
+    from pyspark.sql import functions as F
+
+    _, paths = feed_parts
+    folder = _stage(paths, PARTS)
+    work = tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp")
+    run = fj.FeedRun(spark, folder, work, max_files_per_trigger=1, live_trigger="1 second")
+    try:
+        fj.top_rated(run)
+        run.queries[0].processAllAvailable()
+        time.sleep(2)
+        run.queries[0].processAllAvailable()
+    finally:
+        run.stop()
+    live = spark.read.parquet(work + "/top-rated/windows").drop("batch_id")
+    replay = fj.top_rated(fj.FeedRun(spark, folder, tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp")))
+    assert live.count() > 0
+    # Every window the live query emitted is complete: it equals the replay's ranking of that window.
+    ends = live.select("window_end").distinct()
+    same = replay.join(ends, "window_end", "left_semi").select("window_end", "rank", "tconst", "avg_rating")
+    assert live.select(*same.columns).exceptAll(same).isEmpty() and same.exceptAll(live.select(*same.columns)).isEmpty()
+    assert live.agg(F.max("window_end")).first()[0] < replay.agg(F.max("window_end")).first()[0]
