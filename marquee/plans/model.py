@@ -17,15 +17,20 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    CountVectorizer,
+    Imputer,
+    OneHotEncoder,
+    StandardScaler,
+    StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.regression import LinearRegression
-from pyspark.ml.feature import StandardScaler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.text import list_elements_or_empty
-from marquee.operators.pairs import credits_of
 
 NUMERIC = ["isAdult", "startYear", "runtime", "has_year", "has_runtime", "n_credits", "n_acting",
            "cast_prior", "cast_known"]

@@ -1,11 +1,10 @@
 """Approximate reports checked against exact answers within their stated error bounds."""
 
 import pandas as pd
-from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.operators.sketches import heavy_hitters
-from marquee.plans import people, ratings
+from marquee.plans import ratings
 from marquee.streaming import feed_jobs as fj
 from tests.conftest import duckdb_views
 

@@ -1,10 +1,7 @@
 """Feed jobs checked against DuckDB SQL over the same tables, with stream-equals-batch and restart checks."""
 
-import os
-import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.streaming import feed_jobs as fj

@@ -2,7 +2,6 @@
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from marquee import jobs
 from marquee.plans import catalog, documents, quality
