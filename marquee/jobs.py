@@ -54,6 +54,10 @@ def movies_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.movies_per_year(spark, _t(spark, base_dir, "title_basics"))
 
 
+def genre_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.genre_pair_counts(_t(spark, base_dir, "title_basics"))
+
+
 def runtime_stats_per_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.runtime_stats_per_type(_t(spark, base_dir, "title_basics"))
 
@@ -120,6 +124,10 @@ def top_titles_per_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.top_titles_per_genre(*_basics_ratings(spark, base_dir))
 
 
+def rating_trend_per_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ratings.rating_trend_per_year(*_basics_ratings(spark, base_dir))
+
+
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.rating_histogram(_t(spark, base_dir, "title_ratings"))
 

@@ -151,3 +151,28 @@ FROM title_basics WHERE primaryTitle IS NOT NULL GROUP BY primaryTitle HAVING co
 """
 
 MOVIES_PER_YEAR_DUCKDB_SQL = MOVIES_PER_YEAR_SQL.format(title_type="movie")
+
+
+def genre_pair_counts(basics: DataFrame) -> DataFrame:
+    """How many titles list each unordered pair of different genres (genre_a < genre_b by bytes).
+
+    Pairs are formed inside one title's own distinct genre list, so their number per title is bounded by
+    that short list; they are counted with a partial aggregate.
+    """
+    genres = F.array_sort(F.array_distinct(list_elements("genres")))
+    pairs = F.filter(
+        F.flatten(F.transform(genres, lambda a: F.transform(genres, lambda b: F.struct(a.alias("a"), b.alias("b"))))),
+        lambda p: p["a"] < p["b"],
+    )
+    return (
+        basics.select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.a").alias("genre_a"), F.col("p.b").alias("genre_b"))
+        .agg(F.count(F.lit(1)).alias("n_titles"))
+    )
+
+
+GENRE_PAIR_COUNTS_SQL = """
+WITH g AS (SELECT DISTINCT tconst, unnest(list_filter(string_split(genres, ','), lambda x: x <> '')) AS genre FROM title_basics)
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_titles
+FROM g a JOIN g b ON a.tconst = b.tconst AND a.genre < b.genre GROUP BY ALL
+"""

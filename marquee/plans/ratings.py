@@ -195,3 +195,21 @@ SELECT titleType, count(*) FILTER (WHERE r.tconst IS NULL) AS n_unrated, count(*
 FROM title_basics b LEFT JOIN title_ratings r ON r.tconst = b.tconst
 GROUP BY titleType HAVING count(*) FILTER (WHERE r.tconst IS NULL) > 0
 """
+
+
+def rating_trend_per_year(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per start year (unknown year as a group): rated titles, plain and vote-weighted mean rating, votes."""
+    rated = basics.select("tconst", "startYear").join(ratings.select("tconst", "averageRating", "numVotes"), "tconst")
+    return rated.groupBy("startYear").agg(
+        F.count(F.lit(1)).alias("n_titles"),
+        F.avg("averageRating").alias("mean_rating"),
+        (F.sum(F.col("averageRating") * F.col("numVotes")) / F.sum("numVotes")).alias("vote_weighted_rating"),
+        F.sum("numVotes").alias("total_votes"),
+    )
+
+
+RATING_TREND_PER_YEAR_SQL = """
+SELECT b.startYear, count(*) AS n_titles, avg(r.averageRating) AS mean_rating,
+       sum(r.averageRating * r.numVotes) / sum(r.numVotes) AS vote_weighted_rating, sum(r.numVotes) AS total_votes
+FROM title_basics b JOIN title_ratings r ON r.tconst = b.tconst GROUP BY b.startYear
+"""

@@ -17,6 +17,7 @@ CASES = [
     ("duplicate_title_names", catalog.DUPLICATE_TITLE_NAMES_SQL),
     ("genre_ranking", catalog.GENRE_RANKING_SQL),
     ("movies_per_year", catalog.MOVIES_PER_YEAR_DUCKDB_SQL),
+    ("genre_pair_counts", catalog.GENRE_PAIR_COUNTS_SQL),
 ]
 
 

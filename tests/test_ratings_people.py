@@ -18,6 +18,7 @@ CASES = [
     ("genre_rating_summary", ratings.GENRE_RATING_SUMMARY_SQL),
     ("top_titles_per_genre", ratings.TOP_TITLES_PER_GENRE_SQL),
     ("rating_histogram", ratings.RATING_HISTOGRAM_SQL),
+    ("rating_trend_per_year", ratings.RATING_TREND_PER_YEAR_SQL),
     ("orphan_ratings", ratings.ORPHAN_RATINGS_SQL),
     ("unrated_titles_by_type", ratings.UNRATED_TITLES_BY_TYPE_SQL),
     ("credits_by_person", people.CREDITS_BY_PERSON_SQL),
