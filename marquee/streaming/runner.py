@@ -143,16 +143,20 @@ def run_bucketed_windows(
     spark = buckets.sparkSession
     bucket_dir, progress_dir, out_dir = f"{work_dir}/buckets", f"{work_dir}/progress", f"{work_dir}/windows"
 
+    def as_utc(value):
+        # Collected timestamps are naive local times of this process; make them absolute instants.
+        return None if value is None else value.astimezone(timezone.utc)
+
     def closed_before(batch_id: int):
         if not path_exists(spark, progress_dir):
             return None
         done = spark.read.schema("closed timestamp, batch_id long").parquet(progress_dir)
-        return done.where(F.col("batch_id") < batch_id).agg(F.max("closed")).first()[0]
+        return as_utc(done.where(F.col("batch_id") < batch_id).agg(F.max("closed")).first()[0])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{bucket_dir}/batch_id={batch_id}")
         previous = closed_before(batch_id)
-        latest = batch.agg(F.max("minute")).first()[0]
+        latest = as_utc(batch.agg(F.max("minute")).first()[0])
         closed = previous
         if latest is not None:
             latest_end = latest + timedelta(minutes=1)

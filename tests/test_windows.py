@@ -32,3 +32,29 @@ def test_triangular_weights_by_hand(spark):
     # End 11: ages 10 (weight 9) and 5 (weight 6): (90 + 12) / 15.
     assert got[11] == (15, 6.8)
     assert max(got) == 24 and min(got) == 1
+
+
+def test_labels_and_windows_ignore_session_time_zone(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from marquee.functions.feed import utc_minute_label
+
+    feed = read_feed_static(spark, small_dir, "rating_feed.parquet")
+    events = valid_events(feed)
+
+    def snapshot():
+        labels = sorted(r[0] for r in feed.select(utc_minute_label("received_at")).distinct().collect())
+        ends = sorted(r[0] for r in buckets.sliding_means(buckets.minute_buckets(events, ["tconst"]), ["tconst"])
+                      .select(F.unix_seconds("window_end")).distinct().collect())
+        return labels, ends
+
+    original = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        in_other = snapshot()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert in_utc == in_other
+    assert in_utc[0][0].startswith("2026-03-06T18-")
