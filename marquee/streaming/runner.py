@@ -130,7 +130,7 @@ def run_bucketed_windows(
 ) -> str | None | StreamingQuery:
     """Run a stream of one-minute buckets (append mode) and emit every window once all its minutes are closed.
 
-    Each micro-batch writes its closed buckets to ``<work>/buckets/batch_id=<n>``.  A bucket is emitted only
+    Each micro-batch writes its closed buckets to ``<work>/buckets/hour=<h>/batch_id=<n>``.  A bucket is emitted only
     after the watermark passed its end, so once a bucket ending at T is seen, every minute before T is closed
     and every window ending at or before T is complete.  The batch records that point in
     ``<work>/progress`` and writes ``windows_from`` over the stored buckets for the windows that became
@@ -153,8 +153,27 @@ def run_bucketed_windows(
         done = spark.read.schema("closed timestamp, batch_id long").parquet(progress_dir)
         return as_utc(done.where(F.col("batch_id") < batch_id).agg(F.max("closed")).first()[0])
 
+    bucket_schema = T.StructType(buckets.schema.fields + [T.StructField("batch_id", T.LongType())])
+
+    def stored_buckets(since, until, batch_id: int) -> DataFrame:
+        # Buckets sit under hour=<hours since epoch>/batch_id=<n>; only the hours a batch's new windows can
+        # reach are listed and read, so the cost of a batch does not grow with the stream's age.
+        if since is None:
+            paths = [bucket_dir]
+        else:
+            first = int(since.timestamp()) // 3600
+            last = int(until.timestamp()) // 3600
+            paths = [f"{bucket_dir}/hour={h}" for h in range(first, last + 1) if path_exists(spark, f"{bucket_dir}/hour={h}")]
+        if not paths:
+            return spark.createDataFrame([], bucket_schema).drop("batch_id")
+        with_hour = T.StructType(bucket_schema.fields + [T.StructField("hour", T.LongType())])
+        stored = spark.read.schema(with_hour).option("basePath", bucket_dir).parquet(*paths)
+        return stored.where(F.col("batch_id") <= batch_id).drop("batch_id", "hour")
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{bucket_dir}/batch_id={batch_id}")
+        (batch.withColumn("hour", F.floor(F.unix_seconds("minute") / 3600)).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour", "batch_id").parquet(bucket_dir))
         previous = closed_before(batch_id)
         latest = as_utc(batch.agg(F.max("minute")).first()[0])
         closed = previous
@@ -165,10 +184,10 @@ def run_bucketed_windows(
             f"{progress_dir}/batch_id={batch_id}")
         if closed is None or (previous is not None and closed <= previous):
             return
-        stored = spark.read.schema(T.StructType(buckets.schema.fields + [T.StructField("batch_id", T.LongType())])) \
-            .parquet(bucket_dir).where(F.col("batch_id") <= batch_id).drop("batch_id")
-        if previous is not None:
-            stored = stored.where(F.col("minute") >= F.lit(previous) - F.expr(f"INTERVAL {lookback_minutes} MINUTES"))
+        since = None if previous is None else previous - timedelta(minutes=lookback_minutes)
+        stored = stored_buckets(since, closed, batch_id)
+        if since is not None:
+            stored = stored.where(F.col("minute") >= F.lit(since))
         ready = windows_from(stored).where(F.col("window_end") <= F.lit(closed))
         if previous is not None:
             ready = ready.where(F.col("window_end") > F.lit(previous))
