@@ -171,11 +171,22 @@ def run_bucketed_windows(
         return stored.where(F.col("batch_id") <= batch_id).drop("batch_id", "hour")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("hour", F.floor(F.unix_seconds("minute") / 3600)).withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour", "batch_id").parquet(bucket_dir))
+        # The batch is used by several actions below; keep it instead of re-running the micro-batch.
+        batch = batch.persist()
+        try:
+            _handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _handle(batch: DataFrame, batch_id: int) -> None:
+        span = batch.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
+        if span["lo"] is not None:
+            hours = F.floor(F.unix_seconds("minute") / 3600)
+            for hour in range(int(as_utc(span["lo"]).timestamp()) // 3600, int(as_utc(span["hi"]).timestamp()) // 3600 + 1):
+                part = batch.where(hours == F.lit(hour))
+                part.write.mode("overwrite").parquet(f"{bucket_dir}/hour={hour}/batch_id={batch_id}")
         previous = closed_before(batch_id)
-        latest = as_utc(batch.agg(F.max("minute")).first()[0])
+        latest = as_utc(span["hi"])
         closed = previous
         if latest is not None:
             latest_end = latest + timedelta(minutes=1)
