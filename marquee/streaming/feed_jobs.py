@@ -189,18 +189,25 @@ def _bucketed(run: FeedRun, name: str, source: Callable[[DataFrame], DataFrame],
 
 
 def window_means(run: FeedRun) -> DataFrame:
+    """Per ten-minute window (sliding by a minute) and title: number of ratings and their plain mean."""
     return _bucketed(run, "window-means", feedmod.valid_events, ["tconst"],
                      lambda b: buckets.sliding_means(b, ["tconst"]), 10
                      ).select("window_end", "tconst", "n_ratings", "avg_rating")
 
 
 def stacked_window_means(run: FeedRun) -> DataFrame:
+    """The mean of ten-minute means taken again over ten minutes: a triangular-weighted mean over 19 minutes,
+    with the total weight, per window end and title."""
     return _bucketed(run, "stacked-means", feedmod.valid_events, ["tconst"],
                      lambda b: buckets.stacked_means(b, ["tconst"]), 19
                      ).select("window_end", "tconst", "weight_sum", "avg_rating")
 
 
 def top_rated(run: FeedRun, stacked: bool = False, k: int = 3) -> DataFrame:
+    """Each minute, the k titles with the highest windowed mean rating (plain or stacked), ties by id.
+
+    No minimum number of ratings; ids that are not catalogued compete too.
+    """
     means = buckets.stacked_means if stacked else buckets.sliding_means
     ranked = _bucketed(
         run, "top-rated-stacked" if stacked else "top-rated", feedmod.valid_events, ["tconst"],
@@ -223,6 +230,7 @@ def top_rated_titles(run: FeedRun, basics: DataFrame, stacked: bool = False, k:
 
 
 def trending_titles(run: FeedRun, k: int = 5) -> DataFrame:
+    """Each minute, the k titles with the most ratings over the last ten minutes, ties by id."""
     ranked = _bucketed(
         run, "trending", feedmod.valid_events, ["tconst"],
         lambda b: win.rank_windows(buckets.sliding_means(b, ["tconst"]), k, "n_ratings"), 10,
@@ -231,17 +239,20 @@ def trending_titles(run: FeedRun, k: int = 5) -> DataFrame:
 
 
 def window_unique_titles(run: FeedRun) -> DataFrame:
+    """Per ten-minute window: events and distinct titles (exact)."""
     return _bucketed(run, "unique-titles", feedmod.valid_events, ["tconst"],
                      lambda b: buckets.sliding_distinct(b), 10).select("window_end", "n_events", "n_titles")
 
 
 def approx_window_unique_titles(run: FeedRun, rsd: float = 0.01) -> DataFrame:
+    """Per ten-minute window: an estimate of the distinct titles (HyperLogLog, relative error ``rsd``)."""
     return _bucketed(run, "approx-unique-titles", feedmod.valid_events, ["tconst"],
                      lambda b: buckets.sliding_distinct(b, approximate=True, rsd=rsd), 10
                      ).select("window_end", "est_titles")
 
 
 def genre_window_stats(run: FeedRun, basics: DataFrame) -> DataFrame:
+    """Per ten-minute window and genre of catalogued titles: number and mean of ratings (once per element)."""
     genres = basics.select("tconst", F.explode(list_elements("genres")).alias("genre"))
 
     def source(feed: DataFrame) -> DataFrame:
@@ -252,6 +263,7 @@ def genre_window_stats(run: FeedRun, basics: DataFrame) -> DataFrame:
 
 
 def feed_quality_per_minute(run: FeedRun) -> DataFrame:
+    """Per arrival minute: lines received, valid and rejected lines, and distinct (collector, seq) keys."""
     return _complete_windows(
         run, "feed-quality", feedmod.classify,
         lambda rows: win.minute_line_stats(rows, watermark_delay=run.watermark_delay), win.minute_quality, 1,
@@ -268,6 +280,7 @@ def _running(run: FeedRun, name: str, state: Callable[[DataFrame], DataFrame], k
 
 
 def running_title_totals(run: FeedRun) -> DataFrame:
+    """Per title over the whole feed so far: ratings, mean, first and last arrival (running state)."""
     def state(feed: DataFrame) -> DataFrame:
         return feedmod.valid_events(feed).groupBy("tconst").agg(
             F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
@@ -279,6 +292,7 @@ def running_title_totals(run: FeedRun) -> DataFrame:
 
 
 def unknown_titles(run: FeedRun, basics: DataFrame) -> DataFrame:
+    """Valid events whose title id is not catalogued, counted per id with its first arrival."""
     catalogued = basics.select("tconst")
 
     def state(feed: DataFrame) -> DataFrame:
