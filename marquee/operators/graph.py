@@ -68,15 +68,18 @@ def bfs_distances(members: DataFrame, sources: DataFrame, max_iterations: int =
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-             max_iterations: int = 500, check_every: int = 3) -> DataFrame:
+             max_iterations: int = 500, check_every: int = 3, hot_degree: int | None = None) -> DataFrame:
     """(vertex, score): the PageRank fixed point of an undirected graph, scores summing to 1.
 
     ``edges`` holds each undirected edge once as (src, dst) in both directions.  A vertex without neighbours
     spreads its score evenly over all N vertices.  Iterates until the largest change of any score, relative
     to that score, is below ``tolerance`` (the remaining error is then a fraction of the tolerance).
 
-    Each iteration joins the links to the current shares and sums inflows with a partial aggregate; the
-    join is left to the planner, so a vertex with a very large degree is split by adaptive skew handling.
+    Links are hash-partitioned once by (source, salt) and checkpointed with that partitioning, so an
+    iteration moves only the vertex-sized shares to them, never the links.  A source whose degree exceeds
+    ``hot_degree`` (default: its fair share of one partition) has its links spread over as many salt
+    buckets as there are partitions, by destination, and its share row is repeated once per bucket; other
+    sources use salt 0.  No task then holds more than about one partition's worth of one vertex's links.
     """
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     nodes = vertices.select("vertex").join(degree.withColumnRenamed("src", "vertex"), "vertex", "left") \
@@ -85,7 +88,14 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     n, isolated = counts["n"], counts["isolated"]
     if n == 0:
         return nodes.select("vertex", F.lit(0.0).alias("score"))
-    links = edges.select("src", "dst").checkpoint(eager=True)
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total_links = nodes.agg(F.sum("deg")).first()[0] or 0
+    hot = hot_degree if hot_degree is not None else max(1, total_links // parts)
+    salted = edges.select("src", "dst").join(
+        nodes.select(F.col("vertex").alias("src"), "deg"), "src"
+    ).select("src", "dst", F.when(F.col("deg") > hot, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.lit(0)).alias("salt"))
+    links = salted.repartition(parts, "src", "salt").checkpoint(eager=True)
+    salts_of = F.when(F.col("deg") > hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
     # Start from the fixed point's own split of mass between isolated and linked vertices: every
     # connected component then already holds its final total, and only the fast within-component modes
     # are left to converge (the mass exchange between components otherwise decays only by `damping`).
@@ -107,8 +117,10 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     ranks = ranks.withColumn("prev", F.col("score"))
     for i in range(1, max_iterations + 1):
         omega = 1.0 if i == 1 else (1.0 / (1.0 - rho2 / 2.0) if i == 2 else 1.0 / (1.0 - rho2 * omega / 4.0))
-        share = ranks.where("deg > 0").select(F.col("vertex").alias("src"), (F.col("score") / F.col("deg")).alias("share"))
-        incoming = links.join(share, "src").groupBy("dst").agg(F.sum("share").alias("inflow"))
+        share = ranks.where("deg > 0").select(
+            F.col("vertex").alias("src"), F.explode(salts_of).alias("salt"), (F.col("score") / F.col("deg")).alias("share")
+        )
+        incoming = links.join(share, ["src", "salt"]).groupBy("dst").agg(F.sum("share").alias("inflow"))
         mapped = F.when(F.col("deg") == 0, F.col("score")).otherwise(
             F.lit(damping) * F.coalesce("inflow", F.lit(0.0)) + F.lit(constant))
         new = (

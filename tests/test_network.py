@@ -80,3 +80,18 @@ def test_pagerank(spark, small_dir, graph):
     assert set(got) == set(persons)
     assert abs(sum(got.values()) - 1.0) < 1e-9
     assert max(abs(got[p] - x[idx[p]]) / x[idx[p]] for p in persons) < 1e-4
+
+
+def test_pagerank_with_every_source_salted(spark, small_dir, graph):
+    from pyspark.sql import functions as F
+
+    from marquee.operators import graph as ops
+    from marquee.operators.pairs import both_directions, cast_rows, credits_of, pair_title_counts
+
+    cast = cast_rows(credits_of(spark.read.parquet(small_dir + "/title_principals.parquet")))
+    vertices = cast.select(F.col("nconst").alias("vertex")).distinct()
+    links = both_directions(pair_title_counts(cast)).select(F.col("nconst").alias("src"), F.col("other").alias("dst"))
+    plain = {r.vertex: r.score for r in ops.pagerank(vertices, links).collect()}
+    salted = {r.vertex: r.score for r in ops.pagerank(vertices, links, hot_degree=1).collect()}
+    assert plain.keys() == salted.keys()
+    assert max(abs(plain[v] - salted[v]) / plain[v] for v in plain) < 1e-5
