@@ -101,8 +101,11 @@ def read_key_value_lines(spark: SparkSession, path: str, key: str, value: str, v
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """One comma-separated part file with a header.  For small, already aggregated reports only."""
-    df.coalesce(1).write.option("header", "true").option("nullValue", "").csv(path)
+    """One comma-separated part file with a header.  For small, already aggregated reports only.
+
+    Quotes inside values are doubled, as standard CSV readers expect.
+    """
+    df.coalesce(1).write.option("header", "true").option("nullValue", "").option("escape", '"').csv(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
