@@ -16,10 +16,12 @@ import numpy as np
 #: Words with the one space before them, and the rest of the white space as the tokenizers' own patterns cut it.
 PIECES = re.compile(r" ?[^ \n]+|[ \n]+(?=[ \n][^ \n])|[ \n]+$|[ \n]")
 #: White space other than spaces and line feeds: such texts are encoded whole.
-OTHER_SPACE = re.compile(r"[^\S \n]")
+OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+MARKS = ".,;:!?*#$%&|"
 #: A single space between words, where a long text may be cut without changing its ids.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-WORDS_KEPT = 400_000
+#: Words learnt before those that weren't used since the last such count are forgotten.
+WORDS_KEPT = 500_000
 LONGEST = 1 << 18
 WORDS_A_CALL = 2000
 
@@ -46,8 +48,11 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._separator, self._separator_id = next(
             ((s, self._ids(f"a{s}b")[1]) for s in ("\n", " \x01 ") if self._splits(s)), (None, None))
+        # Marks after a letter are words of their own to these tokenizers.
+        self._marks = MARKS if self._ids("ab" + MARKS) == self._ids("ab") + self._ids(MARKS) else ""
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -71,9 +76,20 @@ class Encoder:
         return b"".join(out)
 
     def _learn(self, words: set[str]) -> None:
-        new = sorted(words - self._known.keys())
-        if len(self._known) + len(new) > WORDS_KEPT:
-            self._known = {w: self._known[w] for w in words & self._known.keys()}
+        if len(self._known) > WORDS_KEPT:
+            self._known, self._older = {}, self._known
+        new = words - self._known.keys()
+        again = new & self._older.keys()
+        self._known.update(zip(again, map(self._older.__getitem__, again), strict=True))
+        new -= again
+        ends = {w: w[len(w.rstrip(self._marks)) :] for w in new} if self._marks else {}
+        ends = {w: end for w, end in ends.items() if end and w[: -len(end)][-1:].lower().isalpha()}
+        new -= ends.keys()
+        new |= {w[: -len(end)] for w, end in ends.items()} | set(ends.values())
+        self._encode(new - self._known.keys())
+        self._known.update((w, self._known[w[: -len(end)]] + self._known[end]) for w, end in ends.items())
+
+    def _encode(self, new: set[str]) -> None:
         mark = (self._separator or "").strip(" ")
         plain = [w for w in new if self._separator and not w.isspace() and mark not in w]
         for i in range(0, len(plain), WORDS_A_CALL):
@@ -90,12 +106,21 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        cut = [text if text and OTHER_SPACE.search(text) else PIECES.findall(text or "") for text in texts]
+        cut = [pieces(text or "") for text in texts]
         self._learn(set().union(*(x for x in cut if isinstance(x, list))))
         for x in cut:
             yield b"".join(map(self._known.__getitem__, x)) if isinstance(x, list) else self._whole(x)
 
 
+def pieces(text: str) -> list[str] | str:
+    """A text in pieces that are encoded alone; the text itself if it holds other white space than this knows."""
+    if OTHER_SPACE.search(text):
+        return text
+    if "\0" in text or any(run in text for run in ("  ", " \n", "\n ", "\n\n")):
+        return PIECES.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")  # the same, faster
+
+
 def in_slices(texts: list[str | None], characters: int = 1 << 22) -> Iterator[slice]:
     """Slices of a list that each hold about so many characters, so that long texts don't add up in memory."""
     start = size = 0
