@@ -44,7 +44,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             id_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                 found = words(text.as_py())
-                known.update(zip(set(found) - known.keys(), range(len(known), len(known) + len(found)), strict=False))
+                known.update(zip(set(found).difference(known), range(len(known), len(known) + len(found)), strict=False))
                 ids.append(doc.as_py())
                 terms.append(np.fromiter(map(known.__getitem__, found), np.int32, len(found)))
                 lengths.append(len(found))

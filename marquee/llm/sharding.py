@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
 #: Rows that the second permutation sorts together.
-ROWS_A_BUCKET = 20_000
+ROWS_A_BUCKET = 5_000
 
 
 def communication_matrix(rows: np.ndarray, room: np.ndarray, seed: int) -> np.ndarray:

@@ -78,15 +78,15 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         if len(self._known) > WORDS_KEPT:
             self._known, self._older = {}, self._known
-        new = words - self._known.keys()
-        again = new & self._older.keys()
+        new = words.difference(self._known)
+        again = {w for w in new if w in self._older}
         self._known.update(zip(again, map(self._older.__getitem__, again), strict=True))
         new -= again
         ends = {w: w[len(w.rstrip(self._marks)) :] for w in new} if self._marks else {}
         ends = {w: end for w, end in ends.items() if end and w[: -len(end)][-1:].lower().isalpha()}
         new -= ends.keys()
         new |= {w[: -len(end)] for w, end in ends.items()} | set(ends.values())
-        self._encode(new - self._known.keys())
+        self._encode(new.difference(self._known))
         self._known.update((w, self._known[w[: -len(end)]] + self._known[end]) for w, end in ends.items())
 
     def _encode(self, new: set[str]) -> None:
