@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import row_key
+from marquee.llm.rows import row_key, spare_name
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
@@ -150,9 +150,10 @@ def search_index(index: DataFrame, items: DataFrame, size: int = 10, slack: int
 
 def without_contaminated(docs: DataFrame, items: DataFrame, size: int = 10, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows whose text holds no passage of the items, see :func:`search_index`; all columns pass."""
-    keyed = docs.withColumn("_row", row_key(id_column, text_column))
-    found = search_index(build_index(keyed, "_row", text_column).checkpoint(), items, size)
-    return keyed.join(found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_row")), "_row", "left_anti").drop("_row")
+    row = spare_name(docs, "row")
+    keyed = docs.withColumn(row, row_key(id_column, text_column))
+    found = search_index(build_index(keyed, row, text_column).checkpoint(), items, size)
+    return keyed.join(found.where(F.size("spans") > 0).select(F.col("doc_id").alias(row)), row, "left_anti").drop(row)
 
 
 def merged_spans(spans: Column) -> Column:

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import row_key
+from marquee.llm.rows import row_key, spare_name
 from marquee.operators.graph import connected_components
 
 #: MinHash values of a text, in bands: texts are candidates if all values of a band agree.  Two texts that are 0.8
@@ -149,9 +149,10 @@ def without_near_duplicates(docs: DataFrame, threshold: float = 0.8, id_column:
     One row of each class stays.  See :func:`near_duplicate_classes`.
     """
     first = near_duplicate_classes(docs, threshold, id_column=id_column, text_column=text_column).where("row = first_row")
-    kept = docs.withColumn("_row", row_key(id_column, text_column)).join(first.select(F.col("row").alias("_row")), "_row", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return kept.withColumn("_repeat", repeat).where("_repeat = 1").drop("_row", "_repeat")
+    row, repeat = spare_name(docs, "row"), spare_name(docs, "repeat")
+    kept = docs.withColumn(row, row_key(id_column, text_column)).join(first.select(F.col("row").alias(row)), row, "left_semi")
+    number = F.row_number().over(Window.partitionBy(row).orderBy(row))
+    return kept.withColumn(repeat, number).where(F.col(repeat) == 1).drop(row, repeat)
 
 
 def _compare(rows: DataFrame, texts: DataFrame, groups: DataFrame, threshold: float, least: list[int]) -> DataFrame:

@@ -10,6 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.rows import spare_name
+
 
 class Lines:
     """The lines of a text that hold words, each with its place, its hash and its number of words."""
@@ -21,38 +23,30 @@ class Lines:
         self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(self.all[i].strip()) for i in self.places), np.uint64, len(self.places))
         self.words = np.concatenate([[0], np.cumsum([words[i] for i in self.places])]).astype(np.int64)
 
-    def ends(self, words: int) -> np.ndarray:
+    def ends(self, words: int) -> list[int]:
         """For each line, the end of the shortest run from it that has so many words; past the last if there is none."""
-        return np.searchsorted(self.words, self.words[:-1] + words)
+        return np.searchsorted(self.words, self.words[:-1] + words).tolist()
+
+    def starts(self, words: int) -> list[int]:
+        """For each line, the start of the shortest run up to and with it that has so many words; -1 if there is none."""
+        return (np.searchsorted(self.words, self.words[1:] - words, "right") - 1).tolist()
 
     def key(self, start: int, end: int) -> int:
         return xxhash.xxh3_64_intdigest(self.hashes[start:end].tobytes()) - (1 << 63)
 
     def windows(self, min_words: int) -> Iterator[tuple[int, int, int]]:
-        """Start, end and fingerprint of each window, the shortest run from a line that has ``min_words`` words.
+        """Start, end and fingerprint of each window: the shortest runs from a line, and up to a line, with ``min_words``.
 
         Grams are the shortest runs with half as many words; a window's fingerprint is the least key of the grams in
-        it.  Texts that share a run of ``min_words`` share every window in it, and so its fingerprint.
+        it.  Texts that share a run of ``min_words`` share every window in it, and these cover it from end to end.
         """
         n = len(self.places)
-        gram_ends = self.ends(-(-min_words // 2)).tolist()
+        gram_ends = self.ends(-(-min_words // 2))
         keys = [self.key(i, e) if e <= n else None for i, e in enumerate(gram_ends)]
-        for start, end in enumerate(self.ends(min_words).tolist()):
-            if end <= n:
-                yield start, end, min(keys[i] for i in range(start, end) if gram_ends[i] <= end)
-
-    def around(self, start: int, end: int, words: int) -> tuple[bytes, bytes]:
-        """Hashes of the lines before (nearest first) and after a run, until each side has so many words."""
-        first = max(0, int(np.searchsorted(self.words, self.words[start] - words, "right")) - 1)
-        last = int(np.searchsorted(self.words, self.words[end] + words))
-        return self.hashes[first:start][::-1].tobytes(), self.hashes[end:last].tobytes()
-
-
-def _agree(a: np.ndarray, b: np.ndarray) -> int:
-    """How many values two arrays share at their start."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
+        runs = {(start, end) for start, end in enumerate(self.ends(min_words)) if end <= n}
+        runs |= {(start, end + 1) for end, start in enumerate(self.starts(min_words)) if start >= 0}
+        for start, end in runs:
+            yield start, end, min(keys[i] for i in range(start, end) if gram_ends[i] <= end)
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -64,9 +58,9 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, id_column: str =
     ``removed_lines``; a text that loses every line becomes empty.  A null text stays null.  Rows that share both id
     and text count as one document and are treated alike; other columns pass unchanged.
 
-    Only windows whose fingerprint repeats are compared.  Each is joined to the first window with its lines, and the
-    match is extended from there in both directions as far as the lines agree, so the work doesn't grow with the
-    square of the number of copies.
+    Only windows whose fingerprint repeats are compared, each with the first window that has its lines, so the work
+    doesn't grow with the square of the number of copies.  The windows around a match extend it in both directions,
+    to the whole of what the texts share.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = rows.schema["id"].dataType.simpleString()
@@ -81,51 +75,43 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, id_column: str =
             out = []
             for doc, text in zip(batch.column(0), batch.column(1), strict=True):
                 lines = Lines(text.as_py())
-                out += [(fingerprint, lines.key(start, end), doc.as_py(), start, end, *lines.around(start, end, min_words))
+                out += [(fingerprint, lines.key(start, end), doc.as_py(), start, end)
                         for start, end, fingerprint in lines.windows(min_words)]
-            types = [pa.int64(), pa.int64(), batch.schema.field(0).type, pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 7, types, strict=True)],
-                                  ["fingerprint", "key", "id", "start", "end", "before", "after"])
+            types = [pa.int64(), pa.int64(), batch.schema.field(0).type, pa.int32(), pa.int32()]
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 5, types, strict=True)],
+                                  ["fingerprint", "key", "id", "start", "end"])
 
     repeated = rows.mapInArrow(fingerprints, "fingerprint long").groupBy("fingerprint").count().where("count > 1")
-    candidates = (rows.mapInArrow(windows, f"fingerprint long, key long, id {id_type}, start int, end int, before binary, after binary")
+    candidates = (rows.mapInArrow(windows, f"fingerprint long, key long, id {id_type}, start int, end int")
                   .join(repeated, "fingerprint", "left_semi").drop("fingerprint").checkpoint())
-    first = (candidates.groupBy("key").agg(F.min(F.struct("id", "start", "before", "after")).alias("first"), F.count("*").alias("n"))
+    first = (candidates.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
-    matches = (candidates.select("key", "id", "start", "end").join(first, "key")
-               .where(F.struct("id", "start") > F.struct("first.id", "first.start"))
-               .groupBy(F.col("id").alias("_id"))
-               .agg(F.collect_list(F.struct("key", "start", "end", "first.before", "first.after")).alias("_matches")))
-    joined = docs.drop("removed_lines").join(matches, F.col(id_column).eqNullSafe(F.col("_id")), "left").drop("_id")
-    schema = joined.drop("_matches").withColumn("removed_lines", F.lit(0)).schema
+    key, found = spare_name(docs, "key"), spare_name(docs, "found")
+    matches = (candidates.join(first, "key").where(F.struct("id", "start") > F.col("first"))
+               .groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("key", "start", "end")).alias(found)))
+    joined = docs.drop("removed_lines").join(matches, F.col(id_column).eqNullSafe(F.col(key)), "left").drop(key)
+    schema = joined.drop(found).withColumn("removed_lines", F.lit(0)).schema
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index(text_column)
-            done = [_without(text.as_py(), found.as_py(), min_words)
-                    for text, found in zip(batch.column(at), batch.column("_matches"), strict=True)]
-            columns = [c for c, name in zip(batch.columns, batch.schema.names, strict=True) if name != "_matches"]
+            done = [_without(text.as_py(), matches.as_py()) for text, matches in zip(batch.column(at), batch.column(found), strict=True)]
+            columns = [c for c, name in zip(batch.columns, batch.schema.names, strict=True) if name != found]
             columns[at] = pa.array([text for text, _ in done], batch.schema.field(at).type)
             yield pa.record_batch([*columns, pa.array([n for _, n in done], pa.int32())], schema.names)
 
     return joined.mapInArrow(remove, schema)
 
 
-def _without(text: str | None, matches: list[dict] | None, min_words: int) -> tuple[str | None, int]:
-    """A text without its matches, each extended as far as the lines around its first copy agree."""
+def _without(text: str | None, matches: list[dict] | None) -> tuple[str | None, int]:
+    """A text without its matches, and how many lines they were."""
     if not matches or text is None:
         return text, 0
     lines = Lines(text)
     gone = np.zeros(len(lines.places), bool)
     for m in matches:
-        start, end = m["start"], m["end"]
-        if end > len(lines.places) or lines.key(start, end) != m["key"]:
-            continue  # another text with the same id
-        before, after = (np.frombuffer(m[side], np.uint64) for side in ("before", "after"))
-        start -= _agree(lines.hashes[:start][::-1], before)
-        end += _agree(lines.hashes[end:], after)
-        if lines.words[end] - lines.words[start] >= min_words:
-            gone[start:end] = True
+        if m["end"] <= len(gone) and lines.key(m["start"], m["end"]) == m["key"]:  # else it is of another text with this id
+            gone[m["start"] : m["end"]] = True
     if not gone.any():
         return text, 0
     kept, last = [], False

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from marquee.llm.rows import spare_name
+
 #: Rows that the second permutation sorts together.
 ROWS_A_BUCKET = 5_000
 
@@ -46,6 +48,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 0, rows_a
     input first.  A task that finds another number of rows than was counted fails.
     """
     docs = docs.drop("shard", "slot")
+    names = [spare_name(docs, name) for name in ("bucket", "shard", "first", "order")]
     counted = docs.select(F.spark_partition_id().alias("p")).groupBy("p").count().collect()  # a number for each task
     rows = np.zeros(1 + max((r["p"] for r in counted), default=0), np.int64)
     for r in counted:
@@ -67,16 +70,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 0, rows_a
             at += batch.num_rows
             if len(own) < batch.num_rows:
                 break
-            keys = {"_bucket": own, "_shard": shard[own].astype(np.int32), "_first": first[own],
-                    "_order": draw.integers(0, 2**62, len(own))}
-            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, keys.values())], [*batch.schema.names, *keys])
+            keys = own, shard[own].astype(np.int32), first[own], draw.integers(0, 2**62, len(own))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, keys)], [*batch.schema.names, *names])
         if at != len(buckets):
             raise RuntimeError(f"partition {task} has changed since its rows were counted")
 
     schema = StructType([*docs.schema.fields])
-    for name, kind in (("_bucket", LongType()), ("_shard", IntegerType()), ("_first", LongType()), ("_order", LongType())):
+    for name, kind in zip(names, (LongType(), IntegerType(), LongType(), LongType()), strict=True):
         schema = schema.add(name, kind)
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy("_order"))
+    place = F.row_number().over(Window.partitionBy(names[0]).orderBy(names[3]))
     return docs.mapInArrow(deal, schema).select(
-        *(F.col(f"`{c}`") for c in docs.columns), F.col("_shard").alias("shard"),
-        (F.col("_first") + place - 1).alias("slot"))
+        *(F.col(f"`{c}`") for c in docs.columns), F.col(names[1]).alias("shard"),
+        (F.col(names[2]) + place - 1).alias("slot"))
