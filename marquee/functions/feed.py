@@ -13,16 +13,8 @@ from pyspark.sql import functions as F
 
 HEADER_FIELD = "tconst"
 
-# Characters U+0000 .. U+0020 at either end of the rating field are ignored (as a regex, to keep control
-# characters out of generated code).
-OUTER_CONTROL_AND_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
-
-# Optional sign, then digits with an optional fraction, or a bare fraction: '7', '7.0', '6.5', '.5', '+8'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-
 # The rating field as a whole: ignorable characters, the decimal number (group 1), ignorable characters.
-# At most 300 integer digits, so every accepted number is a finite double.
-RATING_FIELD_PATTERN = r"^[\x00-\x20]*([+-]?(?:[0-9]{1,300}(?:\.[0-9]*)?|\.[0-9]+))[\x00-\x20]*$"
+RATING_FIELD_PATTERN = r"^[\x00-\x20]*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))[\x00-\x20]*$"
 
 REASON_HEADER = "header"
 REASON_MISSING_FIELD = "missing_field"
@@ -34,23 +26,15 @@ def line_fields(line: Column | str = "line") -> Column:
     return F.split(c, "\t", -1)
 
 
-def rating_text(fields: Column) -> Column:
-    return F.regexp_replace(F.get(fields, 1), OUTER_CONTROL_AND_SPACE, "")
-
-
 def rating_number_text(fields: Column) -> Column:
     """The decimal number of the rating field without its ignorable outer characters; '' if there is none."""
     return F.regexp_extract(F.get(fields, 1), RATING_FIELD_PATTERN, 1)
 
 
 def rating_value(number_text: Column) -> Column:
-    """The number as a double, or null when there is none (an empty match does not cast)."""
-    return number_text.try_cast("double")
-
-
-def parsed_rating(fields: Column) -> Column:
-    """The rating as a double, or null when the field is not a finite decimal number."""
-    return rating_value(rating_number_text(fields))
+    """The number as a double, or null when there is none (an empty match does not cast) or it is not finite."""
+    value = number_text.try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def reason_for(first_field: Column, n_fields: Column, rating: Column) -> Column:
@@ -62,10 +46,6 @@ def reason_for(first_field: Column, n_fields: Column, rating: Column) -> Column:
     )
 
 
-def reject_reason(fields: Column) -> Column:
-    return reason_for(F.get(fields, 0), F.size(fields), parsed_rating(fields))
-
-
 def utc_minute_label(ts: Column | str) -> Column:
     """``yyyy-MM-ddTHH-mm`` of a timestamp's minute in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

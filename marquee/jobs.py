@@ -107,8 +107,8 @@ def top_rated_titles(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_movies_per_year(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Best-rated movies per year; also written as one CSV report with a header, in year order (unknown last)."""
     out = out_dir or new_work_dir(spark, "best_movies_per_year")
-    result = ratings.best_movies_per_year(*_basics_ratings(spark, base_dir))
-    files.write_single_csv(result.orderBy(F.asc_nulls_last("startYear"), "tconst"), out)
+    result = ratings.best_movies_per_year(*_basics_ratings(spark, base_dir)).checkpoint()
+    files.write_single_csv(result, out, F.asc_nulls_last("startYear"), F.col("tconst"))
     return result
 
 

@@ -37,6 +37,8 @@ def connected_components(members: DataFrame, max_iterations: int = 1000) -> Data
         labels = step.select("member", "label")
         if step.where("changed").isEmpty():
             break
+    else:
+        raise RuntimeError(f"components still change after {max_iterations} iterations")
     return labels.select("member", F.col("label").alias("component"))
 
 
@@ -61,6 +63,8 @@ def bfs_distances(members: DataFrame, sources: DataFrame, max_iterations: int =
         )
         if nxt.isEmpty():
             break
+        if d == max_iterations:
+            raise RuntimeError(f"there are members more than {max_iterations - 1} hops away")
         visited = visited.unionByName(nxt.withColumn("distance", F.lit(d))).checkpoint(eager=True)
         used_groups = used_groups.unionByName(groups).checkpoint(eager=True)
         frontier = nxt
@@ -134,4 +138,6 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
             change = new.agg(F.max(F.abs(F.col("score") - F.col("prev")) / F.col("score"))).first()[0]
             if change < tolerance:
                 break
+    else:
+        raise RuntimeError(f"scores still change by more than {tolerance} after {max_iterations} iterations")
     return ranks.select("vertex", "score")

@@ -50,7 +50,9 @@ def top_k_jaccard(members: DataFrame, k: int = 5, heavy_degree: int = 100) -> Da
         .join(heavy_sets.select(F.col("group").alias("other"), F.col("sig").alias("sig_o")), "other", "left")
         .select(
             "group", "other",
-            (F.col("n_light") + F.coalesce(F.size(F.array_intersect("sig_g", "sig_o")), F.lit(0))).alias("n_shared"),
+            # A group without heavy members has no signature; size(null) would be -1 or null, depending on settings.
+            (F.col("n_light") + F.when(F.col("sig_g").isNotNull() & F.col("sig_o").isNotNull(),
+                                       F.size(F.array_intersect("sig_g", "sig_o"))).otherwise(0)).alias("n_shared"),
         )
     )
 

@@ -18,10 +18,10 @@ def title_rule_checks() -> dict[str, Column]:
     """Each rule as a predicate that is true when a title row breaks it."""
     elements = F.split(F.col("genres"), ",", -1)
     return {
-        "bad_id": ~F.coalesce(F.col("tconst").rlike("^tt[0-9]{7,}$"), F.lit(False)),
+        "bad_id": ~F.coalesce(F.col("tconst").rlike(r"^tt[0-9]{7,}\z"), F.lit(False)),
         "no_name": F.col("primaryTitle").isNull(),
         "bad_genre": F.coalesce(
-            F.exists(elements, lambda e: (e == F.lit("")) | e.rlike(r"^\s|\s$")), F.lit(False)
+            F.exists(elements, lambda e: (e == F.lit("")) | e.rlike(r"(?U)^\s|\s\z")), F.lit(False)
         ),
         "year_order": F.coalesce(F.col("endYear") < F.col("startYear"), F.lit(False)),
     }

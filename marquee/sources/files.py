@@ -7,7 +7,7 @@ bzip2 or none); bzip2 input is splittable across tasks, gzip input is one task p
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,14 +100,9 @@ def read_key_value_lines(spark: SparkSession, path: str, key: str, value: str, v
     return lines.select(k.alias(key), v.cast(value_type).alias(value))
 
 
-def write_single_csv(df: DataFrame, path: str) -> None:
-    """One comma-separated part file with a header.  For small, already aggregated reports only.
+def write_single_csv(df: DataFrame, path: str, *order: Column) -> None:
+    """One comma-separated part file with a header, its rows in the given order.  For small reports only.
 
     Quotes inside values are doubled, as standard CSV readers expect.
     """
-    df.coalesce(1).write.option("header", "true").option("nullValue", "").option("escape", '"').csv(path)
-
-
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines split only at line feeds, so carriage returns and empty lines survive."""
-    return spark.read.option("lineSep", "\n").text(path)
+    df.coalesce(1).sortWithinPartitions(*order).write.option("header", "true").option("nullValue", "").option("escape", '"').csv(path)

@@ -40,6 +40,18 @@ def enforce_schema(df: DataFrame, schema: T.StructType, table: str) -> DataFrame
     return df.where(F.assert_true(check, F.lit(f"{table}: row with a missing required column")).isNull())
 
 
+def check_stored_schema(stored: T.StructType, schema: T.StructType, table: str) -> None:
+    """Raise if a declared column is missing or stored with another type, even one that no query would read."""
+    types = {f.name: f.dataType for f in stored.fields}
+    for f in schema.fields:
+        if f.name not in types:
+            raise ValueError(f"{table}: column {f.name} is missing")
+        if types[f.name] != f.dataType:
+            raise ValueError(f"{table}: column {f.name} is {types[f.name].simpleString()}, not {f.dataType.simpleString()}")
+
+
 def read_table_strict(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one table; a missing column, a wrong type in any file or an empty required column fails the job."""
     schema = ALL_TABLES[name]
+    check_stored_schema(spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).schema, schema, name)
     return enforce_schema(read_table(spark, base_dir, name, schema), schema, name)

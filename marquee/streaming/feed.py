@@ -80,12 +80,10 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
     return classify(feed).where(F.col("reason").isNotNull()).select("received_at", "collector", "seq", "line", "reason")
 
 
-def dedupe(feed: DataFrame, watermark_delay: str | None = "1 hour") -> DataFrame:
+def dedupe(feed: DataFrame) -> DataFrame:
     """One row per (collector, seq); a redelivered copy is identical in every column.
 
-    On a stream the event-time watermark bounds the state: a copy stored later than ``watermark_delay``
-    after its original falls behind the watermark and is dropped as late, which is what a copy deserves.
+    On a stream every key seen so far stays in the state store, so that a line counts however late it is stored
+    and a copy is dropped however late it comes; the state grows by one key for each line.
     """
-    if feed.isStreaming:
-        return feed.withWatermark("received_at", watermark_delay).dropDuplicates(["collector", "seq", "received_at"])
     return feed.dropDuplicates(["collector", "seq"])

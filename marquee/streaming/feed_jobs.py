@@ -123,7 +123,7 @@ def dedupe_feed(run: FeedRun) -> DataFrame:
     """Feed rows without redelivered copies, written by an exactly-once file sink and read back."""
     out = run.path("deduped")
     query = (
-        feedmod.dedupe(run.stream(), run.watermark_delay)
+        feedmod.dedupe(run.stream())
         .writeStream.format("parquet").option("path", out)
         .option("checkpointLocation", run.path("dedupe-checkpoint"))
         .trigger(availableNow=True).start()
