@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-LANES = 256
-CHECKPOINT_STEPS = 256
+LANES = 1024
+CHECKPOINT_STEPS = 128
 LOWEST = np.uint64(1 << 31)
 WORD = np.uint64(32)
 
@@ -51,7 +51,9 @@ class Table:
 
 def encode_block(ids: np.ndarray, table: Table) -> tuple[bytes, bytes]:
     """The block's words, and its checkpoints: a row of place and lane states for each, the first for its start."""
-    symbols = np.searchsorted(table.ids, ids)
+    places = np.zeros(int(table.ids[-1]) + 1 if len(table.ids) else 0, np.uint32)
+    places[table.ids] = np.arange(len(table.ids))
+    symbols = places[ids]
     shares, starts = table.frequencies.astype(np.uint64)[symbols], table.starts()[symbols]
     bits = np.uint64(table.bits)
     limits = shares << np.uint64(63 - table.bits)

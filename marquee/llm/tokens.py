@@ -23,7 +23,8 @@ SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 #: Words learnt before those that weren't used since the last such count are forgotten.
 WORDS_KEPT = 500_000
 LONGEST = 1 << 18
-WORDS_A_CALL = 2000
+#: The tokenizers library takes longer for each word the longer the text is.
+WORDS_A_CALL = 100
 
 
 def read_tokenizer(path: str) -> str:
@@ -55,7 +56,7 @@ class Encoder:
         self._marks = MARKS if self._ids("ab" + MARKS) == self._ids("ab") + self._ids(MARKS) else ""
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids  # doesn't track places in the text
 
     def _splits(self, separator: str) -> bool:
         """Whether the separator adds one id of its own between words, whatever they are."""
