@@ -1,28 +1,44 @@
 """Sliding windows from one-minute buckets.
 
-A sliding window of n one-minute slides is the sum of n consecutive one-minute buckets, so the stream only
-has to keep state per (minute, key): n times less state than keeping every open window, and the expansion
-into windows happens on already aggregated buckets.  Means are exact: a window's mean is the sum of its
-buckets' rating sums over the sum of their counts, and the triangular-weighted mean weights each bucket by
-its age.
+A sliding window of n one-minute slides is the sum of n consecutive one-minute buckets, so the stream only has to
+store sums per (minute, key), and the expansion into windows happens on aggregated rows.  A minute may have several
+buckets of one key, from different batches.  Means are exact: a window's mean is the sum of its buckets' rating sums
+over the sum of their counts, and the triangular-weighted mean weights each bucket by its age.  Minutes are whole UTC
+minutes of ``received_at``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.ranking import top_k_per_group
 
-def minute_buckets(events: DataFrame, keys: Sequence[str], watermark_delay: str | None = "1 hour") -> DataFrame:
-    """(minute, *keys, n, s): events and rating sum per whole UTC minute of ``received_at`` and key."""
-    ev = events
-    if ev.isStreaming and watermark_delay:
-        ev = ev.withWatermark("received_at", watermark_delay)
-    return ev.groupBy(F.window("received_at", "1 minute").alias("w"), *keys).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")
-    ).select(F.col("w.start").alias("minute"), *keys, "n", "s")
+#: 2 ** 13 registers: a standard error of about 1.2%.
+SKETCH_SIZE = 13
+
+
+def _per_minute(events: DataFrame, keys: Sequence[str], *sums: Column) -> DataFrame:
+    minutes = events.groupBy(F.window("received_at", "1 minute").alias("w"), *keys).agg(*sums)
+    return minutes.select(F.col("w.start").alias("minute"), *minutes.columns[1:])
+
+
+def minute_buckets(events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(minute, *keys, n, s): events and rating sum per minute and key."""
+    return _per_minute(events, keys, F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+
+
+def minute_sketches(events: DataFrame) -> DataFrame:
+    """(minute, titles): a HyperLogLog sketch of each minute's titles."""
+    return _per_minute(events, [], F.hll_sketch_agg("tconst", SKETCH_SIZE).alias("titles"))
+
+
+def minute_lines(classified: DataFrame) -> DataFrame:
+    """(minute, collector, seq, n, n_valid): copies received of each line, and how many of them are valid events."""
+    return _per_minute(classified, ["collector", "seq"], F.count(F.lit(1)).alias("n"),
+                       F.count(F.when(F.col("reason").isNull(), 1)).alias("n_valid"))
 
 
 def expand(buckets: DataFrame, span: int) -> DataFrame:
@@ -52,11 +68,27 @@ def stacked_means(buckets: DataFrame, keys: Sequence[str], slides: int = 10) ->
     )
 
 
-def sliding_distinct(buckets: DataFrame, slides: int = 10, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """(window_end, n_events, n_titles or est_titles) from per-(minute, tconst) buckets."""
-    expanded = expand(buckets, slides)
-    if approximate:
-        distinct = F.approx_count_distinct("tconst", rsd).alias("est_titles")
-    else:
-        distinct = F.count_distinct("tconst").alias("n_titles")
-    return expanded.groupBy("window_end").agg(F.sum("n").alias("n_events"), distinct)
+def sliding_distinct(buckets: DataFrame, slides: int = 10) -> DataFrame:
+    """(window_end, n_events, n_titles) from per-(minute, tconst) buckets."""
+    return expand(buckets, slides).groupBy("window_end").agg(
+        F.sum("n").alias("n_events"), F.count_distinct("tconst").alias("n_titles"))
+
+
+def sliding_estimates(sketches: DataFrame, slides: int = 10) -> DataFrame:
+    """(window_end, est_titles): the union of the window's sketches, without its titles."""
+    return expand(sketches, slides).groupBy("window_end").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("titles")).alias("est_titles"))
+
+
+def rank_windows(means: DataFrame, k: int = 3, by: str = "avg_rating") -> DataFrame:
+    """The first k titles of each window by descending ``by``, ties by title id, numbered 1..k."""
+    return top_k_per_group(means, ["window_end"], [F.desc(by), F.asc("tconst")], k, "rank")
+
+
+def minute_quality(lines: DataFrame) -> DataFrame:
+    """Per minute, which is a window of its own: lines, valid and rejected ones (copies included) and different ones."""
+    per_line = lines.groupBy("minute", "collector", "seq").agg(F.sum("n").alias("n"), F.sum("n_valid").alias("n_valid"))
+    return per_line.groupBy(F.col("minute").alias("minute_start")).agg(
+        F.sum("n").alias("n_lines"), F.sum("n_valid").alias("n_valid"),
+        (F.sum("n") - F.sum("n_valid")).alias("n_rejected"), F.count(F.lit(1)).alias("n_distinct"),
+    ).withColumn("window_end", F.col("minute_start") + F.make_dt_interval(mins=F.lit(1)))

@@ -16,14 +16,20 @@ FEED_COLUMNS = ["received_at", "collector", "seq", "line"]
 
 
 def read_feed_stream(
-    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int = 16 << 30,
 ) -> DataFrame:
-    """Parquet files of feed lines arriving in ``folder``, read as a stream with the declared schema."""
+    """Parquet files of feed lines arriving in ``folder``, read as a stream with the declared schema.
+
+    A batch holds so many files, or if that isn't given, files of so many bytes (at least one file).
+    """
     reader = spark.readStream.schema(RATING_FEED)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)
 
 

@@ -1,33 +1,39 @@
-"""Feed jobs: each runs one Structured Streaming query over the stored feed files to the end of the available
-input, with its checkpoint in the run's work folder, and returns its output read back.
+"""Feed jobs: each runs one Structured Streaming query over the feed files and returns its output read back.
 
-A rerun with the same work folder resumes from the checkpoint: files already processed are skipped, state
-(windows, de-duplication keys, running totals) is restored, and per-batch outputs are idempotent.
+A job reads the stored input to its end, in batches of a bounded size, with its checkpoint in the run's work folder.
+A rerun with the same work folder goes on from the checkpoint: files already processed are skipped, and what earlier
+batches wrote counts along with the new ones.  Every line counts, however late it is stored.
+
+With ``live_trigger`` a job's query keeps running instead.  The job then returns what is there so far; call it again,
+with the same run, to read what has come since.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions.feed import utc_minute_label
 from marquee.functions.text import list_elements
+from marquee.schemas import RATING_FEED
 from marquee.streaming import buckets
 from marquee.streaming import feed as feedmod
-from marquee.streaming import windows as win
 from marquee.streaming.runner import (
-    finish_windows,
-    latest_per_key,
+    emit_windows,
+    emitted_windows,
     path_exists,
     read_batches,
-    run_bucketed_windows,
-    run_changelog,
-    run_complete_windows,
+    read_minutes,
+    write_minutes,
 )
 
+#: Text files that a batch writes for one minute, at most.
+FILES_A_MINUTE = 4
+
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 IN_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -37,9 +43,9 @@ ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStor
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB unless the session chose a provider.
 
-    Sliding windows hold (window, title) state for every open window; the default provider keeps all of it,
-    for several versions, on the JVM heap.  RocksDB keeps it off-heap and on local disk, and the state is
-    still checkpointed to the query's checkpoint folder.  The provider is fixed when a checkpoint is first
+    De-duplication keeps the key of every line; the default provider holds all of them, for several versions, on
+    the JVM heap.  RocksDB keeps them off-heap and on local disk, and the state is still checkpointed to the
+    query's checkpoint folder.  The provider is fixed when a checkpoint is first
     created, so a resumed query keeps the provider it started with.
     """
     if spark.conf.get(STATE_STORE_CONF, IN_HEAP_STATE) == IN_HEAP_STATE:
@@ -48,46 +54,51 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 @dataclass
 class FeedRun:
-    """Where the feed files are, where this run keeps its outputs and checkpoints, and its stream settings."""
+    """Where the feed files are, where this run keeps its outputs and checkpoints, and its stream settings.
+
+    A live run first writes a window when a line ``emit_delay`` minutes younger has arrived, and again whenever later
+    lines change it.
+    """
 
     spark: SparkSession
     folder: str
     work_dir: str
     file_glob: str | None = None
-    watermark_delay: str = "1 hour"
+    emit_delay: int = 0
     max_files_per_trigger: int | None = None
+    max_bytes_per_trigger: int = 16 << 30
     live_trigger: str | None = None
     socket: tuple[str, int] | None = None
+    queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         use_rocksdb_state(self.spark)
-        # Feed files with fewer splits than the cluster has cores (e.g. one large row group) would put the
-        # parsing and window expansion of a whole batch in a handful of tasks; spread such input first.
-        # Inputs that already have enough splits are read as they are, with no extra shuffle.
-        parallelism = self.spark.sparkContext.defaultParallelism
-        splits = self._static().rdd.getNumPartitions()
-        self.spread = parallelism if splits < parallelism else None
-        self.queries = []
-
-    def _static(self) -> DataFrame:
-        return feedmod.read_feed_static(self.spark, self.folder, self.file_glob)
-
-    def _spread(self, df: DataFrame) -> DataFrame:
-        return df.repartition(self.spread) if self.spread else df
 
     def stream(self) -> DataFrame:
         if self.socket:
             return feedmod.read_socket_lines(self.spark, *self.socket)
-        return self._spread(feedmod.read_feed_stream(self.spark, self.folder, self.file_glob, self.max_files_per_trigger))
+        return feedmod.read_feed_stream(
+            self.spark, self.folder, self.file_glob, self.max_files_per_trigger, self.max_bytes_per_trigger)
+
+    def no_lines(self) -> DataFrame:
+        """The feed without its rows, for the schemas of what is made from it."""
+        return self.spark.createDataFrame([], RATING_FEED)
+
+    def start(self, name: str, writer: DataStreamWriter) -> None:
+        """Run a query to the end of the stored input, or leave it running if the run is live."""
+        if name in self.queries:
+            return
+        writer = writer.option("checkpointLocation", self.path(f"{name}-checkpoint"))
+        if self.live_trigger:
+            self.queries[name] = writer.trigger(processingTime=self.live_trigger).start()
+        else:
+            writer.trigger(availableNow=True).start().awaitTermination()
 
     def stop(self) -> None:
         """Stop the live queries this run started."""
-        for query in self.queries:
+        for query in self.queries.values():
             query.stop()
 
-    def static(self) -> DataFrame:
-        return self._spread(self._static())
-
     def path(self, name: str) -> str:
         return f"{self.work_dir.rstrip('/')}/{name}"
 
@@ -99,108 +110,79 @@ def parse_feed(run: FeedRun) -> tuple[DataFrame, DataFrame]:
     events_dir, rejects_dir = run.path("events"), run.path("rejects")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        classified = feedmod.classify(batch).persist()
+        batch = batch.persist()
         try:
-            classified.where(F.col("reason").isNull()).select("received_at", "collector", "seq", "tconst", "rating") \
-                .write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
-            classified.where(F.col("reason").isNotNull()).select("received_at", "collector", "seq", "line", "reason") \
-                .write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+            feedmod.valid_events(batch).write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
+            feedmod.rejected_lines(batch).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
         finally:
-            classified.unpersist()
-
-    query = (
-        run.stream().writeStream.option("checkpointLocation", run.path("parse-checkpoint"))
-        .foreachBatch(route).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    static = run.static()
-    events = read_batches(run.spark, events_dir, feedmod.valid_events(static).schema).drop("batch_id")
-    rejects = read_batches(run.spark, rejects_dir, feedmod.rejected_lines(static).schema).drop("batch_id")
+            batch.unpersist()
+
+    run.start("parse", run.stream().writeStream.foreachBatch(route))
+    events = read_batches(run.spark, events_dir, feedmod.valid_events(run.no_lines()).schema).drop("batch_id")
+    rejects = read_batches(run.spark, rejects_dir, feedmod.rejected_lines(run.no_lines()).schema).drop("batch_id")
     return events, rejects
 
 
 def dedupe_feed(run: FeedRun) -> DataFrame:
     """Feed rows without redelivered copies, written by an exactly-once file sink and read back."""
     out = run.path("deduped")
-    query = (
-        feedmod.dedupe(run.stream())
-        .writeStream.format("parquet").option("path", out)
-        .option("checkpointLocation", run.path("dedupe-checkpoint"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    return run.spark.read.schema(run.static().schema).parquet(out).select("collector", "seq", "received_at", "line")
+    run.start("dedupe", feedmod.dedupe(run.stream()).writeStream.format("parquet").option("path", out))
+    if not path_exists(run.spark, out):
+        return run.no_lines().select("collector", "seq", "received_at", "line")
+    return run.spark.read.schema(RATING_FEED).parquet(out).select("collector", "seq", "received_at", "line")
 
 
 def archive_by_minute(run: FeedRun) -> DataFrame:
-    """Every raw line, unparsed, in one text folder per UTC arrival minute; returns the archive read back."""
+    """Every raw line, unparsed, in one text folder per UTC arrival minute; returns the archive read back.
+
+    A minute's lines are gathered before they are written, busy minutes in a few parts, so the number of files doesn't
+    grow with the number of tasks.
+    """
     out = run.path("archive")
-    query = (
-        run.stream().select(F.col("line").alias("value"), utc_minute_label("received_at").alias("minute"))
-        .writeStream.format("text").partitionBy("minute").option("path", out)
-        .option("checkpointLocation", run.path("archive-checkpoint"))
-        .trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
+    part = F.pmod(F.xxhash64("received_at", "seq"), F.lit(FILES_A_MINUTE))
+    lines = run.stream().select(F.col("line").alias("value"), utc_minute_label("received_at").alias("minute"), part.alias("part"))
+    gathered = lines.repartition("minute", "part").drop("part")
+    run.start("archive", gathered.writeStream.format("text").partitionBy("minute").option("path", out))
     if not path_exists(run.spark, out):
         return run.spark.createDataFrame([], "minute string, line string")
     back = run.spark.read.schema("value string, minute string").option("lineSep", "\n").text(out)
     return back.select("minute", F.col("value").alias("line"))
 
 
-# ---- complete-window jobs --------------------------------------------------------------------------------
+# ---- window jobs -----------------------------------------------------------------------------------------
 
-def _complete_windows(
-    run: FeedRun, name: str, source: Callable[[DataFrame], DataFrame], aggregate: Callable[[DataFrame], DataFrame],
-    per_batch: Callable[[DataFrame], DataFrame] | None, lookback_minutes: int,
-) -> DataFrame:
-    def final(df: DataFrame) -> DataFrame:
-        return per_batch(df) if per_batch else df
+def _windows(run: FeedRun, name: str, windows_from: Callable[[DataFrame], DataFrame], span: int,
+             per_minute: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Windows of ``span`` minutes, made by ``windows_from`` from what the stream stored ``per_minute`` (ratings per title).
 
-    out = run.path(name)
-    watermark = run_complete_windows(aggregate(source(run.stream())), out, run.path(f"{name}-checkpoint"), per_batch)
-    schema = final(aggregate(source(run.static()))).schema
-    emitted = read_batches(run.spark, out, schema)
-    return finish_windows(emitted, source(run.static()), lambda ev: final(aggregate(ev)), watermark, lookback_minutes)
-
-
-def _bucketed(run: FeedRun, name: str, source: Callable[[DataFrame], DataFrame], keys: list[str],
-              windows_from: Callable[[DataFrame], DataFrame], lookback_minutes: int) -> DataFrame:
-    """A sliding-window job: the stream keeps one-minute buckets, complete windows are built from them.
-
-    A replay runs to the end of the stored input and finishes the windows still open there.  A live run
-    (``run.live_trigger``) keeps the query running and returns the windows emitted so far; reading the
-    result again later includes the windows completed since.
+    A live run returns the windows emitted so far.
     """
     work = run.path(name)
+    summarise = per_minute or (lambda feed: buckets.minute_buckets(feedmod.valid_events(feed), ["tconst"]))
+    schema = summarise(run.no_lines()).schema
 
-    def compute(events: DataFrame) -> DataFrame:
-        return windows_from(buckets.minute_buckets(events, keys, None))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_minutes(summarise(batch), f"{work}/minutes", batch_id)
+        if run.live_trigger:
+            emit_windows(read_minutes(run.spark, f"{work}/minutes", schema), work, batch_id, windows_from, span, run.emit_delay)
 
-    schema = compute(source(run.static())).schema
-    stream = buckets.minute_buckets(source(run.stream()), keys, run.watermark_delay)
+    run.start(name, run.stream().writeStream.foreachBatch(store))
     if run.live_trigger:
-        run.queries.append(run_bucketed_windows(stream, work, windows_from, lookback_minutes, run.live_trigger))
-        return read_batches(run.spark, f"{work}/windows", schema).drop("batch_id")
-    closed = run_bucketed_windows(stream, work, windows_from, lookback_minutes)
-    static_events = source(run.static())
-    emitted = read_batches(run.spark, f"{work}/windows", schema)
-    return finish_windows(emitted, static_events, compute, closed, lookback_minutes)
+        return emitted_windows(run.spark, work, windows_from(summarise(run.no_lines())).schema)
+    return windows_from(read_minutes(run.spark, f"{work}/minutes", schema))
 
 
 def window_means(run: FeedRun) -> DataFrame:
     """Per ten-minute window (sliding by a minute) and title: number of ratings and their plain mean."""
-    return _bucketed(run, "window-means", feedmod.valid_events, ["tconst"],
-                     lambda b: buckets.sliding_means(b, ["tconst"]), 10
-                     ).select("window_end", "tconst", "n_ratings", "avg_rating")
+    return _windows(run, "window-means", lambda b: buckets.sliding_means(b, ["tconst"]), 10
+                    ).select("window_end", "tconst", "n_ratings", "avg_rating")
 
 
 def stacked_window_means(run: FeedRun) -> DataFrame:
     """The mean of ten-minute means taken again over ten minutes: a triangular-weighted mean over 19 minutes,
     with the total weight, per window end and title."""
-    return _bucketed(run, "stacked-means", feedmod.valid_events, ["tconst"],
-                     lambda b: buckets.stacked_means(b, ["tconst"]), 19
-                     ).select("window_end", "tconst", "weight_sum", "avg_rating")
+    return _windows(run, "stacked-means", lambda b: buckets.stacked_means(b, ["tconst"]), 19
+                    ).select("window_end", "tconst", "weight_sum", "avg_rating")
 
 
 def top_rated(run: FeedRun, stacked: bool = False, k: int = 3) -> DataFrame:
@@ -209,10 +191,8 @@ def top_rated(run: FeedRun, stacked: bool = False, k: int = 3) -> DataFrame:
     No minimum number of ratings; ids that are not catalogued compete too.
     """
     means = buckets.stacked_means if stacked else buckets.sliding_means
-    ranked = _bucketed(
-        run, "top-rated-stacked" if stacked else "top-rated", feedmod.valid_events, ["tconst"],
-        lambda b: win.rank_windows(means(b, ["tconst"]), k, "avg_rating"), 19 if stacked else 10,
-    )
+    ranked = _windows(run, "top-rated-stacked" if stacked else "top-rated",
+                      lambda b: buckets.rank_windows(means(b, ["tconst"]), k, "avg_rating"), 19 if stacked else 10)
     return ranked.select("window_end", "rank", "tconst", "avg_rating")
 
 
@@ -220,86 +200,69 @@ def top_rated_titles(run: FeedRun, basics: DataFrame, stacked: bool = False, k:
     """Top titles per window among catalogued ids only (unknown ids are removed before ranking), named."""
     catalogued = basics.select("tconst")
     means = buckets.stacked_means if stacked else buckets.sliding_means
-    ranked = _bucketed(
+    ranked = _windows(
         run, "top-titles-stacked" if stacked else "top-titles",
-        lambda feed: feedmod.valid_events(feed).join(catalogued, "tconst", "left_semi"), ["tconst"],
-        lambda b: win.rank_windows(means(b, ["tconst"]), k, "avg_rating"), 19 if stacked else 10,
-    )
+        lambda b: buckets.rank_windows(means(b.join(catalogued, "tconst", "left_semi"), ["tconst"]), k, "avg_rating"),
+        19 if stacked else 10)
     named = ranked.join(basics.select("tconst", "primaryTitle"), "tconst")
     return named.select("window_end", "rank", "tconst", "primaryTitle", "avg_rating")
 
 
 def trending_titles(run: FeedRun, k: int = 5) -> DataFrame:
     """Each minute, the k titles with the most ratings over the last ten minutes, ties by id."""
-    ranked = _bucketed(
-        run, "trending", feedmod.valid_events, ["tconst"],
-        lambda b: win.rank_windows(buckets.sliding_means(b, ["tconst"]), k, "n_ratings"), 10,
-    )
+    ranked = _windows(run, "trending", lambda b: buckets.rank_windows(buckets.sliding_means(b, ["tconst"]), k, "n_ratings"), 10)
     return ranked.select("window_end", "rank", "tconst", "n_ratings")
 
 
 def window_unique_titles(run: FeedRun) -> DataFrame:
     """Per ten-minute window: events and distinct titles (exact)."""
-    return _bucketed(run, "unique-titles", feedmod.valid_events, ["tconst"],
-                     lambda b: buckets.sliding_distinct(b), 10).select("window_end", "n_events", "n_titles")
+    return _windows(run, "unique-titles", buckets.sliding_distinct, 10).select("window_end", "n_events", "n_titles")
 
 
-def approx_window_unique_titles(run: FeedRun, rsd: float = 0.01) -> DataFrame:
-    """Per ten-minute window: an estimate of the distinct titles (HyperLogLog, relative error ``rsd``)."""
-    return _bucketed(run, "approx-unique-titles", feedmod.valid_events, ["tconst"],
-                     lambda b: buckets.sliding_distinct(b, approximate=True, rsd=rsd), 10
-                     ).select("window_end", "est_titles")
+def approx_window_unique_titles(run: FeedRun) -> DataFrame:
+    """Per ten-minute window: an estimate of the distinct titles, from one HyperLogLog sketch for each minute."""
+    return _windows(run, "approx-unique-titles", buckets.sliding_estimates, 10,
+                    lambda feed: buckets.minute_sketches(feedmod.valid_events(feed))).select("window_end", "est_titles")
 
 
 def genre_window_stats(run: FeedRun, basics: DataFrame) -> DataFrame:
     """Per ten-minute window and genre of catalogued titles: number and mean of ratings (once per element)."""
     genres = basics.select("tconst", F.explode(list_elements("genres")).alias("genre"))
 
-    def source(feed: DataFrame) -> DataFrame:
-        return feedmod.valid_events(feed).select("received_at", "tconst", "rating").join(genres, "tconst")
+    def by_genre(minutes: DataFrame) -> DataFrame:
+        per_genre = minutes.join(genres, "tconst").groupBy("minute", "genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        return buckets.sliding_means(per_genre, ["genre"])
 
-    return _bucketed(run, "genre-windows", source, ["genre"], lambda b: buckets.sliding_means(b, ["genre"]), 10
-                     ).select("window_end", "genre", "n_ratings", "avg_rating")
+    return _windows(run, "genre-windows", by_genre, 10).select("window_end", "genre", "n_ratings", "avg_rating")
 
 
 def feed_quality_per_minute(run: FeedRun) -> DataFrame:
     """Per arrival minute: lines received, valid and rejected lines, and distinct (collector, seq) keys."""
-    return _complete_windows(
-        run, "feed-quality", feedmod.classify,
-        lambda rows: win.minute_line_stats(rows, watermark_delay=run.watermark_delay), win.minute_quality, 1,
-    ).select("minute_start", "n_lines", "n_valid", "n_rejected", "n_distinct")
-
+    return _windows(run, "feed-quality", buckets.minute_quality, 1, lambda feed: buckets.minute_lines(feedmod.classify(feed))
+                    ).select("minute_start", "n_lines", "n_valid", "n_rejected", "n_distinct")
 
-# ---- running-state jobs ----------------------------------------------------------------------------------
 
-def _running(run: FeedRun, name: str, state: Callable[[DataFrame], DataFrame], keys: list[str]) -> DataFrame:
-    out = run.path(name)
-    run_changelog(state(run.stream()), out, run.path(f"{name}-checkpoint"))
-    schema = state(run.static()).schema
-    return latest_per_key(read_batches(run.spark, out, schema), keys)
+# ---- totals over the whole feed --------------------------------------------------------------------------
 
-
-def running_title_totals(run: FeedRun) -> DataFrame:
-    """Per title over the whole feed so far: ratings, mean, first and last arrival (running state)."""
-    def state(feed: DataFrame) -> DataFrame:
+def running_title_totals(run: FeedRun, name: str = "running-totals") -> DataFrame:
+    """Per title over the whole feed so far: ratings, mean, first and last arrival."""
+    def totals(feed: DataFrame) -> DataFrame:
         return feedmod.valid_events(feed).groupBy("tconst").agg(
-            F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("avg_rating"),
-            F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"),
-        )
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
+            F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
 
-    return _running(run, "running-totals", state, ["tconst"]).select(
-        "tconst", "n_ratings", "avg_rating", "first_seen", "last_seen")
+    out = run.path(name)
+    run.start(name, run.stream().writeStream.foreachBatch(
+        lambda batch, batch_id: totals(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")))
+    return read_batches(run.spark, out, totals(run.no_lines()).schema).groupBy("tconst").agg(
+        F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
 def unknown_titles(run: FeedRun, basics: DataFrame) -> DataFrame:
     """Valid events whose title id is not catalogued, counted per id with its first arrival."""
-    catalogued = basics.select("tconst")
-
-    def state(feed: DataFrame) -> DataFrame:
-        unknown = feedmod.valid_events(feed).join(catalogued, "tconst", "left_anti")
-        return unknown.groupBy("tconst").agg(F.count(F.lit(1)).alias("n_ratings"), F.min("received_at").alias("first_seen"))
-
-    return _running(run, "unknown-titles", state, ["tconst"]).select("tconst", "n_ratings", "first_seen")
+    totals = running_title_totals(run, "unknown-titles")
+    return totals.join(basics.select("tconst"), "tconst", "left_anti").select("tconst", "n_ratings", "first_seen")
 
 
 # ---- reference SQL (DuckDB dialect) over views named after the tables; tests compare the jobs with it ----

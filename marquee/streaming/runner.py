@@ -1,27 +1,17 @@
-"""Running feed streams to the end of their available input, with checkpoints and idempotent outputs.
+"""What feed streams write batch by batch, and how it is read back.
 
-Two output styles are used:
-
-* **Complete windows** (append mode).  A windowed aggregate with a watermark emits each window once, when
-  the watermark passes its end.  ``foreachBatch`` turns each micro-batch of complete windows into its final
-  rows (a ranking, a rollup) and writes them to ``<out>/batch_id=<n>`` with overwrite, so a batch that is
-  re-run after a failure replaces its own output instead of adding to it.
-* **Running state** (update mode).  Each micro-batch's changed keys are written the same way, and the
-  current table is the latest row of every key.
-
-A replay of stored feed files ends with windows the watermark has not passed yet.  ``finish_windows``
-computes exactly those windows with the same aggregate over a static read of the tail of the input.
+Every micro-batch writes to folders of its own, ``<folder>/batch_id=<n>``, and replaces them if it is run again after
+a failure, so nothing is lost or counted twice.  Batches only add: what a batch holds is summed up with all others when
+it is read, so a line counts however late it is stored, and no stream has to keep state for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -32,190 +22,65 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def _batch_writer(out_dir: str, per_batch: Callable[[DataFrame], DataFrame] | None):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = per_batch(batch) if per_batch else batch
-        rows.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    return write
-
-
-def _await(query: StreamingQuery) -> str | None:
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    marks = [p.get("eventTime", {}).get("watermark") for p in query.recentProgress]
-    marks = [m for m in marks if m]
-    return max(marks) if marks else None
-
-
-def run_complete_windows(
-    windows: DataFrame, out_dir: str, checkpoint: str, per_batch: Callable[[DataFrame], DataFrame] | None = None,
-    query_name: str | None = None,
-) -> str | None:
-    """Run an append-mode windowed stream over all available input; returns the last watermark used."""
-    writer = (
-        windows.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(out_dir, per_batch))
-        .trigger(availableNow=True)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return _await(writer.start())
-
-
-def run_changelog(state: DataFrame, out_dir: str, checkpoint: str) -> str | None:
-    """Run an update-mode aggregate over all available input, logging every batch's changed rows."""
-    query = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(out_dir, None))
-        .trigger(availableNow=True)
-        .start()
-    )
-    return _await(query)
-
-
-def read_batches(spark: SparkSession, out_dir: str, schema) -> DataFrame:
-    """Everything written by the batch writers, with its ``batch_id``; empty if nothing was written."""
-    full = T.StructType([f for f in schema.fields if f.name != "batch_id"] + [T.StructField("batch_id", T.LongType())])
+def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType, *folders: str) -> DataFrame:
+    """Everything that batches wrote, with its ``batch_id`` and the numbers of the ``folders`` below; maybe no rows."""
+    full = T.StructType([*schema.fields, *(T.StructField(name, T.LongType()) for name in ("batch_id", *folders))])
     if not path_exists(spark, out_dir):
         return spark.createDataFrame([], full)
     return spark.read.schema(full).parquet(out_dir)
 
 
-def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of each key from its latest batch (update mode writes a key again whenever it changes)."""
-    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
-    latest = changelog.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
-    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])
+def write_minutes(rows: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Write a batch's rows, which have a ``minute``, in one folder for each hour: one job, whatever hours they are."""
+    hour = F.floor(F.unix_seconds("minute") / 3600)
+    rows.withColumn("hour", hour).write.mode("overwrite").partitionBy("hour").parquet(f"{out_dir}/batch_id={batch_id}")
 
 
-def finish_windows(
-    emitted: DataFrame,
-    static_events: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    watermark: str | None,
-    lookback_minutes: int,
-    window_col: str = "window_end",
-) -> DataFrame:
-    """Emitted complete windows plus the windows still open at the end of the input.
+def read_minutes(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    return read_batches(spark, out_dir, schema, "hour")
 
-    Every window ending after the last watermark starts after ``watermark - lookback``, so reading events
-    from that instant on gives those windows in full.  Windows already emitted are excluded by key, so a
-    window is never reported twice.  With no watermark known, every window is recomputed and the emitted
-    ones are still excluded.
-    """
-    tail_events = static_events
-    if watermark:
-        cutoff = datetime.fromisoformat(watermark.replace("Z", "+00:00"))
-        tail_events = static_events.where(
-            F.col("received_at") >= F.lit(cutoff) - F.expr(f"INTERVAL {lookback_minutes} MINUTES")
-        )
-        tail = compute(tail_events).where(F.col(window_col) > F.lit(cutoff))
-    else:
-        tail = compute(tail_events)
-    done = emitted.select(window_col).distinct()
-    tail = tail.join(done, window_col, "left_anti")
-    return emitted.drop("batch_id").unionByName(tail.select(*[c for c in emitted.columns if c != "batch_id"]))
-
-
-def run_bucketed_windows(
-    buckets: DataFrame,
-    work_dir: str,
-    windows_from: Callable[[DataFrame], DataFrame],
-    lookback_minutes: int,
-    processing_time: str | None = None,
-) -> str | None | StreamingQuery:
-    """Run a stream of one-minute buckets (append mode) and emit every window once all its minutes are closed.
-
-    Each micro-batch writes its closed buckets to ``<work>/buckets/hour=<h>/batch_id=<n>``.  A bucket is emitted only
-    after the watermark passed its end, so once a bucket ending at T is seen, every minute before T is closed
-    and every window ending at or before T is complete.  The batch records that point in
-    ``<work>/progress`` and writes ``windows_from`` over the stored buckets for the windows that became
-    complete since the previous batch to ``<work>/windows/batch_id=<n>``.  All writes replace the batch's own
-    folder, so a re-run batch gives the same files.  Returns the last closed point (ISO time) or None.
-
-    With ``processing_time`` (e.g. ``"1 minute"``) the query runs live on that trigger and is returned
-    running; its windows appear under ``<work>/windows`` as they complete.
+
+def emit_windows(minutes: DataFrame, work_dir: str, batch_id: int, windows_from: Callable[[DataFrame], DataFrame],
+                 span: int, delay: int) -> None:
+    """Write the windows that are complete since the batch before, and again the earlier ones that this batch changed.
+
+    ``minutes`` are the stored minutes of all batches, and a window is made of the ``span`` minutes before its end.  It
+    counts as complete once a line arrived that is ``delay`` minutes younger than its end.  Only the hours that these
+    windows reach are read.
     """
-    spark = buckets.sparkSession
-    bucket_dir, progress_dir, out_dir = f"{work_dir}/buckets", f"{work_dir}/progress", f"{work_dir}/windows"
-
-    def as_utc(value):
-        # Collected timestamps are naive local times of this process; make them absolute instants.
-        return None if value is None else value.astimezone(timezone.utc)
-
-    def closed_before(batch_id: int):
-        if not path_exists(spark, progress_dir):
-            return None
-        done = spark.read.schema("closed timestamp, batch_id long").parquet(progress_dir)
-        return as_utc(done.where(F.col("batch_id") < batch_id).agg(F.max("closed")).first()[0])
-
-    bucket_schema = T.StructType(buckets.schema.fields + [T.StructField("batch_id", T.LongType())])
-
-    def stored_buckets(since, until, batch_id: int) -> DataFrame:
-        # Buckets sit under hour=<hours since epoch>/batch_id=<n>; only the hours a batch's new windows can
-        # reach are listed and read, so the cost of a batch does not grow with the stream's age.
-        if since is None:
-            paths = [bucket_dir]
-        else:
-            first = int(since.timestamp()) // 3600
-            last = int(until.timestamp()) // 3600
-            paths = [f"{bucket_dir}/hour={h}" for h in range(first, last + 1) if path_exists(spark, f"{bucket_dir}/hour={h}")]
-        if not paths:
-            return spark.createDataFrame([], bucket_schema).drop("batch_id")
-        with_hour = T.StructType(bucket_schema.fields + [T.StructField("hour", T.LongType())])
-        stored = spark.read.schema(with_hour).option("basePath", bucket_dir).parquet(*paths)
-        return stored.where(F.col("batch_id") <= batch_id).drop("batch_id", "hour")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # The batch is used by several actions below; keep it instead of re-running the micro-batch.
-        batch = batch.persist()
-        try:
-            _handle(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _handle(batch: DataFrame, batch_id: int) -> None:
-        span = batch.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
-        if span["lo"] is not None:
-            hours = F.floor(F.unix_seconds("minute") / 3600)
-            for hour in range(int(as_utc(span["lo"]).timestamp()) // 3600, int(as_utc(span["hi"]).timestamp()) // 3600 + 1):
-                part = batch.where(hours == F.lit(hour))
-                part.write.mode("overwrite").parquet(f"{bucket_dir}/hour={hour}/batch_id={batch_id}")
-        previous = closed_before(batch_id)
-        latest = as_utc(span["hi"])
-        closed = previous
-        if latest is not None:
-            latest_end = latest + timedelta(minutes=1)
-            closed = latest_end if previous is None else max(previous, latest_end)
-        spark.createDataFrame([(closed,)], "closed timestamp").write.mode("overwrite").parquet(
-            f"{progress_dir}/batch_id={batch_id}")
-        if closed is None or (previous is not None and closed <= previous):
-            return
-        since = None if previous is None else previous - timedelta(minutes=lookback_minutes)
-        stored = stored_buckets(since, closed, batch_id)
-        if since is not None:
-            stored = stored.where(F.col("minute") >= F.lit(since))
-        ready = windows_from(stored).where(F.col("window_end") <= F.lit(closed))
-        if previous is not None:
-            ready = ready.where(F.col("window_end") > F.lit(previous))
-        ready.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
-    writer = (
-        buckets.writeStream.outputMode("append")
-        .option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(handle)
-    )
-    if processing_time:
-        return writer.trigger(processingTime=processing_time).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-    if not path_exists(spark, progress_dir):
-        return None
-    last = spark.read.schema("closed timestamp").parquet(progress_dir).agg(F.max("closed")).first()[0]
-    return None if last is None else last.astimezone(timezone.utc).isoformat().replace("+00:00", "Z")
+    spark = minutes.sparkSession
+    minutes = minutes.where(F.col("batch_id") <= batch_id).withColumn("number", F.floor(F.unix_seconds("minute") / 60))
+    own = minutes.where(F.col("batch_id") == batch_id)
+    seen = own.agg(F.min("number").alias("first"), F.max("number").alias("last")).first()
+    before, progress = None, f"{work_dir}/progress/batch_id="
+    if batch_id and path_exists(spark, f"{progress}{batch_id - 1}"):
+        before = spark.read.schema("newest long").parquet(f"{progress}{batch_id - 1}").first()["newest"]
+    newest = max((n for n in (before, seen["last"]) if n is not None), default=None)
+    spark.createDataFrame([(newest,)], "newest long").write.mode("overwrite").parquet(f"{progress}{batch_id}")
+    if newest is None:
+        return
+
+    end = F.floor(F.unix_seconds("window_end") / 60)
+    ready = minutes
+    if before is not None:
+        done = before - delay
+        first = done + 1 - span
+        ready = minutes.where((F.col("hour") >= first // 60) & (F.col("number") >= first))
+    ready = windows_from(ready).where(end <= newest - delay)
+    if before is not None:
+        ready = ready.where(end > done)
+        if seen["first"] is not None and seen["first"] < done:
+            changed = (own.select(F.explode(F.sequence(F.col("number") + 1, F.col("number") + span)).alias("end"))
+                       .where(F.col("end") <= done).distinct())
+            near = changed.select(F.explode(F.sequence(F.col("end") - span, F.col("end") - 1)).alias("number")).distinct()
+            near = near.withColumn("hour", F.floor(F.col("number") / 60))
+            again = windows_from(minutes.join(near, ["hour", "number"], "left_semi"))
+            ready = ready.unionByName(again.join(changed, end == F.col("end"), "left_semi"))
+    ready.write.mode("overwrite").parquet(f"{work_dir}/windows/batch_id={batch_id}")
+
+
+def emitted_windows(spark: SparkSession, work_dir: str, schema: T.StructType) -> DataFrame:
+    """Each emitted window as the last batch that wrote it left it."""
+    written = read_batches(spark, f"{work_dir}/windows", schema)
+    last = written.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, ["window_end", "batch_id"], "left_semi").drop("batch_id")

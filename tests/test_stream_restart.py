@@ -7,10 +7,13 @@ result must equal the SQL answer over the whole feed: nothing lost, nothing coun
 
 import os
 import tempfile
+from datetime import datetime, timedelta, timezone
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
+from marquee.schemas import RATING_FEED
 from marquee.streaming import feed_jobs as fj
 from tests.conftest import assert_same_rows, duckdb_views
 
@@ -81,27 +84,67 @@ def test_rerun_without_new_input_adds_nothing(spark, small_dir, feed_parts):
     assert first == again
 
 
-def test_live_run_emits_complete_windows(spark, small_dir, feed_parts):
-    import time
+@pytest.fixture
+def late_feed(spark):
+    """Invented lines in three files: the last file holds lines that are hours older than the others, and a copy."""
+    folder = tempfile.mkdtemp(prefix="marquee-late-", dir="/tmp")
+    start = datetime(2026, 3, 6, 18, 0, tzinfo=timezone.utc)
+    line = lambda minutes, seq, title, rating: (start + timedelta(minutes=minutes), "c", seq, f"{title}\t{rating}")
+    files = [
+        [line(m, m, "tt0000001", m % 10 + 1) for m in range(1, 30)],
+        [line(200 + m, 100 + m, "tt0000002", 7) for m in range(30)],
+        [line(5, 200, "tt0000003", 9), line(6, 6, "tt0000001", 7), line(-24000, 201, "tt0000004", 3), line(240, 202, "tt0000002", 1)],
+    ]
+    for i, rows in enumerate(files):
+        table = spark.createDataFrame(rows, RATING_FEED).toArrow()
+        path = os.path.join(folder, f"part-{i}.parquet")
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))  # files are read in this order
+    return folder
 
-    from pyspark.sql import functions as F
 
-    _, paths = feed_parts
-    folder = _stage(paths, PARTS)
-    work = tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp")
-    run = fj.FeedRun(spark, folder, work, max_files_per_trigger=1, live_trigger="1 second")
+def _expected(spark, folder, sql):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW rating_feed AS SELECT * FROM read_parquet('{folder}/*.parquet')")
+    con.execute("CREATE TABLE title_basics AS SELECT 'tt0000003' AS tconst, 'Late' AS primaryTitle, 'Drama' AS genres")
+    return con.execute(sql).fetchall()
+
+
+LATE_CASES = [
+    *CASES,
+    ("top_rated", lambda run, b: fj.top_rated(run), fj.STREAM_TOP_RATED_SQL),
+    ("trending_titles", lambda run, b: fj.trending_titles(run), fj.STREAM_TRENDING_TITLES_SQL),
+    ("window_unique_titles", lambda run, b: fj.window_unique_titles(run), fj.STREAM_WINDOW_UNIQUE_TITLES_SQL),
+    ("genre_window_stats", lambda run, b: fj.genre_window_stats(run, b), fj.STREAM_GENRE_WINDOW_STATS_SQL),
+    ("unknown_titles", lambda run, b: fj.unknown_titles(run, b), fj.STREAM_UNKNOWN_TITLES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", LATE_CASES, ids=[c[0] for c in LATE_CASES])
+def test_lines_count_however_late_they_are_stored(spark, late_feed, name, job, sql):
+    basics = spark.createDataFrame([("tt0000003", "Late", "Drama")], "tconst string, primaryTitle string, genres string")
+    run = fj.FeedRun(spark, late_feed, tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp"), max_files_per_trigger=1)
+    assert_same_rows(job(run, basics), _expected(spark, late_feed, sql))
+
+
+@pytest.mark.parametrize("name,job,sql", LATE_CASES, ids=[c[0] for c in LATE_CASES])
+def test_live_jobs_keep_running_and_mend_windows_that_late_lines_change(spark, late_feed, name, job, sql):
+    basics = spark.createDataFrame([("tt0000003", "Late", "Drama")], "tconst string, primaryTitle string, genres string")
+    run = fj.FeedRun(spark, late_feed, tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp"), max_files_per_trigger=1,
+                     live_trigger="1 second")
     try:
-        fj.top_rated(run)
-        run.queries[0].processAllAvailable()
-        time.sleep(2)
-        run.queries[0].processAllAvailable()
+        job(run, basics)
+        for query in run.queries.values():
+            query.processAllAvailable()
+        got = job(run, basics)
+        want = _expected(spark, late_feed, sql)
+        if "window_end" in got.columns or "minute_start" in got.columns:
+            # The newest line is of minute 22:00, so windows that end later are still open.
+            last = datetime(2026, 3, 6, 22, 0)
+            length = timedelta(minutes="minute_start" in got.columns)
+            want = [row for row in want if row[0].replace(tzinfo=None) + length <= last]
+        assert_same_rows(got, want)
+        assert len(run.queries) == 1
     finally:
         run.stop()
-    live = spark.read.parquet(work + "/top-rated/windows").drop("batch_id")
-    replay = fj.top_rated(fj.FeedRun(spark, folder, tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp")))
-    assert live.count() > 0
-    # Every window the live query emitted is complete: it equals the replay's ranking of that window.
-    ends = live.select("window_end").distinct()
-    same = replay.join(ends, "window_end", "left_semi").select("window_end", "rank", "tconst", "avg_rating")
-    assert live.select(*same.columns).exceptAll(same).isEmpty() and same.exceptAll(live.select(*same.columns)).isEmpty()
-    assert live.agg(F.max("window_end")).first()[0] < replay.agg(F.max("window_end")).first()[0]

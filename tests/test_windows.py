@@ -1,6 +1,8 @@
 """Sliding windows built from one-minute buckets equal the same windows computed from raw events."""
 
-from marquee.streaming import buckets, windows
+from pyspark.sql import functions as F
+
+from marquee.streaming import buckets
 from marquee.streaming.feed import read_feed_static, valid_events
 
 
@@ -14,8 +16,15 @@ def _same(a, b):
 def test_bucket_windows_equal_event_windows(spark, small_dir):
     events = valid_events(read_feed_static(spark, small_dir, "rating_feed.parquet"))
     b = buckets.minute_buckets(events, ["tconst"])
-    assert _same(buckets.sliding_means(b, ["tconst"]), windows.window_means(events))
-    assert _same(buckets.stacked_means(b, ["tconst"]), windows.stacked_means(events))
+    windows = events.groupBy(F.window("received_at", "10 minutes", "1 minute").alias("w"), "tconst").agg(
+        F.count("*").alias("n"), F.sum("rating").alias("s"))
+    plain = windows.select(F.col("w.end").alias("window_end"), "tconst", "n", F.col("s") / F.col("n"))
+    assert _same(buckets.sliding_means(b, ["tconst"]), plain.toDF("window_end", "tconst", "n_ratings", "avg_rating"))
+    # The ten windows that end in the ten minutes up to a time, put together.
+    later = windows.select(F.explode(F.sequence(F.lit(0), F.lit(9))).alias("k"), "*").groupBy(
+        (F.col("w.end") + F.make_dt_interval(mins=F.col("k"))).alias("window_end"), "tconst")
+    stacked = later.agg(F.sum("n").alias("weight_sum"), (F.sum("s") / F.sum("n")).alias("avg_rating"))
+    assert _same(buckets.stacked_means(b, ["tconst"]), stacked)
 
 
 def test_triangular_weights_by_hand(spark):
@@ -35,8 +44,6 @@ def test_triangular_weights_by_hand(spark):
 
 
 def test_labels_and_windows_ignore_session_time_zone(spark, small_dir):
-    from pyspark.sql import functions as F
-
     from marquee.functions.feed import utc_minute_label
 
     feed = read_feed_static(spark, small_dir, "rating_feed.parquet")
