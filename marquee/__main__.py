@@ -24,7 +24,7 @@ def job_names() -> list[str]:
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="marquee")
     parser.add_argument("job", choices=job_names())
-    parser.add_argument("base_dir", help="folder holding <table>.parquet for each table")
+    parser.add_argument("base_dir", help="folder holding <table>.parquet, or a dump <table>.tsv, .tsv.gz or .tsv.bz2, for each table")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--master", default=None)

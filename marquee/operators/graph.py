@@ -14,6 +14,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def placed_by(rows: DataFrame, partitions: int, *keys: str) -> DataFrame:
+    """The rows partitioned by keys and checkpointed, so that later joins on these keys leave them where they are.
+
+    A checkpoint remembers its partitioning only if it was taken without adaptive execution.
+    """
+    conf, name = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    adaptive = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return rows.repartition(partitions, *keys).checkpoint(eager=True)
+    finally:
+        conf.set(name, adaptive)
+
+
 def connected_components(members: DataFrame, max_iterations: int = 1000) -> DataFrame:
     """(member, component) where component is the smallest member id (by bytes) reachable through groups.
 
@@ -98,7 +112,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, toler
     salted = edges.select("src", "dst").join(
         nodes.select(F.col("vertex").alias("src"), "deg"), "src"
     ).select("src", "dst", F.when(F.col("deg") > hot, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.lit(0)).alias("salt"))
-    links = salted.repartition(parts, "src", "salt").checkpoint(eager=True)
+    links = placed_by(salted, parts, "src", "salt")
     salts_of = F.when(F.col("deg") > hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
     # Start from the fixed point's own split of mass between isolated and linked vertices: every
     # connected component then already holds its final total, and only the fast within-component modes

@@ -31,20 +31,17 @@ def distinct_over_groups(members: DataFrame, lg_config_k: int = 14) -> DataFrame
 
 def _misra_gries(counters: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
+        kept, total = pd.Series(dtype="int64"), 0
         for batch in batches:
-            vc = batch["key"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
+            seen = batch["key"].value_counts()
+            total += int(seen.sum())
+            # Back to `counters` entries after every batch: subtract the (counters + 1)-th largest count from the
+            # larger ones and keep what stays positive.  In all, a count is too low by total / (counters + 1) at most.
+            top = kept.add(seen, fill_value=0).sort_values(ascending=False, kind="stable")
+            kept = top.iloc[:counters] - (top.iloc[counters] if len(top) > counters else 0)
+            kept = kept[kept > 0]
+        if not total:
             return
-        total = int(counts.sum())
-        top = counts.sort_values(ascending=False, kind="stable")
-        # The partition's exact counts reduced to a Misra-Gries summary of `counters` entries: subtract the
-        # (counters + 1)-th largest count from the largest ones and keep what stays positive.  Each kept
-        # count undercounts by at most total / (counters + 1).
-        cut = top.iloc[counters] if len(top) > counters else 0
-        kept = (top.iloc[:counters] - cut)
-        kept = kept[kept > 0]
         yield pd.DataFrame({"key": list(kept.index.astype(str)) + [None],
                             "count": list(kept.astype("int64")) + [total]})
 

@@ -1,4 +1,8 @@
-"""Typed access to the catalogue tables stored as Parquet under one base folder (``<base>/<name>.parquet``)."""
+"""Typed access to the tables under one base folder.
+
+A table is Parquet (``<name>.parquet``) or else a tab-separated dump, plain or compressed (``<name>.tsv``, ``.tsv.gz`` or
+``.tsv.bz2``).
+"""
 
 from __future__ import annotations
 
@@ -9,15 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import ALL_TABLES
+from marquee.sources.files import path_exists, read_tsv
+
+DUMPS = (".tsv", ".tsv.gz", ".tsv.bz2")
 
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def dump_path(spark: SparkSession, base_dir: str, name: str) -> str | None:
+    """The table's dump, if it has one and no Parquet."""
+    if path_exists(spark, table_path(base_dir, name)):
+        return None
+    return next((p for end in DUMPS if path_exists(spark, p := f"{base_dir.rstrip('/')}/{name}{end}")), None)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
     """Read one table with its declared schema; a file whose column types differ fails the scan."""
     schema = schema or ALL_TABLES[name]
+    if dump := dump_path(spark, base_dir, name):
+        return read_tsv(spark, dump, schema)
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
@@ -53,5 +69,10 @@ def check_stored_schema(stored: T.StructType, schema: T.StructType, table: str)
 def read_table_strict(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; a missing column, a wrong type in any file or an empty required column fails the job."""
     schema = ALL_TABLES[name]
+    if dump := dump_path(spark, base_dir, name):
+        rows = read_tsv(spark, dump, schema)
+        # Uses every column, so that values are checked which the query doesn't read.
+        rows = rows.where(F.length(F.concat_ws("", *(F.col(c).cast("string") for c in rows.columns))) >= 0)
+        return enforce_schema(rows, schema, name)
     check_stored_schema(spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).schema, schema, name)
     return enforce_schema(read_table(spark, base_dir, name, schema), schema, name)

@@ -20,12 +20,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marquee.functions.feed import utc_minute_label
 from marquee.functions.text import list_elements
 from marquee.schemas import RATING_FEED
+from marquee.sources.files import path_exists
 from marquee.streaming import buckets
 from marquee.streaming import feed as feedmod
 from marquee.streaming.runner import (
     emit_windows,
     emitted_windows,
-    path_exists,
     read_batches,
     read_minutes,
     write_minutes,

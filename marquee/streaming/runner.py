@@ -13,13 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store), via Hadoop's FileSystem."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from marquee.sources.files import path_exists
 
 
 def read_batches(spark: SparkSession, out_dir: str, schema: T.StructType, *folders: str) -> DataFrame:

@@ -81,3 +81,11 @@ def test_tsv_row_that_does_not_fit_fails(spark, tmp_out):
     spark.createDataFrame([("x\tnot-a-number",)], "value string").write.text(path2)
     with pytest.raises(Exception):
         files.read_tsv(spark, path2, schema, header=False).collect()
+
+
+@pytest.mark.parametrize("end,codec", [(".tsv", None), (".tsv.gz", "gzip"), (".tsv.bz2", "bzip2")])
+def test_reports_run_on_dumps(spark, small_dir, tmp_out, end, codec):
+    for name in ("title_basics", "title_ratings", "title_principals", "name_basics"):
+        files.write_tsv(spark.read.parquet(f"{small_dir}/{name}.parquet"), f"{tmp_out}/{name}{end}", compression=codec)
+    for job in (jobs.table_row_counts, jobs.genre_ranking, jobs.top_rated_titles):
+        assert sorted(job(spark, tmp_out).collect()) == sorted(job(spark, small_dir).collect())

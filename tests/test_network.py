@@ -95,3 +95,17 @@ def test_pagerank_with_every_source_salted(spark, small_dir, graph):
     salted = {r.vertex: r.score for r in ops.pagerank(vertices, links, hot_degree=1).collect()}
     assert plain.keys() == salted.keys()
     assert max(abs(plain[v] - salted[v]) / plain[v] for v in plain) < 1e-5
+
+
+def test_placed_rows_stay_where_they_are(spark):
+    from marquee.operators.graph import placed_by
+
+    links = placed_by(spark.range(100).selectExpr("id % 7 AS src", "id % 2 AS salt", "id AS dst"), 8, "src", "salt")
+    shares = spark.range(7).selectExpr("id AS src", "id % 2 AS salt", "1.0D AS share")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = links.join(shares, ["src", "salt"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 1, plan  # of the shares
