@@ -5,17 +5,18 @@ session's shared checkpoint folder (``spark.checkpoint.dir``) and return what th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import number_small
-from marquee.plans import approximate, catalog, documents, model, network, people, quality, ratings, tables
+from marquee.plans import approximate, careers, catalog, critics, documents, model, network, people, quality, ratings, tables
 from marquee.schemas import CATALOGUE
 from marquee.session import new_work_dir
 from marquee.sources import files
 from marquee.sources.tables import read_table, read_table_strict
-from marquee.streaming import feed_jobs, merge
+from marquee.streaming import feed_jobs, lateness, merge
 from marquee.streaming.feed import read_feed_static
 
 
@@ -140,6 +141,14 @@ def unrated_titles_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return ratings.unrated_titles_by_type(*_basics_ratings(spark, base_dir))
 
 
+def critic_public_gap(spark: SparkSession, base_dir: str) -> DataFrame:
+    return critics.critic_public_gap(_t(spark, base_dir, "critic_reviews"), _t(spark, base_dir, "title_ratings"))
+
+
+def outlet_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return critics.outlet_severity(_t(spark, base_dir, "critic_reviews"), _t(spark, base_dir, "title_ratings"))
+
+
 # ---- people and credits ----------------------------------------------------------------------------------
 
 def _p(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -231,13 +240,22 @@ def person_category_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return people.person_category_counts(_p(spark, base_dir), _t(spark, base_dir, "name_basics"))
 
 
+def career_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    return careers.career_moves(_p(spark, base_dir), _t(spark, base_dir, "title_basics"))
+
+
+def person_profession_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return careers.profession_mismatches(_p(spark, base_dir), _t(spark, base_dir, "name_basics"))
+
+
 # ---- ratings feed: each job replays the stored feed as a stream to the end of its input -------------------
 
 FEED_FILE = "rating_feed.parquet"
+LOG_FILE = "feed_log.parquet"
 
 
-def _feed_run(spark: SparkSession, base_dir: str, job: str) -> feed_jobs.FeedRun:
-    return feed_jobs.FeedRun(spark, base_dir, new_work_dir(spark, job), file_glob=FEED_FILE)
+def _feed_run(spark: SparkSession, base_dir: str, job: str, file: str = FEED_FILE) -> feed_jobs.FeedRun:
+    return feed_jobs.FeedRun(spark, base_dir, new_work_dir(spark, job), file_glob=file)
 
 
 def parse_rating_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -311,6 +329,23 @@ def stream_unknown_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_jobs.unknown_titles(_feed_run(spark, base_dir, "stream_unknown_titles"), _t(spark, base_dir, "title_basics"))
 
 
+def stream_rating_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.rating_bursts(_feed_run(spark, base_dir, "stream_rating_bursts"))
+
+
+def live_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed_jobs.ingest_feed(_feed_run(spark, base_dir, "live_feed_ingest"))
+
+
+def feed_collector_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lateness.collector_lag(_t(spark, base_dir, "feed_log"), _t(spark, base_dir, "rating_feed"))
+
+
+def stream_window_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    return lateness.window_corrections(
+        _feed_run(spark, base_dir, "stream_window_corrections", LOG_FILE), _t(spark, base_dir, "rating_feed"))
+
+
 def merge_feed_into_ratings(spark: SparkSession, base_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the feed's votes into a snapshot copy of the ratings table kept in ``table_dir``."""
     table = table_dir or new_work_dir(spark, "merge_feed_into_ratings")
@@ -369,6 +404,35 @@ def ingest_tsv_dumps(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return quality.round_trip(spark, tables_in, CATALOGUE, DUMP_COMPRESSION, out)
 
 
+def reports_from_dumps(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the catalogue as dumps (gzip, bzip2 and plain), and gather four reports that read nothing but these.
+
+    ``item`` is what a report counts or rates, as text, and ``\\N`` if it is unknown.
+    """
+    out = out_dir or new_work_dir(spark, "reports_from_dumps")
+    for name, end, codec in (("title_basics", ".tsv.gz", "gzip"), ("title_principals", ".tsv.bz2", "bzip2"), ("title_ratings", ".tsv", None)):
+        files.write_tsv(_t(spark, base_dir, name), f"{out}/{name}{end}", compression=codec)
+    reports = {
+        "genre_counts": (genre_counts(spark, out), "genre", "n_titles"),
+        "movies_per_year": (movies_per_year(spark, out), "startYear", "n_movies"),
+        "actor_credit_counts": (actor_credit_counts(spark, out), "nconst", "n_credits"),
+        "title_rating_lookup": (ratings.title_rating_lookup(*_basics_ratings(spark, out)), "tconst", "averageRating"),
+    }
+    return reduce(DataFrame.unionByName, (
+        df.select(F.lit(name).alias("report"), F.coalesce(F.col(item).cast("string"), F.lit(files.NULL_TOKEN)).alias("item"),
+                  F.col(value).cast("double").alias("value"))
+        for name, (df, item, value) in reports.items()))
+
+
+# DuckDB SQL for the reports on the tables themselves.
+REPORTS_FROM_DUMPS_SQL = rf"""
+SELECT 'genre_counts' AS report, genre AS item, CAST(n_titles AS DOUBLE) AS value FROM ({catalog.GENRE_COUNTS_SQL})
+UNION ALL SELECT 'movies_per_year', coalesce(CAST(startYear AS VARCHAR), '\N'), n_movies FROM ({catalog.MOVIES_PER_YEAR_DUCKDB_SQL})
+UNION ALL SELECT 'actor_credit_counts', nconst, n_credits FROM ({people.ACTOR_CREDIT_COUNTS_SQL})
+UNION ALL SELECT 'title_rating_lookup', tconst, averageRating FROM ({ratings.TITLE_RATING_LOOKUP_SQL})
+"""
+
+
 # ---- collaboration graph ---------------------------------------------------------------------------------
 
 def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -59,6 +59,24 @@ RATING_FEED = T.StructType(
     ]
 )
 
+# The order in which the feed's lines were stored; a line delivered twice has two positions.
+FEED_LOG = T.StructType(
+    [
+        T.StructField("position", T.LongType(), False),
+        T.StructField("collector", T.StringType(), False),
+        T.StructField("seq", T.LongType(), False),
+    ]
+)
+
+CRITIC_REVIEWS = T.StructType(
+    [
+        T.StructField("review_id", T.LongType(), False),
+        T.StructField("tconst", T.StringType(), False),
+        T.StructField("outlet", T.StringType(), False),
+        T.StructField("score", T.IntegerType(), True),
+    ]
+)
+
 # The four catalogue dumps, in the order reports list them.
 CATALOGUE = {
     "title_basics": TITLE_BASICS,
@@ -67,4 +85,4 @@ CATALOGUE = {
     "name_basics": NAME_BASICS,
 }
 
-ALL_TABLES = {**CATALOGUE, "rating_feed": RATING_FEED}
+ALL_TABLES = {**CATALOGUE, "critic_reviews": CRITIC_REVIEWS, "rating_feed": RATING_FEED, "feed_log": FEED_LOG}

@@ -30,10 +30,17 @@ def dump_path(spark: SparkSession, base_dir: str, name: str) -> str | None:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read one table with its declared schema; a file whose column types differ fails the scan."""
+    """Read one table with its declared schema.
+
+    A Parquet file whose column types differ fails the scan; so does a dump's row that doesn't fit, whatever columns a
+    job uses.
+    """
     schema = schema or ALL_TABLES[name]
     if dump := dump_path(spark, base_dir, name):
-        return read_tsv(spark, dump, schema)
+        rows = read_tsv(spark, dump, schema)
+        # Uses every column, so that values are checked which the job doesn't read.
+        rows = rows.where(F.length(F.concat_ws("", *(F.col(c).cast("string") for c in rows.columns))) >= 0)
+        return enforce_schema(rows, schema, name)
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
@@ -69,10 +76,7 @@ def check_stored_schema(stored: T.StructType, schema: T.StructType, table: str)
 def read_table_strict(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table; a missing column, a wrong type in any file or an empty required column fails the job."""
     schema = ALL_TABLES[name]
-    if dump := dump_path(spark, base_dir, name):
-        rows = read_tsv(spark, dump, schema)
-        # Uses every column, so that values are checked which the query doesn't read.
-        rows = rows.where(F.length(F.concat_ws("", *(F.col(c).cast("string") for c in rows.columns))) >= 0)
-        return enforce_schema(rows, schema, name)
+    if dump_path(spark, base_dir, name):
+        return read_table(spark, base_dir, name, schema)
     check_stored_schema(spark.read.option("mergeSchema", "true").parquet(table_path(base_dir, name)).schema, schema, name)
     return enforce_schema(read_table(spark, base_dir, name, schema), schema, name)

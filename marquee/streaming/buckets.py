@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ranking import top_k_per_group
 
+#: Microseconds of a minute.
+MINUTE = 60_000_000
+
 #: 2 ** 13 registers: a standard error of about 1.2%.
 SKETCH_SIZE = 13
 
@@ -35,6 +38,27 @@ def minute_sketches(events: DataFrame) -> DataFrame:
     return _per_minute(events, [], F.hll_sketch_agg("tconst", SKETCH_SIZE).alias("titles"))
 
 
+def minute_lateness(classified: DataFrame, slides: int = 10) -> DataFrame:
+    """(minute, tconst, n_late, n, s, newest) from lines with ``newest_before``, the latest arrival stored before them.
+
+    ``n_late`` is how many of the windows that hold the line had ended by then.  Rejected lines have no title.
+    """
+    ended = F.floor(F.col("newest_before") / MINUTE) - F.floor(F.unix_micros("received_at") / MINUTE)
+    lines = classified.withColumn("tconst", F.when(F.col("reason").isNull(), F.col("tconst"))).withColumn(
+        "n_late", F.least(F.greatest(ended, F.lit(0)), F.lit(slides)))
+    return _per_minute(lines, ["tconst", "n_late"], F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
+                       F.max(F.unix_micros("received_at")).alias("newest"))
+
+
+def corrected_means(buckets: DataFrame, slides: int = 10) -> DataFrame:
+    """(window_end, tconst, first_n, first_avg, final_n, final_avg): a window's mean as first published, and with late lines."""
+    on_time = F.col("age") >= F.col("n_late")
+    first_n, first_s = F.sum(F.when(on_time, F.col("n"))), F.sum(F.when(on_time, F.col("s")))
+    return expand(buckets.where(F.col("tconst").isNotNull()), slides).groupBy("window_end", "tconst").agg(
+        F.coalesce(first_n, F.lit(0)).alias("first_n"), (first_s / first_n).alias("first_avg"),
+        F.sum("n").alias("final_n"), (F.sum("s") / F.sum("n")).alias("final_avg"))
+
+
 def minute_lines(classified: DataFrame) -> DataFrame:
     """(minute, collector, seq, n, n_valid): copies received of each line, and how many of them are valid events."""
     return _per_minute(classified, ["collector", "seq"], F.count(F.lit(1)).alias("n"),

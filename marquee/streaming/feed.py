@@ -6,8 +6,11 @@ run over the table give the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.feed import line_fields, rating_number_text, rating_value, reason_for
 from marquee.schemas import RATING_FEED
@@ -17,13 +20,13 @@ FEED_COLUMNS = ["received_at", "collector", "seq", "line"]
 
 def read_feed_stream(
     spark: SparkSession, folder: str, file_glob: str | None = None, max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: int = 16 << 30,
+    max_bytes_per_trigger: int = 16 << 30, schema: T.StructType = RATING_FEED,
 ) -> DataFrame:
-    """Parquet files of feed lines arriving in ``folder``, read as a stream with the declared schema.
+    """Parquet files of feed lines (or of another table) arriving in ``folder``, read as a stream with the declared schema.
 
     A batch holds so many files, or if that isn't given, files of so many bytes (at least one file).
     """
-    reader = spark.readStream.schema(RATING_FEED)
+    reader = spark.readStream.schema(schema)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -58,21 +61,21 @@ def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     )
 
 
-def classify(feed: DataFrame) -> DataFrame:
-    """Feed rows with ``reason`` (null for a valid event), ``tconst`` and ``rating`` added.
+def classify(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Feed rows with ``reason`` (null for a valid event), ``tconst`` and ``rating`` added, and the columns to ``keep``.
 
     The split and the one regular expression are computed in their own projection, so the reason, the
     rating and the filter on them reuse the values instead of matching the line again.
     """
     fields = line_fields("line")
     parts = feed.select(
-        *FEED_COLUMNS,
+        *FEED_COLUMNS, *keep,
         F.get(fields, 0).alias("tconst"),
         F.size(fields).alias("__n"),
         rating_value(rating_number_text(fields)).alias("rating"),
     )
     return parts.select(
-        *FEED_COLUMNS, reason_for(F.col("tconst"), F.col("__n"), F.col("rating")).alias("reason"), "tconst", "rating"
+        *FEED_COLUMNS, *keep, reason_for(F.col("tconst"), F.col("__n"), F.col("rating")).alias("reason"), "tconst", "rating"
     )
 
 

@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marquee.functions.feed import utc_minute_label
@@ -74,11 +75,11 @@ class FeedRun:
     def __post_init__(self) -> None:
         use_rocksdb_state(self.spark)
 
-    def stream(self) -> DataFrame:
+    def stream(self, schema: T.StructType = RATING_FEED) -> DataFrame:
         if self.socket:
             return feedmod.read_socket_lines(self.spark, *self.socket)
         return feedmod.read_feed_stream(
-            self.spark, self.folder, self.file_glob, self.max_files_per_trigger, self.max_bytes_per_trigger)
+            self.spark, self.folder, self.file_glob, self.max_files_per_trigger, self.max_bytes_per_trigger, schema)
 
     def no_lines(self) -> DataFrame:
         """The feed without its rows, for the schemas of what is made from it."""
@@ -105,8 +106,11 @@ class FeedRun:
 
 # ---- line-level jobs -------------------------------------------------------------------------------------
 
-def parse_feed(run: FeedRun) -> tuple[DataFrame, DataFrame]:
-    """Split the feed into typed events and quarantined lines in one pass; returns both, read back."""
+def parse_feed(run: FeedRun, redelivered: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Split the feed into typed events and quarantined lines in one pass; returns both, read back.
+
+    Without ``redelivered`` lines, only the first copy of each line counts.
+    """
     events_dir, rejects_dir = run.path("events"), run.path("rejects")
 
     def route(batch: DataFrame, batch_id: int) -> None:
@@ -117,7 +121,8 @@ def parse_feed(run: FeedRun) -> tuple[DataFrame, DataFrame]:
         finally:
             batch.unpersist()
 
-    run.start("parse", run.stream().writeStream.foreachBatch(route))
+    lines = run.stream() if redelivered else feedmod.dedupe(run.stream())
+    run.start("parse", lines.writeStream.foreachBatch(route))
     events = read_batches(run.spark, events_dir, feedmod.valid_events(run.no_lines()).schema).drop("batch_id")
     rejects = read_batches(run.spark, rejects_dir, feedmod.rejected_lines(run.no_lines()).schema).drop("batch_id")
     return events, rejects
@@ -149,6 +154,20 @@ def archive_by_minute(run: FeedRun) -> DataFrame:
     return back.select("minute", F.col("value").alias("line"))
 
 
+def ingest_feed(run: FeedRun) -> DataFrame:
+    """Archive every raw line by minute, and store each line once, as a rating event or a rejected line.
+
+    Returns one row for each (collector, seq): its minute, its ``outcome`` (``event`` or why it was rejected) and an
+    event's title and rating.  The run's folder holds the ``archive``, the ``events`` and the ``rejects``.  Both streams
+    go on from their checkpoints after a stop; with ``live_trigger="1 minute"`` they take in new lines every minute.
+    """
+    archive_by_minute(run)
+    events, rejects = parse_feed(run, redelivered=False)
+    stored = events.withColumn("outcome", F.lit("event")).unionByName(
+        rejects.withColumnRenamed("reason", "outcome"), allowMissingColumns=True)
+    return stored.select("collector", "seq", utc_minute_label("received_at").alias("minute"), "outcome", "tconst", "rating")
+
+
 # ---- window jobs -----------------------------------------------------------------------------------------
 
 def _windows(run: FeedRun, name: str, windows_from: Callable[[DataFrame], DataFrame], span: int,
@@ -265,6 +284,32 @@ def unknown_titles(run: FeedRun, basics: DataFrame) -> DataFrame:
     return totals.join(basics.select("tconst"), "tconst", "left_anti").select("tconst", "n_ratings", "first_seen")
 
 
+def rating_bursts(run: FeedRun, gap_minutes: int = 10) -> DataFrame:
+    """Each title's bursts of ratings: events with less than ``gap_minutes`` between one and the next.
+
+    Batches add up events per title and slot of that length.  Events of one slot are always of one burst, so only slots
+    are put in order, not events, and a late event can join two bursts.
+    """
+    gap = gap_minutes * 60_000_000
+
+    def slots(feed: DataFrame) -> DataFrame:
+        return feedmod.valid_events(feed).groupBy("tconst", F.floor(F.unix_micros("received_at") / gap).alias("slot")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
+            F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+
+    out = run.path("bursts")
+    run.start("bursts", run.stream().writeStream.foreachBatch(
+        lambda batch, batch_id: slots(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")))
+    stored = read_batches(run.spark, out, slots(run.no_lines()).schema).groupBy("tconst", "slot").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"), F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("tconst").orderBy("slot")
+    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) >= gap
+    numbered = stored.withColumn("starts", quiet.cast("int")).withColumn("burst", F.coalesce(F.sum("starts").over(in_order), F.lit(0)))
+    return numbered.groupBy("tconst", "burst").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_ratings"),
+        (F.sum("s") / F.sum("n")).alias("avg_rating")).drop("burst")
+
+
 # ---- reference SQL (DuckDB dialect) over views named after the tables; tests compare the jobs with it ----
 
 _CLASSIFIED_SQL = r"""
@@ -286,6 +331,21 @@ RATING_FEED_REJECTS_SQL = f"SELECT received_at, collector, seq, line, reason FRO
 
 DEDUPE_RATING_FEED_SQL = "SELECT DISTINCT collector, seq, received_at, line FROM rating_feed"
 
+LIVE_FEED_INGEST_SQL = f"""
+SELECT DISTINCT collector, seq, strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H-%M') AS minute, coalesce(reason, 'event') AS outcome,
+       CASE WHEN reason IS NULL THEN tconst END AS tconst, CASE WHEN reason IS NULL THEN rating END AS rating
+FROM ({_CLASSIFIED_SQL})
+"""
+
+STREAM_RATING_BURSTS_SQL = f"""
+WITH e AS (SELECT tconst, rating, received_at,
+                  received_at - lag(received_at) OVER (PARTITION BY tconst ORDER BY received_at) >= INTERVAL 10 MINUTE AS starts
+           FROM ({_EVENTS_SQL})),
+     b AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY tconst ORDER BY received_at) AS burst FROM e)
+SELECT tconst, min(received_at) AS started_at, max(received_at) AS ended_at, count(*) AS n_ratings, avg(rating) AS avg_rating
+FROM b GROUP BY tconst, burst
+"""
+
 STREAM_ARCHIVE_BY_MINUTE_SQL = "SELECT strftime(received_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H-%M') AS minute, line FROM rating_feed"
 
 _WINDOWED_EVENTS_SQL = f"""

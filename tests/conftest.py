@@ -9,7 +9,7 @@ from collections import Counter
 
 import pytest
 
-TABLES = ["title_basics", "title_ratings", "title_principals", "name_basics", "rating_feed"]
+TABLES = ["title_basics", "title_ratings", "title_principals", "name_basics", "rating_feed", "feed_log", "critic_reviews"]
 
 
 @pytest.fixture(scope="session")

@@ -57,6 +57,8 @@ CASES = [
     ("dedupe_feed", lambda run, b: fj.dedupe_feed(run), fj.DEDUPE_RATING_FEED_SQL),
     ("archive_by_minute", lambda run, b: fj.archive_by_minute(run), fj.STREAM_ARCHIVE_BY_MINUTE_SQL),
     ("parse_feed", lambda run, b: fj.parse_feed(run)[0], fj.PARSE_RATING_FEED_SQL),
+    ("ingest_feed", lambda run, b: fj.ingest_feed(run), fj.LIVE_FEED_INGEST_SQL),
+    ("rating_bursts", lambda run, b: fj.rating_bursts(run), fj.STREAM_RATING_BURSTS_SQL),
 ]
 
 
@@ -145,6 +147,6 @@ def test_live_jobs_keep_running_and_mend_windows_that_late_lines_change(spark, l
             length = timedelta(minutes="minute_start" in got.columns)
             want = [row for row in want if row[0].replace(tzinfo=None) + length <= last]
         assert_same_rows(got, want)
-        assert len(run.queries) == 1
+        assert len(run.queries) == (2 if name == "ingest_feed" else 1)
     finally:
         run.stop()
