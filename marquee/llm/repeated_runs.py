@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.rows import spare_name
 
+#: Rows that a task hands back at a time, so that it holds few texts twice.
+ROWS_A_BATCH = 500
+
 
 class Lines:
     """The lines of a text that hold words, each with its place, its hash and its number of words."""
@@ -93,7 +96,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 50, id_column: str =
     schema = joined.drop(found).withColumn("removed_lines", F.lit(0)).schema
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_A_BATCH) for b in batches for i in range(0, b.num_rows, ROWS_A_BATCH)):
             at = batch.schema.get_field_index(text_column)
             done = [_without(text.as_py(), matches.as_py()) for text, matches in zip(batch.column(at), batch.column(found), strict=True)]
             columns = [c for c, name in zip(batch.columns, batch.schema.names, strict=True) if name != found]
