@@ -1,7 +1,8 @@
-"""Removal of runs of lines that repeat earlier ones, found by winnowing."""
+"""Removal of passages that repeat earlier ones, found by winnowing."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,118 +11,159 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.rows import spare_name
+from marquee.llm.rows import row_key, spare_name
 
 #: Rows that a task hands back at a time, so that it holds few texts twice.
 ROWS_A_BATCH = 500
+#: An odd number, whose powers weigh the words of a run by their place.
+BASE = 0x9E3779B97F4A7C15
+PIECE = re.compile(r"\s*\S+")
 
 
-class Lines:
-    """The lines of a text that hold words, each with its place, its hash and its number of words."""
+class Runs:
+    """Hashes of the runs of words in texts, and the windows of ``min_words`` words in blocks.
 
-    def __init__(self, text: str | None):
-        self.all = (text or "").split("\n")
-        words = [len(line.split()) for line in self.all]
-        self.places = [i for i, n in enumerate(words) if n]
-        self.hashes = np.fromiter((xxhash.xxh3_64_intdigest(self.all[i].strip()) for i in self.places), np.uint64, len(self.places))
-        self.words = np.concatenate([[0], np.cumsum([words[i] for i in self.places])]).astype(np.int64)
-
-    def ends(self, words: int) -> list[int]:
-        """For each line, the end of the shortest run from it that has so many words; past the last if there is none."""
-        return np.searchsorted(self.words, self.words[:-1] + words).tolist()
-
-    def starts(self, words: int) -> list[int]:
-        """For each line, the start of the shortest run up to and with it that has so many words; -1 if there is none."""
-        return (np.searchsorted(self.words, self.words[1:] - words, "right") - 1).tolist()
-
-    def key(self, start: int, end: int) -> int:
-        return xxhash.xxh3_64_intdigest(self.hashes[start:end].tobytes()) - (1 << 63)
-
-    def windows(self, min_words: int) -> Iterator[tuple[int, int, int]]:
-        """Start, end and fingerprint of each window: the shortest runs from a line, and up to a line, with ``min_words``.
+    A window's fingerprint is the least hash of the short runs in it, the first of them if several are least.  Windows
+    side by side that have it at the same place are a block.  Equal windows so have equal fingerprints, wherever they are.
+    """
 
-        Grams are the shortest runs with half as many words; a window's fingerprint is the least key of the grams in
-        it.  Texts that share a run of ``min_words`` share every window in it, and these cover it from end to end.
-        """
-        n = len(self.places)
-        gram_ends = self.ends(-(-min_words // 2))
-        keys = [self.key(i, e) if e <= n else None for i, e in enumerate(gram_ends)]
-        runs = {(start, end) for start, end in enumerate(self.ends(min_words)) if end <= n}
-        runs |= {(start, end + 1) for end, start in enumerate(self.starts(min_words)) if start >= 0}
-        for start, end in runs:
-            yield start, end, min(keys[i] for i in range(start, end) if gram_ends[i] <= end)
+    def __init__(self, min_words: int):
+        self.size = min_words
+        self.short = max(1, min_words // 4)
+        self.powers = self.inverse = np.ones(1, np.uint64)
+
+    def sums(self, text: str | None) -> np.ndarray | None:
+        """Sums of the weighed hashes before each word and after the last; None if the text has no window."""
+        words = (text or "").split()
+        n = len(words)
+        if n < self.size:
+            return None
+        if n >= len(self.powers):
+            self.powers, self.inverse = (np.cumprod(np.full(2 * n, base, np.uint64)) * np.uint64(pow(base, -1, 1 << 64))
+                                         for base in (BASE, pow(BASE, -1, 1 << 64)))
+        sums = np.zeros(n + 1, np.uint64)
+        np.cumsum(np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n) * self.powers[:n], out=sums[1:])
+        return sums
+
+    def hashes(self, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return ((sums[ends] - sums[starts]) * self.inverse[starts]).view(np.int64)
+
+    def blocks(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each block's fingerprint, first window and the window after its last."""
+        n = len(sums) - self.short
+        short = (sums[self.short :] - sums[:n]) * self.inverse[:n]
+        least = short & np.uint64(0xFFFFFFFF00000000) | np.arange(n, dtype=np.uint64)
+        width, wanted = 1, self.size - self.short + 1
+        while width < wanted:
+            step = min(width, wanted - width)
+            least = np.minimum(least[:-step], least[step:])
+            width += step
+        places = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        starts = np.concatenate([[0], np.flatnonzero(np.diff(places)) + 1])
+        return short[places[starts]].view(np.int64), starts, np.append(starts[1:], len(places))
 
 
 def remove_repeated_runs(docs: DataFrame, min_words: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Every document, without runs of lines that occurred before.
-
-    A run is removed if it has at least ``min_words`` words and equals, line by line but for outer white space, a
-    run earlier in the order of ids and lines, in the same or another document.  The earliest copy stays.  Lines
-    without words are neither compared nor counted, and go where the lines around them go.  Adds the column
-    ``removed_lines``; a text that loses every line becomes empty.  A null text stays null.  Rows that share both id
-    and text count as one document and are treated alike; other columns pass unchanged.
-
-    Only windows whose fingerprint repeats are compared, each with the first window that has its lines, so the work
-    doesn't grow with the square of the number of copies.  The windows around a match extend it in both directions,
-    to the whole of what the texts share.
+    """Every document, without passages that occurred before.
+
+    A passage is removed if it has at least ``min_words`` words and equals, word by word, one that begins earlier in
+    the order of ids and words, in the same or another document.  It may begin and end anywhere in a line; white space
+    isn't compared.  The earliest copy stays.  Adds the columns ``removed_lines``, the lines that lost all their words,
+    and ``removed_words``.  Lines without words go where the lines before them go; a text that loses every word
+    becomes empty.  A null text stays null.  Rows that share both id and text count as one document and are treated
+    alike; other columns pass unchanged.
+
+    Only blocks of windows whose fingerprint repeats are compared: first as wholes, each with the first that has its
+    words; then, where blocks share a fingerprint but not all words, as at the ends of a passage, window by window.  So
+    the ends are found to the word, and the work doesn't grow with the square of the number of copies.
     """
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
+    rows = docs.select(row_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    doc_type = rows.schema["doc"].dataType.simpleString()
 
     def fingerprints(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = Runs(min_words)
         for batch in batches:
-            found = (w for text in batch.column(1) for _, _, w in Lines(text.as_py()).windows(min_words))
-            yield pa.record_batch([pa.array(found, pa.int64())], ["fingerprint"])
+            found = [runs.blocks(sums)[0] for text in batch.column(0) if (sums := runs.sums(text.as_py())) is not None]
+            yield pa.record_batch([pa.array(_joined(found))], ["fingerprint"])
 
-    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = Runs(min_words)
         for batch in batches:
             out = []
-            for doc, text in zip(batch.column(0), batch.column(1), strict=True):
-                lines = Lines(text.as_py())
-                out += [(fingerprint, lines.key(start, end), doc.as_py(), start, end)
-                        for start, end, fingerprint in lines.windows(min_words)]
-            types = [pa.int64(), pa.int64(), batch.schema.field(0).type, pa.int32(), pa.int32()]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out, strict=True) if out else [[]] * 5, types, strict=True)],
-                                  ["fingerprint", "key", "id", "start", "end"])
-
-    repeated = rows.mapInArrow(fingerprints, "fingerprint long").groupBy("fingerprint").count().where("count > 1")
-    candidates = (rows.mapInArrow(windows, f"fingerprint long, key long, id {id_type}, start int, end int")
-                  .join(repeated, "fingerprint", "left_semi").drop("fingerprint").checkpoint())
-    first = (candidates.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
+            for i, text in enumerate(batch.column(1)):
+                if (sums := runs.sums(text.as_py())) is not None:
+                    fingerprint, start, end = runs.blocks(sums)
+                    out.append((np.full(len(start), i), fingerprint, runs.hashes(sums, start, end + min_words - 1), start, end))
+            at, *columns = map(_joined, zip(*out, strict=True)) if out else [_joined([])] * 5
+            yield pa.record_batch([batch.column(0).take(pa.array(at)), *map(pa.array, columns)], ["doc", "fingerprint", "key", "start", "end"])
+
+    def windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = Runs(min_words)
+        for batch in (b.slice(i, ROWS_A_BATCH) for b in batches for i in range(0, b.num_rows, ROWS_A_BATCH)):
+            out = []
+            for i, (text, parts) in enumerate(zip(batch.column(text_column), batch.column(found), strict=True)):
+                sums = runs.sums(text.as_py())
+                start = np.unique(_joined([np.arange(p["start"], p["end"]) for p in parts.as_py()]))
+                out.append((np.full(len(start), i), runs.hashes(sums, start, start + min_words), start))
+            at, run, start = map(_joined, zip(*out, strict=True)) if out else [_joined([])] * 3
+            yield pa.record_batch([batch.column(key).take(pa.array(at)), pa.array(run), pa.array(start)], ["doc", "key", "start"])
+
+    repeated = rows.select("text").mapInArrow(fingerprints, "fingerprint long").groupBy("fingerprint").agg(F.count("*").alias("alike")).where("alike > 1")
+    candidates = (rows.mapInArrow(blocks, f"doc {doc_type}, fingerprint long, key long, start long, end long")
+                  .join(repeated, "fingerprint").drop("fingerprint").checkpoint())
+    first = candidates.groupBy("key").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("equal"))
+    later = F.struct("doc", "start") > F.col("first")
+    judged = (candidates.join(first, "key").where(later | (F.col("equal") < F.col("alike")))
+              .select("doc", "start", "end", later.alias("later")).checkpoint())
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
-    matches = (candidates.join(first, "key").where(F.struct("id", "start") > F.col("first"))
-               .groupBy(F.col("id").alias(key)).agg(F.collect_list(F.struct("key", "start", "end")).alias(found)))
-    joined = docs.drop("removed_lines").join(matches, F.col(id_column).eqNullSafe(F.col(key)), "left").drop(key)
-    schema = joined.drop(found).withColumn("removed_lines", F.lit(0)).schema
+    texts, same = docs.drop("removed_lines", "removed_words"), row_key(id_column, text_column) == F.col(key)
+    # The first copy of each block holds all its windows, so later ones needn't be looked into.  This join and the last
+    # have the same left side, columns and all, so that Spark shuffles the texts once for both.
+    parts = judged.where("not later").groupBy(F.col("doc").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(found))
+    single = texts.join(parts, same).mapInArrow(windows, f"doc {doc_type}, key long, start long")
+    first = single.groupBy("key").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("equal")).where("equal > 1")
+    gone = (judged.where("later").select("doc", "start", (F.col("end") + min_words - 1).alias("end"))
+            .union(single.join(first, "key").where(later).select("doc", "start", F.col("start") + min_words)))
+
+    matches = gone.groupBy(F.col("doc").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias(found))
+    joined = texts.join(matches, same, "left").drop(key)
+    schema = joined.drop(found).withColumns({"removed_lines": F.lit(0), "removed_words": F.lit(0)}).schema
 
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, ROWS_A_BATCH) for b in batches for i in range(0, b.num_rows, ROWS_A_BATCH)):
             at = batch.schema.get_field_index(text_column)
             done = [_without(text.as_py(), matches.as_py()) for text, matches in zip(batch.column(at), batch.column(found), strict=True)]
             columns = [c for c, name in zip(batch.columns, batch.schema.names, strict=True) if name != found]
-            columns[at] = pa.array([text for text, _ in done], batch.schema.field(at).type)
-            yield pa.record_batch([*columns, pa.array([n for _, n in done], pa.int32())], schema.names)
+            columns[at] = pa.array([text for text, _, _ in done], batch.schema.field(at).type)
+            counts = (pa.array([d[i] for d in done], pa.int32()) for i in (1, 2))
+            yield pa.record_batch([*columns, *counts], schema.names)
 
     return joined.mapInArrow(remove, schema)
 
 
-def _without(text: str | None, matches: list[dict] | None) -> tuple[str | None, int]:
-    """A text without its matches, and how many lines they were."""
+def _joined(arrays: Iterable[np.ndarray]) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.int64), *arrays])
+
+
+def _without(text: str | None, matches: list[dict] | None) -> tuple[str | None, int, int]:
+    """A text without its matches, and how many lines and words they were."""
     if not matches or text is None:
-        return text, 0
-    lines = Lines(text)
-    gone = np.zeros(len(lines.places), bool)
-    for m in matches:
-        if m["end"] <= len(gone) and lines.key(m["start"], m["end"]) == m["key"]:  # else it is of another text with this id
-            gone[m["start"] : m["end"]] = True
-    if not gone.any():
-        return text, 0
-    kept, last = [], False
-    removed = {place for place, out in zip(lines.places, gone, strict=True) if out}
-    worded = set(lines.places)
-    for i, line in enumerate(lines.all):
-        last = i in removed if i in worded else last
+        return text, 0, 0
+    change = np.zeros(len(text.split()) + 1, np.int64)
+    np.add.at(change, [m["start"] for m in matches], 1)
+    np.add.at(change, [m["end"] for m in matches], -1)
+    gone = np.cumsum(change)[:-1] > 0
+    kept, at, lines, last = [], 0, 0, False
+    for line in text.split("\n"):
+        n = len(line.split())
+        out = gone[at : at + n]
+        at += n
+        if n:
+            last = bool(out.all())
+            lines += last
         if not last:
+            if out.any():
+                line = "".join(piece for piece, o in zip(PIECE.findall(line), out, strict=True) if not o)
+                line = line.lstrip() if out[0] else line
             kept.append(line)
-    return "\n".join(kept), int(gone.sum())
+    return "\n".join(kept), lines, int(gone.sum())

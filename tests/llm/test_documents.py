@@ -50,6 +50,18 @@ def brute_runs(rows, least):
     return gone
 
 
+def brute_words(rows, least):
+    """Places of words in runs of so many words that occurred before, wherever their lines end."""
+    seen, gone = set(), {}
+    for doc, text in sorted(rows):
+        own, gone[doc] = text.split(), set()
+        for a in range(len(own) - least + 1):
+            run = tuple(own[a : a + least])
+            gone[doc] |= set(range(a, a + least)) if run in seen else set()
+            seen.add(run)
+    return gone
+
+
 def test_repeated_runs(spark, docs, no_docs, words):
     got = {r.doc_id: r for r in remove_repeated_runs(docs).collect()}
     want = brute_runs({(r.doc_id, r.text) for r in docs.collect() if r.text is not None and r.doc_id is not None}, 50)
@@ -59,11 +71,34 @@ def test_repeated_runs(spark, docs, no_docs, words):
     draw = np.random.default_rng(1)
     lines = [" ".join(words[i : i + 1 + i % 4]) for i in range(12)]
     rows = [(i, "\n".join(lines[j] for j in draw.integers(0, 12, 25))) for i in range(60)]
-    found = {r.doc_id: r.removed_lines for r in remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), 6).collect()}
-    assert found == dict(brute_runs(rows, 6))
+    found = {r.doc_id: r for r in remove_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), 6).collect()}
+    whole, gone = brute_runs(rows, 6), brute_words(rows, 6)
+    assert all(found[i].removed_lines >= whole[i] for i in found)
+    for i, text in rows:
+        assert found[i].text.split() == [w for at, w in enumerate(text.split()) if at not in gone[i]]
+        assert found[i].removed_words == len(gone[i])
     assert remove_repeated_runs(no_docs).count() == 0
 
 
+def test_repeated_runs_inside_lines(spark, words):
+    """Made-up texts share passages that begin and end inside lines, of 49 to 54 words, each broken into lines elsewhere."""
+    draw = np.random.default_rng(4)
+    line = lambda n: " ".join(draw.choice(words, n))
+    rows = []
+    for i, size in enumerate([49, 50, 51, 54] * 5):
+        shared = line(size).split()
+        for copy in range(2):
+            cut = int(draw.integers(1, size))
+            rows.append((2 * i + copy, f"{line(30)} {' '.join(shared[:cut])}\n  {' '.join(shared[cut:])} {line(20)}\n\n{line(5)}"))
+    rows += [(100, "again " * 300), (101, "again " * 200), (102, "one two three\n" * 100)]
+    table = spark.createDataFrame([*rows, (1, line(70)), (1, None)], "doc_id long, text string")
+    gone = brute_words(rows, 50)
+    assert [len(gone[i]) for i in (1, 3, 5, 7)] == [0, 50, 51, 54]
+    found = Counter((r.doc_id, tuple((r.text or "").split()), r.removed_words) for r in remove_repeated_runs(table).collect())
+    want = Counter((i, tuple(w for at, w in enumerate(text.split()) if at not in gone[i]), len(gone[i])) for i, text in rows)
+    assert not want - found and sum(found.values()) == len(rows) + 2
+
+
 def brute_matches(text, items, size):
     found, hit, own = set(), set(), decontamination.words(text)
     for item, passage in items:
