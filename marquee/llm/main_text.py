@@ -27,12 +27,14 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
 #: Elements that never hold main text.
 ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "option", "datalist", "menu", "dialog", "svg", "math", "canvas",
          "audio", "video", "object", "map", "applet", *RAW}
-#: Words in an element's class, id or role that mark it as no part of the article.
+#: Words in an element's class, id or role that speak against it: it is no part of the article unless it holds the article.
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising", "alert", "banner", "breadcrumb", "breadcrumbs", "comment",
                "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disclaimer", "disqus", "footer", "gdpr", "header",
                "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pager", "pagination", "popup",
                "promo", "promotion", "recommended", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup",
                "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Those of them that mark what readers wrote, which may be longer than the article.
+COMMENT_WORDS = {"comment", "comments", "disqus", "replies", "respond"}
 #: An open element that a start tag closes.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}, "body": {"head"}}
@@ -48,6 +50,8 @@ class Element:
     path: str
     parent: Element | None
     aside: bool
+    #: The words that speak against it.
+    doubts: frozenset[str] = frozenset()
     article: Element | None = None
 
     def up(self) -> Iterator[Element]:
@@ -65,13 +69,17 @@ class Block:
     parts: list[str] = field(default_factory=list)
 
 
+def _doubts(tag: str, attributes: str) -> frozenset[str]:
+    if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
+        return frozenset()
+    hints = " ".join("".join(m) for m in HINT.findall(attributes))
+    return frozenset(ASIDE_WORDS.intersection(WORD.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", hints).lower())))
+
+
 def _is_aside(tag: str, attributes: str, parent: Element) -> bool:
     if parent.aside or tag in ASIDE or tag == "header" and not parent.article:
         return True
-    if not attributes or tag in ("html", "body", "article", "main") and "comment" not in attributes.lower():
-        return False
-    hints = " ".join("".join(m) for m in HINT.findall(attributes))
-    return bool(HIDDEN.search(attributes)) or not ASIDE_WORDS.isdisjoint(WORD.findall(re.sub(r"([a-z])([A-Z])", r"\1 \2", hints).lower()))
+    return bool(attributes) and tag not in ("html", "body", "article", "main") and bool(HIDDEN.search(attributes))
 
 
 def blocks(page: str) -> list[Block]:
@@ -105,7 +113,7 @@ def blocks(page: str) -> list[Block]:
         if name in VOID:
             continue
         attributes = tag[3] or tag[6] or ""
-        own = Element(name, f"{top.path}/{name}", top, _is_aside(name, attributes, top))
+        own = Element(name, f"{top.path}/{name}", top, _is_aside(name, attributes, top), _doubts(name, attributes))
         own.article = own if name in ARTICLE else top.article
         if name in RAW:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])[^>]*>?", re.I).search(page, at)
@@ -114,7 +122,25 @@ def blocks(page: str) -> list[Block]:
             top = own
             if name not in INLINE:
                 out[-1].element = own
-    return [b for b in out if not b.element.aside and any(not p.isspace() for p in b.parts)]
+    return _without_doubtful([b for b in out if not b.element.aside and any(not p.isspace() for p in b.parts)])
+
+
+def _without_doubtful(found: list[Block]) -> list[Block]:
+    """The blocks without elements that words speak against.
+
+    An element stays if it holds the page's first article, or most of the text that scores as content; nearly all of it
+    if the words are about comments.
+    """
+    if not any(e.doubts for b in found for e in b.element.up()):
+        return found
+    inside, total = _content_inside(found, _is_content(content_scores(found)))
+    first = next((b.element.article for b in found if b.element.article and not b.element.article.doubts), None)
+    holders = {id(e) for e in first.up()} if first else set()
+
+    def stays(e: Element) -> bool:
+        return not e.doubts or id(e) in holders or inside[id(e)] > (0.9 if e.doubts & COMMENT_WORDS else 0.5) * total
+
+    return [b for b in found if all(map(stays, b.element.up()))]
 
 
 def content_scores(found: list[Block]) -> np.ndarray:
@@ -130,18 +156,12 @@ def content_scores(found: list[Block]) -> np.ndarray:
     return length * (1 + marks)
 
 
-def main_text(page: str | None) -> str:
-    """The article's text: white space made single spaces, blocks joined by one.
+def _is_content(scores: np.ndarray) -> np.ndarray:
+    return scores >= min(scores.std(), scores.mean())
 
-    Blocks on paths whose score is above the threshold, the scores' standard deviation or their mean if that is less,
-    show where the article is: in the innermost element that holds nearly all of their text.  All of that element's
-    blocks are returned, short ones too, but for menus, notices, comments and the like.
-    """
-    found = blocks(page or "")
-    if not found:
-        return ""
-    scores = content_scores(found)
-    content = scores >= min(scores.std(), scores.mean())
+
+def _content_inside(found: list[Block], content: np.ndarray) -> tuple[dict[int, int], int]:
+    """How much text of the chosen blocks each element holds, by its ``id``, and how much there is."""
     inside: dict[int, int] = defaultdict(int)
     total = 0
     for b, chosen in zip(found, content, strict=True):
@@ -149,6 +169,21 @@ def main_text(page: str | None) -> str:
         total += size
         for e in b.element.up():
             inside[id(e)] += size
+    return inside, total
+
+
+def main_text(page: str | None) -> str:
+    """The article's text: white space made single spaces, blocks joined by one.
+
+    Blocks on paths whose score is above the threshold, the scores' standard deviation or their mean if that is less,
+    show where the article is: in the innermost element that holds nearly all of their text.  All of that element's blocks are returned, short ones too, but for
+    menus, notices, comments and the like.
+    """
+    found = blocks(page or "")
+    if not found:
+        return ""
+    content = _is_content(content_scores(found))
+    inside, total = _content_inside(found, content)
     longest = max((b for b, chosen in zip(found, content, strict=True) if chosen), key=lambda b: sum(map(len, b.parts)))
     article = longest.element.article
     if article and inside[id(article)] >= 0.5 * total:

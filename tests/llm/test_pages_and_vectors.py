@@ -24,6 +24,18 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "ad-free", "post no-comments"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_words_in_names_of_wrappers(name, tag):
+    page = f"<body><div class='{name}'><{tag}>{ARTICLE}</{tag}><div class='sidebar'><p>Other, more.</p></div></div>"
+    assert main_text(page) == TEXT
+
+
+def test_comments_longer_than_the_article():
+    comments = "<p>I like it, very much, yes, and so do we all.</p>" * 6
+    assert main_text(f"<body><div>{ARTICLE}</div><div id='comments'>{comments}</div>") == TEXT
+
+
 def test_long_and_broken_pages():
     assert main_text("<p>" + "word " * 300_000) == " ".join(["word"] * 300_000)
     assert main_text("<div>" * 3000 + "deep") == "deep"
