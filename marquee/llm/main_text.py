@@ -42,6 +42,7 @@ BLOCKS_IN = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "bl
 CLOSE_P = {"address", "article", "aside", "blockquote", "details", "div", "dl", "fieldset", "figure", "footer", "form", "h1", "h2", "h3",
            "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 ARTICLE = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3"}
 
 
 @dataclass
@@ -172,11 +173,18 @@ def _content_inside(found: list[Block], content: np.ndarray) -> tuple[dict[int,
     return inside, total
 
 
+def _is_prose(block: Block) -> bool:
+    """Whether a block is a heading or has a sentence, unlike menus and notices beside an article."""
+    text = "".join(block.parts)
+    return any(e.tag in HEADINGS for e in block.element.up()) or len(text.split()) >= 8 and bool(PUNCTUATION.search(text))
+
+
 def main_text(page: str | None) -> str:
     """The article's text: white space made single spaces, blocks joined by one.
 
     Blocks on paths whose score is above the threshold, the scores' standard deviation or their mean if that is less,
-    show where the article is: in the innermost element that holds nearly all of their text.  All of that element's blocks are returned, short ones too, but for
+    show where the article is: in the innermost element that holds nearly all of their text, and the headings and
+    sentences among them or right beside it, however long the rest is.  All of that element's blocks are returned, short ones too, but for
     menus, notices, comments and the like.
     """
     found = blocks(page or "")
@@ -192,6 +200,15 @@ def main_text(page: str | None) -> str:
         area = article
     else:
         area = next(e for e in longest.element.up() if inside[id(e)] >= 0.9 * total)
+        within = [i for i, b in enumerate(found) if any(e is area for e in b.element.up())]
+        first, last = within[0], within[-1]
+        while first and _is_prose(found[first - 1]):
+            first -= 1
+        while last + 1 < len(found) and _is_prose(found[last + 1]):
+            last += 1
+        beside = [b for i, b in enumerate(found) if first <= i <= last or content[i] and _is_prose(b)]
+        holders = set.intersection(*({id(e) for e in b.element.up()} for b in beside))
+        area = next(e for e in area.up() if id(e) in holders)
         while area.tag in INLINE or area.tag in CLOSE_P - BLOCKS_IN or area.tag in ("li", "td", "tr"):
             area = area.parent  # a page with one paragraph: its heading stands beside it
     kept = ("".join(b.parts) for b in found if any(e is area for e in b.element.up()))

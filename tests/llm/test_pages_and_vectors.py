@@ -36,6 +36,13 @@ def test_comments_longer_than_the_article():
     assert main_text(f"<body><div>{ARTICLE}</div><div id='comments'>{comments}</div>") == TEXT
 
 
+@pytest.mark.parametrize("length", [1, 10, 300])
+def test_heading_and_lead_beside_the_body(length):
+    lead, body = "This is the lead, which says it all in a sentence.", "And here is more, told at length. " * 5
+    page = f"<body><div>Home</div><div id='x'><h1>A title</h1><p>{lead}</p><div>{f'<p>{body}</p>' * length}</div></div><div>Imprint</div>"
+    assert main_text(page) == " ".join(["A title", lead, *[body.strip()] * length])
+
+
 def test_long_and_broken_pages():
     assert main_text("<p>" + "word " * 300_000) == " ".join(["word"] * 300_000)
     assert main_text("<div>" * 3000 + "deep") == "deep"
