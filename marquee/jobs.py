@@ -254,8 +254,15 @@ FEED_FILE = "rating_feed.parquet"
 LOG_FILE = "feed_log.parquet"
 
 
+def _feed_files(spark: SparkSession, base_dir: str, file: str) -> tuple[str, str | None]:
+    """The folder of a feed's files and, if other tables lie there too, the name of the feed's file."""
+    path = f"{base_dir.rstrip('/')}/{file}"
+    return (path, None) if files.is_folder(spark, path) else (base_dir, file)
+
+
 def _feed_run(spark: SparkSession, base_dir: str, job: str, file: str = FEED_FILE) -> feed_jobs.FeedRun:
-    return feed_jobs.FeedRun(spark, base_dir, new_work_dir(spark, job), file_glob=file)
+    folder, file_glob = _feed_files(spark, base_dir, file)
+    return feed_jobs.FeedRun(spark, folder, new_work_dir(spark, job), file_glob=file_glob)
 
 
 def parse_rating_feed(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -350,7 +357,7 @@ def merge_feed_into_ratings(spark: SparkSession, base_dir: str, table_dir: str |
     """Merge the feed's votes into a snapshot copy of the ratings table kept in ``table_dir``."""
     table = table_dir or new_work_dir(spark, "merge_feed_into_ratings")
     return merge.merge_feed(
-        spark, table, _t(spark, base_dir, "title_ratings"), read_feed_static(spark, base_dir, FEED_FILE),
+        spark, table, _t(spark, base_dir, "title_ratings"), read_feed_static(spark, *_feed_files(spark, base_dir, FEED_FILE)),
         _t(spark, base_dir, "title_basics"),
     )
 
@@ -458,7 +465,7 @@ def approx_rating_quantiles_per_genre(spark: SparkSession, base_dir: str) -> Dat
 
 
 def approx_feed_heavy_hitters(spark: SparkSession, base_dir: str) -> DataFrame:
-    return approximate.approx_feed_heavy_hitters(read_feed_static(spark, base_dir, FEED_FILE))
+    return approximate.approx_feed_heavy_hitters(read_feed_static(spark, *_feed_files(spark, base_dir, FEED_FILE)))
 
 
 # ---- rating model ----------------------------------------------------------------------------------------

@@ -33,6 +33,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder, on whatever file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def write_tsv(df: DataFrame, path: str, header: bool = True, compression: str | None = None, mode: str = "error") -> None:
     """Write a tab-separated dump (optionally gzip or bzip2 compressed)."""
     writer = df.write.mode(mode).options(**_TSV_COMMON).option("header", str(header).lower())

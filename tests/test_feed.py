@@ -36,6 +36,16 @@ def test_matches_sql(spark, request, base, name, sql):
     assert_same_rows(df, duckdb_views(base_dir).execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("name", ["parse_rating_feed", "merge_feed_into_ratings", "approx_feed_heavy_hitters", "stream_window_corrections"])
+def test_feed_of_several_part_files(spark, small_dir, tmp_out, name):
+    """A table that Spark wrote as a folder gives what the same table in one file gives."""
+    for table in ("rating_feed", "feed_log", "title_ratings", "title_basics"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{tmp_out}/{table}.parquet")
+    want = [tuple(r) for r in getattr(jobs, name)(spark, small_dir).collect()]
+    assert want
+    assert_same_rows(getattr(jobs, name)(spark, tmp_out), want)
+
+
 def test_merge_rerun_adds_nothing(spark, small_dir, tmp_out):
     from marquee.streaming import merge
 
