@@ -2,7 +2,7 @@
 
 Features are built with DataFrame aggregates and joins (no per-row Python):
 
-* title type (one-hot), adult flag, start year and runtime (clipped; missing values imputed, with flags);
+* title type (one-hot), adult flag, start year and runtime (within a range; missing values imputed, with flags);
 * genre elements as a binary bag;
 * credit counts (all rows, acting rows);
 * cast prior: for each credited person, the mean rating of their *other* rated titles (leave-one-out, so a
@@ -52,13 +52,18 @@ def cast_prior(principals: DataFrame, ratings: DataFrame) -> DataFrame:
     return loo.groupBy("tconst").agg(F.avg("loo").alias("cast_prior"), F.count("loo").cast("double").alias("cast_known"))
 
 
-def title_features(basics: DataFrame, principals: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One row per catalogued title with raw feature columns and its rating (null when unrated)."""
+def title_features(basics: DataFrame, principals: DataFrame, ratings: DataFrame,
+                   runtime_range: tuple[int, int] = (1, 600)) -> DataFrame:
+    """One row per catalogued title with raw feature columns and its rating (null when unrated).
+
+    ``runtime_range`` is the least and the greatest number of minutes taken as a runtime.  Others count as missing: a
+    few titles of many hours would otherwise decide how runtime weighs for all.
+    """
     counts = principals.groupBy("tconst").agg(
         F.count(F.lit(1)).cast("double").alias("n_credits"),
         F.count(F.when(F.col("category").isin("actor", "actress"), 1)).cast("double").alias("n_acting"),
     )
-    runtime = F.when(F.col("runtimeMinutes").between(1, 600), F.col("runtimeMinutes"))
+    runtime = F.when(F.col("runtimeMinutes").between(*runtime_range), F.col("runtimeMinutes"))
     return (
         basics.select(
             "tconst",
@@ -82,7 +87,7 @@ def rating_pipeline(seed: int = 7) -> Pipeline:
                       outputCols=["startYear_i", "runtime_i", "cast_prior_i"], strategy="median")
     type_index = StringIndexer(inputCol="titleType", outputCol="type_idx", handleInvalid="keep")
     type_vec = OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep")
-    genres = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=2.0)
+    genres = CountVectorizer(inputCol="genre_list", outputCol="genre_vec", binary=True, minDF=1.0)
     numeric = [c if c not in ("startYear", "runtime", "cast_prior") else f"{c}_i" for c in NUMERIC]
     assemble = VectorAssembler(inputCols=numeric + ["type_vec", "genre_vec"], outputCol="raw_features")
     scale = StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True)

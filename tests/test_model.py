@@ -37,6 +37,18 @@ def test_learns_a_real_signal(spark):
     assert rmse < 0.6 * base
 
 
+def test_rare_genres_and_long_runtimes_count(spark):
+    # Invented titles: only one has the genre Noir, and one runs for 900 minutes.
+    b = spark.createDataFrame([(f"tt{i}", "movie", 0, 2000 + i, 900 if i == 3 else 90, "Noir" if i == 5 else "Drama") for i in range(30)],
+                              "tconst string, titleType string, isAdult int, startYear int, runtimeMinutes int, genres string")
+    r = spark.createDataFrame([(f"tt{i}", 5.0 + i % 3) for i in range(30)], "tconst string, averageRating double")
+    p = spark.createDataFrame([(f"tt{i}", f"nm{i % 4}", "actor") for i in range(30)], "tconst string, nconst string, category string")
+    fitted = model.fit_rating_model(model.title_features(b, p, r))
+    assert set(next(s for s in fitted.stages if hasattr(s, "vocabulary")).vocabulary) == {"Drama", "Noir"}
+    longest = lambda **given: model.title_features(b, p, r, **given).agg(F.max("runtime")).first()[0]
+    assert longest() == 90 and longest(runtime_range=(1, 1000)) == 900
+
+
 def test_scores_every_unrated_title(spark, small_dir):
     got = jobs.predict_average_rating(spark, small_dir)
     b = spark.read.parquet(small_dir + "/title_basics.parquet")
