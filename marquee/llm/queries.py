@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import build_index, search_index
+from marquee.llm.filter_audit import audit_orders, failed_filters
 from marquee.llm.main_text import extract_main_text
 from marquee.llm.near_duplicates import near_duplicate_classes
 from marquee.llm.packing import pack_documents
@@ -98,3 +99,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others."""
     vectors = table(spark, folder, "embeddings")
     return top_inner_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove at each step of all their orders, per language, with the good and toxic documents lost."""
+    marks = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    return audit_orders(failed_filters(table(spark, folder, "documents")).join(marks, "doc_id", "left"), losses=["good", "toxic"])
