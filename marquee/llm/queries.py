@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.llm.decontamination import build_index, search_index
 from marquee.llm.filter_audit import audit_orders, failed_filters
 from marquee.llm.main_text import extract_main_text
+from marquee.llm.mixing import mix_sources
 from marquee.llm.near_duplicates import near_duplicate_classes
 from marquee.llm.packing import pack_documents
 from marquee.llm.quality import score_quality
@@ -19,6 +20,7 @@ from marquee.llm.token_files import read_token_files, write_token_files
 from marquee.llm.tokens import read_tokenizer
 from marquee.llm.url_rules import judge_urls
 from marquee.llm.vector_search import top_inner_products
+from marquee.operators.ranking import number_rows
 from marquee.session import new_work_dir
 
 
@@ -105,3 +107,15 @@ def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
     """What five quality filters remove at each step of all their orders, per language, with the good and toxic documents lost."""
     marks = table(spark, folder, "labels").groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     return audit_orders(failed_filters(table(spark, folder, "documents")).join(marks, "doc_id", "left"), losses=["good", "toxic"])
+
+
+#: The weights that sources have in turn, in the order of their names.
+SOURCE_WEIGHTS = [5, 2, 1]
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that gives every source its weight."""
+    docs = table(spark, folder, "documents")
+    sources = number_rows(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (1 + (F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int"))
+    return mix_sources(docs, sources.select("source", weight.alias("weight"))).select("doc_id", "size", "source_size", "target", "taken")

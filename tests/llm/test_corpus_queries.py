@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from marquee.llm import queries
+from marquee.llm.mixing import mix_sources
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +66,42 @@ def test_filter_orders(spark, corpus, empty_corpus):
     assert {k: (r.kept, r.removed, r.redundant, r.unique_fails, r.good_lost, r.toxic_lost) for k, r in got.items()} == want
     assert all(r.shapley == shapley[r.part, r.filter_order[r.step - 1]] for r in got.values())
     assert queries.filter_orders(spark, empty_corpus).count() == 0
+
+
+def test_mixed_documents(spark, corpus, empty_corpus):
+    folder, rows, _ = corpus
+    size = {i: len(re.findall(r"[^\x20\x09-\x0D]+", text or "")) for i, text, *_ in rows}
+    own = Counter()
+    for i, _, _, source in rows:
+        own[source] += size[i]
+    weight = dict(zip(sorted(own, key=lambda s: (s is None, s or "")), [5, 2, 1] * len(own), strict=False))
+    target, left = {}, 1.5 * sum(own.values())
+    while full := [s for s in weight if s not in target and left * weight[s] / sum(w for x, w in weight.items() if x not in target) > 2 * own[s]]:
+        target |= {s: 2 * own[s] for s in full}
+        left = 1.5 * sum(own.values()) - sum(target.values())
+    open_ = [s for s in weight if s not in target]
+    target |= {s: left * weight[s] / sum(weight[x] for x in open_) for s in open_}
+    assert 0 < len(open_) < len(own)
+    got, taken, cut = queries.mixed_documents(spark, folder).collect(), Counter(), Counter()
+    assert sorted(r.doc_id for r in got) == sorted(size)
+    source = {i: s for i, _, _, s in rows}
+    for r in got:
+        s = source[r.doc_id]
+        assert (r.size, r.source_size) == (size[r.doc_id], own[s]) and r.target == pytest.approx(target[s])
+        copies = target[s] / own[s]
+        assert int(copies) * r.size <= r.taken <= min(2, int(copies) + 1) * r.size
+        taken[s] += r.taken
+        cut[s] += r.size > 0 and r.taken % r.size > 0
+    assert all(abs(taken[s] - target[s]) <= 2 and cut[s] <= 1 for s in own)
+    again = queries.mixed_documents(spark, folder).repartition(7).collect()
+    assert sorted(again) == sorted(got)
+    assert queries.mixed_documents(spark, empty_corpus).count() == 0
+
+
+def test_draws_are_fair(spark):
+    """Over many sources with the same sizes, each size's document is taken as often as it should, within five standard deviations."""
+    docs = spark.createDataFrame([(s * 200 + i, "w " * (1 + i % 7), f"s{s}") for s in range(60) for i in range(200)], "doc_id long, text string, source string")
+    taken = Counter()
+    for r in mix_sources(docs, docs.select("source", F.lit(1).alias("weight")).distinct(), 0.3).collect():
+        taken[r.doc_id % 200] += r.taken / r.size
+    assert all(abs(taken[i] - 18) < 5 * (60 * 0.3 * 0.7) ** 0.5 for i in range(200))
