@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm import lexical_search
 from marquee.llm.decontamination import build_index, search_index
 from marquee.llm.filter_audit import audit_orders, failed_filters
 from marquee.llm.main_text import extract_main_text
@@ -119,3 +120,10 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     sources = number_rows(docs.select("source").distinct(), [F.col("source").asc_nulls_last()])
     weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (1 + (F.col("position") - 1) % len(SOURCE_WEIGHTS)).cast("int"))
     return mix_sources(docs, sources.select("source", weight.alias("weight"))).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    path = new_work_dir(spark, "lexical-index")
+    lexical_search.build_index(table(spark, folder, "documents"), path)
+    return lexical_search.rank_documents(spark, path, table(spark, folder, "benchmark"))

@@ -1,14 +1,16 @@
 """Queries over a folder of corpus tables, against brute-force versions.  All rows are made up for the tests."""
 
+import math
 import random
 import re
 from collections import Counter
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import queries
+from marquee.llm import lexical_search, queries
 from marquee.llm.mixing import mix_sources
 
 
@@ -23,6 +25,8 @@ def corpus(spark, texts, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("corpus"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     docs.repartition(3).write.parquet(f"{folder}/documents.parquet")
+    items = [(1, "The CD, a e#; Word 7 日本"), (2, texts[12]), (2, "ab c d ab"), (3, None), (4, "!"), (None, "the"), (5, "word " * 500 + " ".join(texts[6].split()[:300]))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     return folder, rows, {i: (q, t) for i, q, t in labels}
 
@@ -105,3 +109,41 @@ def test_draws_are_fair(spark):
     for r in mix_sources(docs, docs.select("source", F.lit(1).alias("weight")).distinct(), 0.3).collect():
         taken[r.doc_id % 200] += r.taken / r.size
     assert all(abs(taken[i] - 18) < 5 * (60 * 0.3 * 0.7) ** 0.5 for i in range(200))
+
+
+def brute_ranking(docs, items, k):
+    cut = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+    docs = [(i, Counter(own)) for i, text in docs if (own := cut(text))]
+    n, total, df = len(docs), sum(own.total() for _, own in docs), Counter(w for _, own in docs for w in own)
+    out = []
+    for item, text in items:
+        weight = {w: math.floor(1000 * math.log((2 * n + 2) / (2 * df[w] + 1))) for w in cut(text)}
+        score = lambda own: sum(w * (10**9 * own[t] // (1000 * own[t] + 20 * (50 + 50 * own.total() * n // total))) for t, w in weight.items() if own[t])
+        best = sorted((-s, i) for i, own in docs if (s := score(own)) > 0)[:k]
+        out += [(item, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
+    return Counter(out)
+
+
+def test_ranked_documents(spark, corpus, empty_corpus):
+    folder, rows, _ = corpus
+    items = [tuple(r) for r in spark.read.parquet(f"{folder}/benchmark.parquet").collect()]
+    want = brute_ranking([r[:2] for r in rows], items, 50)
+    assert Counter(map(tuple, queries.ranked_documents(spark, folder).collect())) == want and len({i for i, *_ in want}) == 4
+    assert queries.ranked_documents(spark, empty_corpus).count() == 0
+
+
+def test_blocks_bound_scores(spark, tmp_path, monkeypatch):
+    """Documents on different subjects: whole blocks are left out, and the result is the same as without."""
+    draw = random.Random(1)
+    subjects = [[f"s{s}w{i}" for i in range(40)] for s in range(12)]
+    docs = [(i, " ".join(draw.choices(subjects[i % 12], k=30) + draw.choices(["of", "and", "in", "to"], k=draw.randint(5, 30)))) for i in range(6000)]
+    items = [(s, " ".join(["of", "and", *draw.sample(subjects[s], 8)])) for s in range(12)]
+    lexical_search.build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), f"{tmp_path}/index")
+    ranked = lexical_search.rank_documents(spark, f"{tmp_path}/index", spark.createDataFrame(items, "item_id int, text string"), 10)
+    assert Counter(map(tuple, ranked.collect())) == brute_ranking(docs, items, 10)
+    row = spark.read.parquet(f"{tmp_path}/index").toArrow().to_batches()[0]
+    weights = {w: 1000 for w in row.column("terms")[0].as_py().split()}
+    segment, read = lexical_search.Segment({n: row.column(n)[0] for n in row.schema.names}, weights), []
+    monkeypatch.setattr(segment, "scores", lambda docs, own, scores=segment.scores: read.append(len(docs)) or scores(docs, own))
+    assert len(segment.best(lexical_search.words(items[0][1]), 10, np.zeros(0, np.int64))[0]) == 10
+    assert 10 <= sum(read) < 1500
