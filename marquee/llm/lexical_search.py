@@ -45,8 +45,8 @@ def build_index(docs: DataFrame, path: str, id_column: str = "doc_id", text_colu
     A word's worth in a document grows with its occurrences there and falls with the document's length against the mean.
     """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    n_words = F.regexp_count("text", F.lit(WORD))
-    n_docs, total = rows.agg(F.count_if(n_words > 0), F.sum(n_words.cast("long"))).first()
+    lengths = rows.select(F.regexp_count("text", F.lit(WORD)).cast("long").alias("n"))
+    n_docs, total = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
