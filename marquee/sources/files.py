@@ -81,16 +81,26 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType, header: bool
     return checked.select(*cols)
 
 
-def read_tsv_named_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Read a dump taking column names from its header line, every column as text (``\\N`` still null).
-
-    Only the first line of the input is read on the driver, to learn the names.
-    """
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    """The column names in a dump's first line, which is all that the driver reads."""
     first = spark.read.option("lineSep", "\n").text(path).first()
     if first is None:
         raise ValueError(f"{path} holds no header line")
-    names = first["value"].split("\t")
-    return read_tsv(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in names]), header=True)
+    return first["value"].split("\t")
+
+
+def read_tsv_named_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """Read a dump taking column names from its header line, every column as text (``\\N`` still null)."""
+    return read_tsv(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in header_names(spark, path)]))
+
+
+def read_tsv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a dump's declared columns wherever its header line has them; columns that aren't declared are left out."""
+    names = header_names(spark, path)
+    if missing := set(schema.fieldNames()).difference(names):
+        raise ValueError(f"{path}: the header lacks {', '.join(sorted(missing))}")
+    stored = T.StructType([schema[n] if n in schema.fieldNames() else T.StructField(n, T.StringType()) for n in names])
+    return read_tsv(spark, path, stored).select(schema.fieldNames())
 
 
 def write_key_value_lines(df: DataFrame, path: str, key: str, value: str) -> None:

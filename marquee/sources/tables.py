@@ -1,7 +1,7 @@
 """Typed access to the tables under one base folder.
 
 A table is Parquet (``<name>.parquet``) or else a tab-separated dump, plain or compressed (``<name>.tsv``, ``.tsv.gz`` or
-``.tsv.bz2``).
+``.tsv.bz2``).  Dumps are also found under the names they are published with: ``title.basics.tsv.gz`` is ``title_basics``.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.schemas import ALL_TABLES
-from marquee.sources.files import path_exists, read_tsv
+from marquee.sources.files import path_exists, read_tsv_by_header
 
 DUMPS = (".tsv", ".tsv.gz", ".tsv.bz2")
 
@@ -22,11 +22,17 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def published_name(name: str) -> str:
+    """``title.basics`` for ``title_basics``."""
+    return name.replace("_", ".", 1)
+
+
 def dump_path(spark: SparkSession, base_dir: str, name: str) -> str | None:
     """The table's dump, if it has one and no Parquet."""
     if path_exists(spark, table_path(base_dir, name)):
         return None
-    return next((p for end in DUMPS if path_exists(spark, p := f"{base_dir.rstrip('/')}/{name}{end}")), None)
+    files = (f"{base_dir.rstrip('/')}/{own}{end}" for own in (name, published_name(name)) for end in DUMPS)
+    return next((path for path in files if path_exists(spark, path)), None)
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
@@ -37,7 +43,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema: T.StructTy
     """
     schema = schema or ALL_TABLES[name]
     if dump := dump_path(spark, base_dir, name):
-        rows = read_tsv(spark, dump, schema)
+        rows = read_tsv_by_header(spark, dump, schema)
         # Uses every column, so that values are checked which the job doesn't read.
         rows = rows.where(F.length(F.concat_ws("", *(F.col(c).cast("string") for c in rows.columns))) >= 0)
         return enforce_schema(rows, schema, name)

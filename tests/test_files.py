@@ -4,9 +4,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from marquee import jobs
-from marquee.plans import catalog, documents, quality
+from marquee.plans import catalog, documents, people, profile, quality, ratings
 from marquee.schemas import TITLE_BASICS
 from marquee.sources import files
+from marquee.sources.tables import read_table
 from tests.conftest import assert_same_rows, duckdb_views
 
 CASES = [
@@ -89,3 +90,23 @@ def test_reports_run_on_dumps(spark, small_dir, tmp_out, end, codec):
         files.write_tsv(spark.read.parquet(f"{small_dir}/{name}.parquet"), f"{tmp_out}/{name}{end}", compression=codec)
     for job in (jobs.table_row_counts, jobs.genre_ranking, jobs.top_rated_titles):
         assert sorted(job(spark, tmp_out).collect()) == sorted(job(spark, small_dir).collect())
+
+
+@pytest.mark.parametrize("base", ["small_dir", "odd_dir"])
+def test_dumps_under_published_names(spark, request, base, tmp_out):
+    """Reports and the column profile read dumps whose columns stand in another order than the tables'."""
+    base_dir = request.getfixturevalue(base)
+    for name, end, codec in (("title_basics", "gz", "gzip"), ("title_ratings", "gz", "gzip"), ("title_principals", "bz2", "bzip2"), ("name_basics", "bz2", "bzip2")):
+        table = read_table(spark, base_dir, name)
+        files.write_tsv(table.select(table.columns[::-1]), f"{tmp_out}/{name.replace('_', '.')}.tsv.{end}", compression=codec)
+    views = duckdb_views(base_dir)
+    assert_same_rows(profile.dump_column_profile(spark, tmp_out), views.execute(profile.DUMP_COLUMN_PROFILE_SQL).fetchall())
+    for job, sql in ((jobs.genre_counts, catalog.GENRE_COUNTS_SQL), (jobs.top_titles_per_actor, people.TOP_TITLES_PER_ACTOR_SQL),
+                     (jobs.best_movies_per_year, ratings.BEST_MOVIES_PER_YEAR_SQL), (jobs.credits_with_names, people.CREDITS_WITH_NAMES_SQL)):
+        assert_same_rows(job(spark, tmp_out), views.execute(sql).fetchall())
+
+
+def test_dump_without_a_declared_column(spark, small_dir, tmp_out):
+    files.write_tsv(read_table(spark, small_dir, "title_basics").drop("genres"), f"{tmp_out}/title.basics.tsv")
+    with pytest.raises(ValueError, match="genres"):
+        jobs.genre_counts(spark, tmp_out)
