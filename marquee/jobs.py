@@ -5,6 +5,9 @@ session's shared checkpoint folder (``spark.checkpoint.dir``) and return what th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -261,10 +264,30 @@ def _feed_files(spark: SparkSession, base_dir: str, file: str) -> tuple[str, str
 
 
 def _feed_run(spark: SparkSession, base_dir: str, job: str, file: str = FEED_FILE) -> feed_jobs.FeedRun:
+    """A run to the end of the stored feed, or the live run that is going on."""
+    live = feed_jobs.current_run()
+    if live and file == FEED_FILE:
+        return live
     folder, file_glob = _feed_files(spark, base_dir, file)
+    if live:
+        return replace(live, folder=folder, file_glob=file_glob, socket=None)
     return feed_jobs.FeedRun(spark, folder, new_work_dir(spark, job), file_glob=file_glob)
 
 
+@contextmanager
+def live_feed(spark: SparkSession, base_dir: str, trigger: str, work_dir: str | None = None,
+              socket: tuple[str, int] | None = None) -> Iterator[feed_jobs.FeedRun]:
+    """Until the block ends, feed jobs keep running: each call returns what has come so far.
+
+    Lines come from new files of the stored feed, or from a socket.  A later run with the same ``work_dir`` goes on from
+    where this one stopped.
+    """
+    folder, file_glob = _feed_files(spark, base_dir, FEED_FILE)
+    run = feed_jobs.FeedRun(spark, folder, work_dir or new_work_dir(spark, "live"), file_glob=file_glob, live_trigger=trigger, socket=socket)
+    with feed_jobs.live(run):
+        yield run
+
+
 def parse_rating_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     events, _ = feed_jobs.parse_feed(_feed_run(spark, base_dir, "parse_rating_feed"))
     return events
@@ -344,6 +367,11 @@ def live_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_jobs.ingest_feed(_feed_run(spark, base_dir, "live_feed_ingest"))
 
 
+def socket_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored feed taken in as a socket would send it: its lines alone, without collectors and numbers."""
+    return feed_jobs.ingest_lines(_feed_run(spark, base_dir, "socket_feed_ingest"))
+
+
 def feed_collector_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return lateness.collector_lag(_t(spark, base_dir, "feed_log"), _t(spark, base_dir, "rating_feed"))
 

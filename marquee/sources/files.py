@@ -40,6 +40,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what a folder holds, itself only; none if there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [str(status.getPath().getName()) for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
 def write_tsv(df: DataFrame, path: str, header: bool = True, compression: str | None = None, mode: str = "error") -> None:
     """Write a tab-separated dump (optionally gzip or bzip2 compressed)."""
     writer = df.write.mode(mode).options(**_TSV_COMMON).option("header", str(header).lower())

@@ -33,6 +33,16 @@ def minute_buckets(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _per_minute(events, keys, F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
 
 
+#: How several rows of one key become one, by what a column holds.  All other columns are the key.
+MERGES = {"n": F.sum, "s": F.sum, "n_valid": F.sum, "first_seen": F.min, "last_seen": F.max, "newest": F.max, "titles": F.hll_union_agg}
+
+
+def merge_buckets(buckets: DataFrame) -> DataFrame:
+    """One bucket for each key: sums, extremes and sketches of several batches are added up."""
+    keys = [c for c in buckets.columns if c not in MERGES]
+    return buckets.groupBy(*keys).agg(*(MERGES[c](c).alias(c) for c in buckets.columns if c in MERGES)).select(buckets.columns)
+
+
 def minute_sketches(events: DataFrame) -> DataFrame:
     """(minute, titles): a HyperLogLog sketch of each minute's titles."""
     return _per_minute(events, [], F.hll_sketch_agg("tconst", SKETCH_SIZE).alias("titles"))
@@ -110,9 +120,13 @@ def rank_windows(means: DataFrame, k: int = 3, by: str = "avg_rating") -> DataFr
 
 
 def minute_quality(lines: DataFrame) -> DataFrame:
-    """Per minute, which is a window of its own: lines, valid and rejected ones (copies included) and different ones."""
+    """Per minute, which is a window of its own: lines, valid and rejected ones (copies included) and different ones.
+
+    Lines without a number all differ.
+    """
     per_line = lines.groupBy("minute", "collector", "seq").agg(F.sum("n").alias("n"), F.sum("n_valid").alias("n_valid"))
     return per_line.groupBy(F.col("minute").alias("minute_start")).agg(
         F.sum("n").alias("n_lines"), F.sum("n_valid").alias("n_valid"),
-        (F.sum("n") - F.sum("n_valid")).alias("n_rejected"), F.count(F.lit(1)).alias("n_distinct"),
+        (F.sum("n") - F.sum("n_valid")).alias("n_rejected"),
+        F.sum(F.when(F.col("seq").isNull(), F.col("n")).otherwise(1)).alias("n_distinct"),
     ).withColumn("window_end", F.col("minute_start") + F.make_dt_interval(mins=F.lit(1)))

@@ -46,8 +46,8 @@ def read_feed_static(spark: SparkSession, folder: str, file_glob: str | None = N
 def read_socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Live lines from a text socket, stamped with their arrival time, shaped like the stored feed.
 
-    The socket source cannot replay after a failure, so it suits demonstrations; stored feed files are
-    the durable input for production runs.
+    A socket sends bare lines: they have no number, so each is a line of its own, whatever it says.  It cannot send a line
+    again after a failure; ``feed_jobs.store_lines`` keeps what has arrived.
     """
     lines = (
         spark.readStream.format("socket").option("host", host).option("port", str(port))
@@ -68,6 +68,7 @@ def classify(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     rating and the filter on them reuse the values instead of matching the line again.
     """
     fields = line_fields("line")
+    keep = [c for c in keep if c not in FEED_COLUMNS]
     parts = feed.select(
         *FEED_COLUMNS, *keep,
         F.get(fields, 0).alias("tconst"),
@@ -79,14 +80,14 @@ def classify(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def valid_events(feed: DataFrame) -> DataFrame:
+def valid_events(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rating events: one per valid line, repeats kept; tconst exactly as written."""
-    return classify(feed).where(F.col("reason").isNull()).select("received_at", "collector", "seq", "tconst", "rating")
+    return classify(feed, keep).where(F.col("reason").isNull()).select("received_at", "collector", "seq", "tconst", "rating", *keep)
 
 
-def rejected_lines(feed: DataFrame) -> DataFrame:
+def rejected_lines(feed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Lines that are not rating events, with the first reason that rejects them."""
-    return classify(feed).where(F.col("reason").isNotNull()).select("received_at", "collector", "seq", "line", "reason")
+    return classify(feed, keep).where(F.col("reason").isNotNull()).select("received_at", "collector", "seq", "line", "reason", *keep)
 
 
 def dedupe(feed: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ with the same run, to read what has come since.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,17 +26,12 @@ from marquee.schemas import RATING_FEED
 from marquee.sources.files import path_exists
 from marquee.streaming import buckets
 from marquee.streaming import feed as feedmod
-from marquee.streaming.runner import (
-    emit_windows,
-    emitted_windows,
-    read_batches,
-    read_minutes,
-    write_minutes,
-)
+from marquee.streaming.runner import MergedBatches, emit_windows, emitted_windows, read_batches
 
 #: Text files that a batch writes for one minute, at most.
 FILES_A_MINUTE = 4
-
+#: Lines of a feed that numbers none, as :func:`store_lines` keeps them.
+STORED_LINES = T.StructType([*RATING_FEED.fields, T.StructField("line_id", T.StringType())])
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 IN_HEAP_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
@@ -104,34 +101,59 @@ class FeedRun:
         return f"{self.work_dir.rstrip('/')}/{name}"
 
 
+_CURRENT: ContextVar[FeedRun | None] = ContextVar("current feed run", default=None)
+
+
+@contextmanager
+def live(run: FeedRun) -> Iterator[FeedRun]:
+    """Until the block ends, jobs by name take the feed from this run; then its queries stop."""
+    token = _CURRENT.set(run)
+    try:
+        yield run
+    finally:
+        _CURRENT.reset(token)
+        run.stop()
+
+
+def current_run() -> FeedRun | None:
+    return _CURRENT.get()
+
+
 # ---- line-level jobs -------------------------------------------------------------------------------------
 
-def parse_feed(run: FeedRun, redelivered: bool = True) -> tuple[DataFrame, DataFrame]:
+def parse_feed(run: FeedRun, redelivered: bool = True, ids: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split the feed into typed events and quarantined lines in one pass; returns both, read back.
 
-    Without ``redelivered`` lines, only the first copy of each line counts.
+    Without ``redelivered`` lines, only the first copy of each line counts.  With ``ids``, both keep the ``line_id`` that
+    :func:`store_lines` gave a line, and events keep the line.
     """
-    events_dir, rejects_dir = run.path("events"), run.path("rejects")
+    def split(rows: DataFrame) -> dict[str, DataFrame]:
+        return {"events": feedmod.valid_events(rows, ["line_id", "line"] if ids else []),
+                "rejects": feedmod.rejected_lines(rows, ["line_id"] if ids else [])}
 
     def route(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            feedmod.valid_events(batch).write.mode("overwrite").parquet(f"{events_dir}/batch_id={batch_id}")
-            feedmod.rejected_lines(batch).write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
+            for name, rows in split(batch).items():
+                rows.write.mode("overwrite").parquet(run.path(f"{name}/batch_id={batch_id}"))
         finally:
             batch.unpersist()
 
-    lines = run.stream() if redelivered else feedmod.dedupe(run.stream())
-    run.start("parse", lines.writeStream.foreachBatch(route))
-    events = read_batches(run.spark, events_dir, feedmod.valid_events(run.no_lines()).schema).drop("batch_id")
-    rejects = read_batches(run.spark, rejects_dir, feedmod.rejected_lines(run.no_lines()).schema).drop("batch_id")
+    schema = STORED_LINES if ids else RATING_FEED
+    lines = run.stream(schema)
+    run.start("parse", (lines if redelivered or run.socket else feedmod.dedupe(lines)).writeStream.foreachBatch(route))
+    events, rejects = (read_batches(run.spark, run.path(name), rows.schema) for name, rows in split(run.spark.createDataFrame([], schema)).items())
     return events, rejects
 
 
 def dedupe_feed(run: FeedRun) -> DataFrame:
-    """Feed rows without redelivered copies, written by an exactly-once file sink and read back."""
+    """Feed rows without redelivered copies, written by an exactly-once file sink and read back.
+
+    A socket's lines have no numbers by which to tell a copy, so all of them stay.
+    """
     out = run.path("deduped")
-    run.start("dedupe", feedmod.dedupe(run.stream()).writeStream.format("parquet").option("path", out))
+    lines = run.stream() if run.socket else feedmod.dedupe(run.stream())
+    run.start("dedupe", lines.writeStream.format("parquet").option("path", out))
     if not path_exists(run.spark, out):
         return run.no_lines().select("collector", "seq", "received_at", "line")
     return run.spark.read.schema(RATING_FEED).parquet(out).select("collector", "seq", "received_at", "line")
@@ -154,15 +176,44 @@ def archive_by_minute(run: FeedRun) -> DataFrame:
     return back.select("minute", F.col("value").alias("line"))
 
 
+def store_lines(run: FeedRun) -> FeedRun:
+    """Keep the lines of a feed that doesn't number them, such as a socket's, and return a run over what is kept.
+
+    Each line gets a ``line_id`` that no other line has, so equal lines stay apart.  Only one query reads the source, which
+    may be unable to send a line again; others read the stored lines, each exactly once.
+    """
+    stored = run.path("lines")
+    lines = run.stream(T.StructType([RATING_FEED["received_at"], RATING_FEED["line"]]))
+    run.start("lines", lines.select(F.expr("uuid()").alias("line_id"), "received_at", "line").writeStream.format("parquet").option("path", stored))
+    return replace(run, folder=stored, file_glob=None, socket=None)
+
+
+def ingest_lines(run: FeedRun) -> DataFrame:
+    """Archive every line of an unnumbered feed by minute, and store each as a rating event or a rejected line.
+
+    Returns a row for each line received: ``received_at``, ``line``, ``outcome`` (``event`` or why it was rejected) and an
+    event's title and rating.  The run's folder holds the ``lines`` with their ids, the ``archive``, the ``events`` and the
+    ``rejects``.
+    """
+    stored = store_lines(run)
+    archive_by_minute(stored)
+    events, rejects = parse_feed(stored, ids=True)
+    outcomes = events.withColumn("outcome", F.lit("event")).unionByName(rejects.withColumnRenamed("reason", "outcome"), allowMissingColumns=True)
+    return outcomes.select("received_at", "line", "outcome", "tconst", "rating")
+
+
 def ingest_feed(run: FeedRun) -> DataFrame:
     """Archive every raw line by minute, and store each line once, as a rating event or a rejected line.
 
     Returns one row for each (collector, seq): its minute, its ``outcome`` (``event`` or why it was rejected) and an
     event's title and rating.  The run's folder holds the ``archive``, the ``events`` and the ``rejects``.  Both streams
-    go on from their checkpoints after a stop; with ``live_trigger="1 minute"`` they take in new lines every minute.
+    go on from their checkpoints after a stop; with ``live_trigger="1 minute"`` they take in new lines every minute.  A
+    socket's lines have no numbers: each counts, and ``seq`` is null.
     """
+    numbered = run.socket is None
+    run = run if numbered else store_lines(run)
     archive_by_minute(run)
-    events, rejects = parse_feed(run, redelivered=False)
+    events, rejects = parse_feed(run, redelivered=not numbered)
     stored = events.withColumn("outcome", F.lit("event")).unionByName(
         rejects.withColumnRenamed("reason", "outcome"), allowMissingColumns=True)
     return stored.select("collector", "seq", utc_minute_label("received_at").alias("minute"), "outcome", "tconst", "rating")
@@ -178,17 +229,17 @@ def _windows(run: FeedRun, name: str, windows_from: Callable[[DataFrame], DataFr
     """
     work = run.path(name)
     summarise = per_minute or (lambda feed: buckets.minute_buckets(feedmod.valid_events(feed), ["tconst"]))
-    schema = summarise(run.no_lines()).schema
+    minutes = MergedBatches(run.spark, f"{work}/minutes", summarise(run.no_lines()).schema, buckets.merge_buckets, by_hour=True)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        write_minutes(summarise(batch), f"{work}/minutes", batch_id)
+        minutes.write(summarise(batch), batch_id)
         if run.live_trigger:
-            emit_windows(read_minutes(run.spark, f"{work}/minutes", schema), work, batch_id, windows_from, span, run.emit_delay)
+            emit_windows(minutes, work, batch_id, windows_from, span, run.emit_delay)
 
     run.start(name, run.stream().writeStream.foreachBatch(store))
     if run.live_trigger:
         return emitted_windows(run.spark, work, windows_from(summarise(run.no_lines())).schema)
-    return windows_from(read_minutes(run.spark, f"{work}/minutes", schema))
+    return windows_from(minutes.read())
 
 
 def window_means(run: FeedRun) -> DataFrame:
@@ -263,6 +314,13 @@ def feed_quality_per_minute(run: FeedRun) -> DataFrame:
 
 # ---- totals over the whole feed --------------------------------------------------------------------------
 
+def _totals(run: FeedRun, name: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``summarise`` makes of the feed, added up over all batches."""
+    stored = MergedBatches(run.spark, run.path(name), summarise(run.no_lines()).schema, buckets.merge_buckets)
+    run.start(name, run.stream().writeStream.foreachBatch(lambda batch, batch_id: stored.write(summarise(batch), batch_id)))
+    return buckets.merge_buckets(stored.read())
+
+
 def running_title_totals(run: FeedRun, name: str = "running-totals") -> DataFrame:
     """Per title over the whole feed so far: ratings, mean, first and last arrival."""
     def totals(feed: DataFrame) -> DataFrame:
@@ -270,12 +328,8 @@ def running_title_totals(run: FeedRun, name: str = "running-totals") -> DataFram
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
             F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
 
-    out = run.path(name)
-    run.start(name, run.stream().writeStream.foreachBatch(
-        lambda batch, batch_id: totals(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")))
-    return read_batches(run.spark, out, totals(run.no_lines()).schema).groupBy("tconst").agg(
-        F.sum("n").alias("n_ratings"), (F.sum("s") / F.sum("n")).alias("avg_rating"),
-        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+    return _totals(run, name, totals).select(
+        "tconst", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating"), "first_seen", "last_seen")
 
 
 def unknown_titles(run: FeedRun, basics: DataFrame) -> DataFrame:
@@ -295,18 +349,13 @@ def rating_bursts(run: FeedRun, gap_minutes: int = 10) -> DataFrame:
     def slots(feed: DataFrame) -> DataFrame:
         return feedmod.valid_events(feed).groupBy("tconst", F.floor(F.unix_micros("received_at") / gap).alias("slot")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
-            F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+            F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
 
-    out = run.path("bursts")
-    run.start("bursts", run.stream().writeStream.foreachBatch(
-        lambda batch, batch_id: slots(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")))
-    stored = read_batches(run.spark, out, slots(run.no_lines()).schema).groupBy("tconst", "slot").agg(
-        F.sum("n").alias("n"), F.sum("s").alias("s"), F.min("first").alias("first"), F.max("last").alias("last"))
     in_order = Window.partitionBy("tconst").orderBy("slot")
-    quiet = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order)) >= gap
-    numbered = stored.withColumn("starts", quiet.cast("int")).withColumn("burst", F.coalesce(F.sum("starts").over(in_order), F.lit(0)))
+    quiet = F.unix_micros("first_seen") - F.unix_micros(F.lag("last_seen").over(in_order)) >= gap
+    numbered = _totals(run, "bursts", slots).withColumn("starts", quiet.cast("int")).withColumn("burst", F.coalesce(F.sum("starts").over(in_order), F.lit(0)))
     return numbered.groupBy("tconst", "burst").agg(
-        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("n").alias("n_ratings"),
+        F.min("first_seen").alias("started_at"), F.max("last_seen").alias("ended_at"), F.sum("n").alias("n_ratings"),
         (F.sum("s") / F.sum("n")).alias("avg_rating")).drop("burst")
 
 
@@ -329,6 +378,12 @@ PARSE_RATING_FEED_SQL = _EVENTS_SQL
 
 RATING_FEED_REJECTS_SQL = f"SELECT received_at, collector, seq, line, reason FROM ({_CLASSIFIED_SQL}) WHERE reason IS NOT NULL"
 
+SOCKET_FEED_INGEST_SQL = f"""
+SELECT received_at, line, coalesce(reason, 'event') AS outcome, CASE WHEN reason IS NULL THEN tconst END AS tconst,
+       CASE WHEN reason IS NULL THEN rating END AS rating
+FROM ({_CLASSIFIED_SQL})
+"""
+
 DEDUPE_RATING_FEED_SQL = "SELECT DISTINCT collector, seq, received_at, line FROM rating_feed"
 
 LIVE_FEED_INGEST_SQL = f"""

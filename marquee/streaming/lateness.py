@@ -13,7 +13,7 @@ from marquee.schemas import FEED_LOG
 from marquee.streaming import buckets
 from marquee.streaming.feed import classify
 from marquee.streaming.feed_jobs import PARSE_RATING_FEED_SQL, FeedRun
-from marquee.streaming.runner import emit_windows, emitted_windows, read_batches, read_minutes, write_minutes
+from marquee.streaming.runner import MergedBatches, emit_windows, emitted_windows
 
 #: Lines are put in stored order within blocks of 2 ** 20 positions; between blocks, only one row for each is.
 BLOCK_BITS = 20
@@ -52,7 +52,7 @@ def collector_lag(log: DataFrame, feed: DataFrame) -> DataFrame:
 def window_corrections(run: FeedRun, feed: DataFrame) -> DataFrame:
     """Ten-minute means per title that late lines changed after the window was published: first and final count and mean.
 
-    ``run`` streams the feed's log, whose files come in the order of their positions.  A window is published when the
+    ``run`` streams the feed's log, whose files must come in the order of their positions; the run fails if they don't.  A window is published when the
     first line arrives that isn't older than its end.  Each batch writes the means of newly published windows, and
     replaces those of earlier windows that its lines belong to.
     """
@@ -62,14 +62,19 @@ def window_corrections(run: FeedRun, feed: DataFrame) -> DataFrame:
         return buckets.minute_lateness(classify(with_newest_before(deliveries(log, feed), earlier), ["newest_before"]))
 
     schema = per_minute(spark.createDataFrame([], FEED_LOG)).schema
+    minutes = MergedBatches(spark, f"{work}/minutes", schema, buckets.merge_buckets, by_hour=True)
 
     def store(log: DataFrame, batch_id: int) -> None:
-        newest = read_batches(spark, f"{work}/newest", spark.createDataFrame([], "newest long").schema)
-        earlier = newest.where(F.col("batch_id") == batch_id - 1).agg(F.max("newest")).first()[0]
-        write_minutes(per_minute(log, earlier), f"{work}/minutes", batch_id)
-        minutes = read_minutes(spark, f"{work}/minutes", schema)
-        own = minutes.where(F.col("batch_id") == batch_id).agg(F.greatest(F.max("newest"), F.lit(earlier).cast("bigint")).alias("newest"))
-        own.write.mode("overwrite").parquet(f"{work}/newest/batch_id={batch_id}")
+        earlier = position = None
+        if batch_id:
+            earlier, position = spark.read.schema("newest long, position long").parquet(f"{work}/seen/batch_id={batch_id - 1}").first()
+        first, last = log.agg(F.min("position"), F.max("position")).first()
+        if None not in (first, position) and first < position:
+            raise ValueError(f"the log's position {first} comes after {position}: its files must be read in order")
+        minutes.write(per_minute(log, earlier), batch_id)
+        newest = minutes.batch(batch_id).agg(F.max("newest")).first()[0]
+        seen = [max((x for x in pair if x is not None), default=None) for pair in ((newest, earlier), (last, position))]
+        spark.createDataFrame([seen], "newest long, position long").write.mode("overwrite").parquet(f"{work}/seen/batch_id={batch_id}")
         emit_windows(minutes, work, batch_id, buckets.corrected_means, 10, 0)
 
     run.start("window-corrections", run.stream(FEED_LOG).writeStream.foreachBatch(store))

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from marquee import jobs
 from marquee.streaming import lateness
@@ -38,6 +39,16 @@ def test_corrections_over_batches_with_a_stop(spark, small_dir, tmp_out):
     assert_same_rows(result, duckdb_views(small_dir).execute(lateness.STREAM_WINDOW_CORRECTIONS_SQL).fetchall())
 
 
+def test_log_files_out_of_order_are_refused(spark, small_dir, tmp_out):
+    log = pq.read_table(f"{small_dir}/feed_log.parquet").sort_by("position")
+    for i, part in enumerate((log.slice(500), log.slice(0, 500))):
+        pq.write_table(part, f"{tmp_out}/part-{i}.parquet")
+        os.utime(f"{tmp_out}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
+    run = FeedRun(spark, tmp_out, f"{tmp_out}-work", max_files_per_trigger=1)
+    with pytest.raises(StreamingQueryException, match="must be read in order"):
+        lateness.window_corrections(run, spark.read.parquet(f"{small_dir}/rating_feed.parquet"))
+
+
 def test_newest_line_is_carried_over_blocks(spark, monkeypatch):
     monkeypatch.setattr(lateness, "BLOCK_BITS", 1)
     start = datetime(2026, 3, 6, 18)

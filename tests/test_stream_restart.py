@@ -12,9 +12,14 @@ from datetime import datetime, timedelta, timezone
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.schemas import RATING_FEED
+from marquee.__main__ import main
+from marquee.streaming import feed, runner
 from marquee.streaming import feed_jobs as fj
+from marquee.streaming.buckets import merge_buckets
 from tests.conftest import assert_same_rows, duckdb_views
 
 PARTS = 4
@@ -59,6 +64,7 @@ CASES = [
     ("parse_feed", lambda run, b: fj.parse_feed(run)[0], fj.PARSE_RATING_FEED_SQL),
     ("ingest_feed", lambda run, b: fj.ingest_feed(run), fj.LIVE_FEED_INGEST_SQL),
     ("rating_bursts", lambda run, b: fj.rating_bursts(run), fj.STREAM_RATING_BURSTS_SQL),
+    ("ingest_lines", lambda run, b: fj.ingest_lines(run), fj.SOCKET_FEED_INGEST_SQL),
 ]
 
 
@@ -137,7 +143,7 @@ def test_live_jobs_keep_running_and_mend_windows_that_late_lines_change(spark, l
                      live_trigger="1 second")
     try:
         job(run, basics)
-        for query in run.queries.values():
+        for query in run.queries.values():  # in the order in which they feed one another
             query.processAllAvailable()
         got = job(run, basics)
         want = _expected(spark, late_feed, sql)
@@ -147,6 +153,48 @@ def test_live_jobs_keep_running_and_mend_windows_that_late_lines_change(spark, l
             length = timedelta(minutes="minute_start" in got.columns)
             want = [row for row in want if row[0].replace(tzinfo=None) + length <= last]
         assert_same_rows(got, want)
-        assert len(run.queries) == (2 if name == "ingest_feed" else 1)
+        assert len(run.queries) == {"ingest_feed": 2, "ingest_lines": 3}.get(name, 1)
     finally:
         run.stop()
+
+
+def test_old_batches_are_merged(spark, monkeypatch):
+    """However many batches there were, each reads a few folders; a batch that runs again counts once."""
+    schema = T.StructType([T.StructField("minute", T.TimestampType()), T.StructField("tconst", T.StringType()),
+                           T.StructField("n", T.LongType()), T.StructField("s", T.DoubleType())])
+    stored = runner.MergedBatches(spark, tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp"), schema, merge_buckets, by_hour=True)
+    assert max(len(stored.folders(n)) for n in range(1, 1001)) == 27
+    monkeypatch.setattr(runner, "MERGED", 3)
+    assert stored.read().count() == 0
+    start = datetime(2026, 3, 6, 18, 58, tzinfo=timezone.utc)
+    for i in range(11):
+        rows = spark.createDataFrame([(start + timedelta(minutes=i % 4), "a", 1, float(i))] * (i != 5), schema).coalesce(1)
+        for _ in range(1 + (i % 3 == 0)):
+            stored.write(rows, i)
+    assert stored.read().agg(F.sum("n"), F.sum("s")).first() == (10, 50)
+    assert len(stored.folders(11)) == 3 and stored.read().count() == 4 + 2 and stored.read(9).count() == 4
+    assert stored.batch(10).first()["s"] == 10
+
+
+def test_socket_lines_are_never_copies(spark, monkeypatch):
+    """Made-up lines shaped as a socket's: equal ones, even of one moment, all count."""
+    folder, at = tempfile.mkdtemp(prefix="marquee-socket-", dir="/tmp"), datetime(2026, 3, 6, 18, 0, tzinfo=timezone.utc)
+    for i in range(2):
+        rows = [(at, "host:1", None, "tt0000001\t7")] * 3 + [(at, "host:1", None, "")]
+        pq.write_table(spark.createDataFrame(rows, "received_at timestamp, collector string, seq long, line string").toArrow(), f"{folder}/part-{i}.parquet")
+    monkeypatch.setattr(feed, "read_socket_lines", lambda spark, host, port: feed.read_feed_stream(spark, folder, max_files_per_trigger=1))
+    run = lambda: fj.FeedRun(spark, "", tempfile.mkdtemp(prefix="marquee-work-", dir="/tmp"), socket=("host", 1))
+    assert fj.dedupe_feed(run()).count() == 8
+    assert [r.outcome for r in fj.ingest_feed(run()).orderBy("outcome").collect()] == ["event"] * 6 + ["missing_field"] * 2
+    quality = fj.feed_quality_per_minute(run()).first()
+    assert (quality.n_lines, quality.n_valid, quality.n_distinct) == (8, 6, 8)
+    taken = run()
+    assert fj.ingest_lines(taken).count() == 8
+    assert spark.read.parquet(taken.path("lines")).select("line_id").distinct().count() == 8
+    assert fj.ingest_lines(taken).count() == 8
+
+
+def test_live_job_from_the_command_line(spark, small_dir, tmp_out):
+    main(["stream_running_title_totals", small_dir, "--live", "4", "--updates", "2", "--work", f"{tmp_out}/work", "--out", f"{tmp_out}/totals"])
+    assert not spark.streams.active and fj.current_run() is None
+    assert_same_rows(spark.read.parquet(f"{tmp_out}/totals"), duckdb_views(small_dir).execute(fj.STREAM_RUNNING_TITLE_TOTALS_SQL).fetchall())
