@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from marquee.llm.tokens import encoder, in_slices
 
 PIECE_SCHEMA = "doc_id {}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-#: Tokens that a task gathers before it packs them: enough different lengths to fill windows exactly.
+#: Tokens that a task gathers before it packs them: enough different lengths to fill windows exactly.  Where lengths don't
+#: fit, up to twice as many wait for others that do.
 POOL_TOKENS = 4_000_000
 
 
@@ -92,13 +93,13 @@ class Packer:
         return doc, start, ids[: 4 * length], n
 
     def flush(self, last: bool) -> Iterator[tuple]:
-        """Fill windows from the pool.  Where lengths can't fill one, a document is cut; only the last tokens of
-        a task, fewer than a window, become shorter sequences, each a power of two long."""
+        """Fill windows from the pool.  Where lengths can't fill one and no more come or fit in, a document is cut; only the
+        last tokens of a task, fewer than a window, become shorter sequences, each a power of two long."""
         while self.pooled >= self.capacity:
             counts = {length: len(pieces) for length, pieces in self.pool.items()}
             used = closest_fill(counts, self.capacity)
             slack = self.capacity - sum(length * k for length, k in used.items())
-            if slack and not last:
+            if slack and not last and self.pooled < 2 * POOL_TOKENS:
                 return
             for _ in range(1 if slack else min(counts[length] // k for length, k in used.items())):
                 pieces = [self._take(length) for length, k in used.items() for _ in range(k)]

@@ -1,7 +1,8 @@
 """Exact, fast token ids of whole texts from a ``tokenizers`` file.
 
 A tokenizer of this kind never joins characters across the gap between two words, so a text's ids are its words'
-ids in a row.  :class:`Encoder` encodes each different word once, many words per call, and looks the rest up.
+ids in a row.  :class:`Encoder` encodes each different word once, many words per call, and looks the rest up.  A text that
+names one of the tokenizer's own tokens, such as ``<|endoftext|>``, gets that token's id there, as the library gives it.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2
 MARKS = ".,;:!?*#$%&|"
 #: A single space between words, where a long text may be cut without changing its ids.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-#: Words learnt before those that weren't used since the last such count are forgotten.
-WORDS_KEPT = 500_000
+#: After so many new words, those that weren't used since the last such count are forgotten.  Workers keep their words when
+#: other operators use them, so this bounds what those have to do without: about 80 MB.
+WORDS_KEPT = 150_000
 LONGEST = 1 << 18
 #: The tokenizers library takes longer for each word the longer the text is.
 WORDS_A_CALL = 100
@@ -47,7 +49,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer)
-        self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self._named = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._separator, self._separator_id = next(
@@ -107,7 +109,7 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order."""
-        cut = [pieces(text or "") for text in texts]
+        cut = [text if text and any(name in text for name in self._named) else pieces(text or "") for text in texts]
         self._learn(set().union(*(x for x in cut if isinstance(x, list))))
         for x in cut:
             yield b"".join(map(self._known.__getitem__, x)) if isinstance(x, list) else self._whole(x)

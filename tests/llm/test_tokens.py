@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from marquee.llm import packing
 from marquee.llm.packing import closest_fill, pack_documents
 from marquee.llm.rans import Decoder, Table, encode_block
 from marquee.llm.token_files import read_token_files, write_token_files
@@ -15,7 +16,6 @@ from marquee.llm.tokens import Encoder
 
 def encoded(content, texts):
     tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
     return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
@@ -42,6 +42,24 @@ def test_closest_fill_is_the_best_of_all_sums():
         assert all(counts[n] >= k for n, k in used.items())
 
 
+def test_names_of_tokens_are_tokens(tokenizers):
+    ids = lambda text: np.frombuffer(next(Encoder(tokenizers["byte_bpe_50k.json"]).encode([text])), "<u4")
+    assert len(ids("a <|endoftext|>")) == 3 and len(ids("a <|endoftext>")) > 4
+
+
+def test_lengths_that_fit_no_window(monkeypatch):
+    """The pool stays bounded, and every token is packed."""
+    monkeypatch.setattr(packing, "POOL_TOKENS", 10_000)
+    packer, out = packing.Packer(4096, 0), []
+    for i in range(100):
+        out += packer.add(i, bytes(4 * 3000))
+        if packer.pooled >= packing.POOL_TOKENS:
+            out += packer.flush(last=False)
+        assert packer.pooled < 2 * 10_000 + 3000
+    out += packer.flush(last=True)
+    assert sum(piece[2] for piece in out) == 300_000
+
+
 def test_packing_keeps_every_token_once(docs, texts, tokenizers):
     rows = pack_documents(docs, tokenizers["word_bpe_49k.json"], capacity=256).collect()
     want = {i: ids + b"\2\0\0\0" for i, ids in enumerate(encoded(tokenizers["word_bpe_49k.json"], texts))}
