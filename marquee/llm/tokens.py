@@ -10,6 +10,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+import threading
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,9 +22,10 @@ OTHER_SPACE = re.compile("[\t\v\f\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2
 MARKS = ".,;:!?*#$%&|"
 #: A single space between words, where a long text may be cut without changing its ids.
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
-#: After so many new words, those that weren't used since the last such count are forgotten.  Workers keep their words when
-#: other operators use them, so this bounds what those have to do without: about 80 MB.
-WORDS_KEPT = 150_000
+#: Words learnt before those that weren't used since the last such count are forgotten.
+WORDS_KEPT = 500_000
+#: A worker that has had nothing to encode for so long forgets all words: other operators need its memory.
+IDLE_SECONDS = 10
 LONGEST = 1 << 18
 #: The tokenizers library takes longer for each word the longer the text is.
 WORDS_A_CALL = 100
@@ -35,10 +37,18 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
-@functools.lru_cache(maxsize=2)
+_encoder = functools.lru_cache(maxsize=2)(lambda tokenizer: Encoder(tokenizer))
+_forget = threading.Timer(0, _encoder.cache_clear)
+
+
 def encoder(tokenizer: str) -> Encoder:
-    """One encoder, with the words it knows, for all tasks of a Python worker."""
-    return Encoder(tokenizer)
+    """One encoder, with the words it knows, for all tasks of a Python worker until it is idle."""
+    global _forget
+    _forget.cancel()
+    _forget = threading.Timer(IDLE_SECONDS, _encoder.cache_clear)
+    _forget.daemon = True
+    _forget.start()
+    return _encoder(tokenizer)
 
 
 class Encoder:

@@ -1,13 +1,14 @@
 """Token ids, packing and token files, against whole texts encoded by the tokenizers library."""
 
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from marquee.llm import packing
+from marquee.llm import packing, tokens
 from marquee.llm.packing import closest_fill, pack_documents
 from marquee.llm.rans import Decoder, Table, encode_block
 from marquee.llm.token_files import read_token_files, write_token_files
@@ -42,6 +43,14 @@ def test_closest_fill_is_the_best_of_all_sums():
         assert all(counts[n] >= k for n, k in used.items())
 
 
+def test_idle_workers_forget_their_words(tokenizers, monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.2)
+    known = tokens.encoder(tokenizers["byte_bpe_50k.json"])
+    assert tokens.encoder(tokenizers["byte_bpe_50k.json"]) is known
+    time.sleep(1)
+    assert tokens.encoder(tokenizers["byte_bpe_50k.json"]) is not known
+
+
 def test_names_of_tokens_are_tokens(tokenizers):
     ids = lambda text: np.frombuffer(next(Encoder(tokenizers["byte_bpe_50k.json"]).encode([text])), "<u4")
     assert len(ids("a <|endoftext|>")) == 3 and len(ids("a <|endoftext>")) > 4
