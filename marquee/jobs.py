@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import number_small
-from marquee.plans import approximate, careers, catalog, critics, documents, model, network, people, quality, ratings, tables
+from marquee.plans import approximate, careers, catalog, critics, documents, model, name_neighbours, network, people, quality, ratings, release, tables
 from marquee.schemas import CATALOGUE
 from marquee.session import new_work_dir
 from marquee.sources import files
@@ -70,6 +70,14 @@ def duplicate_title_names(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog.duplicate_title_names(_t(spark, base_dir, "title_basics"))
 
 
+def catalogue_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.catalogue_cube(*_basics_ratings(spark, base_dir))
+
+
+def title_name_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    return name_neighbours.name_neighbours(_t(spark, base_dir, "title_basics"))
+
+
 def genre_counts_with_missing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Genre counts with the missing bucket, written as ``genre<TAB>count`` lines in genre order, read back."""
     out = out_dir or new_work_dir(spark, "genre_counts_with_missing")
@@ -423,6 +431,12 @@ def validate_title_basics(spark: SparkSession, base_dir: str, out_dir: str | Non
     return quality.broken_rules(quarantined)
 
 
+def catalogue_release(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the rows of the catalogue that refer to one another, and count those and the rows left out."""
+    tables_in = (_t(spark, base_dir, name) for name in ("title_basics", "title_ratings", "title_principals", "name_basics"))
+    return release.publish(spark, out_dir or new_work_dir(spark, "catalogue_release"), release.outcomes(*tables_in))
+
+
 # Compression of each dump: the title table gzip, the others bzip2 (splittable on read).
 DUMP_COMPRESSION = {
     "title_basics": "gzip",

@@ -176,3 +176,46 @@ WITH g AS (SELECT DISTINCT tconst, unnest(list_filter(string_split(genres, ','),
 SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_titles
 FROM g a JOIN g b ON a.tconst = b.tconst AND a.genre < b.genre GROUP BY ALL
 """
+
+
+CUBE = ["titleType", "genre", "startYear"]
+
+
+def catalogue_cube(basics: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Titles, rated titles, votes and mean rating by every subset of type, genre and start year, the empty one included.
+
+    ``by_type``, ``by_genre`` and ``by_year`` tell which columns form a row's group; the others are null.  A title counts
+    once in a row, however many genres it lists.  The finest groups are added up first, so subtotals cost little.
+    """
+    rated = basics.join(ratings, "tconst", "left")
+    genres = F.explode_outer(F.array_distinct(list_elements("genres")))
+    sums = {"n_titles": F.count(F.lit(1)), "n_rated": F.count("averageRating"), "total_votes": F.sum("numVotes"), "rating_sum": F.sum("averageRating")}
+
+    def subtotals(titles: DataFrame, keys: list[str], sets: list[list[str]]) -> DataFrame:
+        finest = titles.groupBy(*keys).agg(*(total.alias(name) for name, total in sums.items()))
+        has = lambda c: (F.grouping(c) == 0) if c in keys else F.lit(False)
+        groups = finest.groupingSets([[F.col(c) for c in own] for own in sets], *map(F.col, keys)).agg(
+            *(has(c).alias(f"by_{name}") for name, c in zip(("type", "genre", "year"), CUBE, strict=True)), *(F.sum(name).alias(name) for name in sums))
+        return groups.withColumns({c: F.lit(None).cast("string") for c in CUBE if c not in keys})
+
+    with_genre = subtotals(rated.select("titleType", "startYear", genres.alias("genre"), "averageRating", "numVotes"), CUBE,
+                           [CUBE, ["titleType", "genre"], ["genre", "startYear"], ["genre"]])
+    without = subtotals(rated, ["titleType", "startYear"], [["titleType", "startYear"], ["titleType"], ["startYear"], []])
+    return with_genre.unionByName(without).where("n_titles > 0").select(
+        "by_type", "by_genre", "by_year", *CUBE, "n_titles", "n_rated", F.coalesce("total_votes", F.lit(0)).alias("total_votes"),
+        (F.col("rating_sum") / F.col("n_rated")).alias("mean_rating"))
+
+
+CATALOGUE_CUBE_SQL = """
+WITH t AS (SELECT b.tconst, titleType, startYear, averageRating, numVotes,
+                  CASE WHEN len(l) > 0 THEN list_distinct(l) ELSE [NULL] END AS genres
+           FROM (SELECT *, list_filter(string_split(genres, ','), lambda x: x <> '') AS l FROM title_basics) b LEFT JOIN title_ratings USING (tconst)),
+     g AS (SELECT * EXCLUDE genres, unnest(genres) AS genre FROM t)
+SELECT grouping(titleType) = 0 AS by_type, true AS by_genre, grouping(startYear) = 0 AS by_year, titleType, genre, startYear,
+       count(*) AS n_titles, count(averageRating) AS n_rated, coalesce(sum(numVotes), 0) AS total_votes, avg(averageRating) AS mean_rating
+FROM g GROUP BY GROUPING SETS ((titleType, genre, startYear), (titleType, genre), (genre, startYear), (genre))
+UNION ALL
+SELECT grouping(titleType) = 0, false, grouping(startYear) = 0, titleType, NULL, startYear,
+       count(*), count(averageRating), coalesce(sum(numVotes), 0), avg(averageRating)
+FROM t GROUP BY GROUPING SETS ((titleType, startYear), (titleType), (startYear), ())
+"""
