@@ -19,7 +19,7 @@ from marquee.schemas import CATALOGUE
 from marquee.session import new_work_dir
 from marquee.sources import files
 from marquee.sources.tables import read_table, read_table_strict
-from marquee.streaming import feed_jobs, lateness, merge
+from marquee.streaming import feed_jobs, lateness, merge, shifts
 from marquee.streaming.feed import read_feed_static
 
 
@@ -160,6 +160,10 @@ def outlet_severity(spark: SparkSession, base_dir: str) -> DataFrame:
     return critics.outlet_severity(_t(spark, base_dir, "critic_reviews"), _t(spark, base_dir, "title_ratings"))
 
 
+def outlet_score_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return critics.outlet_score_predictions(_t(spark, base_dir, "critic_reviews"))
+
+
 # ---- people and credits ----------------------------------------------------------------------------------
 
 def _p(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -371,6 +375,10 @@ def stream_rating_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_jobs.rating_bursts(_feed_run(spark, base_dir, "stream_rating_bursts"))
 
 
+def stream_rating_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shifts.rating_shifts(_feed_run(spark, base_dir, "stream_rating_shifts"))
+
+
 def live_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed_jobs.ingest_feed(_feed_run(spark, base_dir, "live_feed_ingest"))
 

@@ -27,6 +27,32 @@ def outlet_severity(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
         F.sum("n").alias("n_reviews"), ((F.sum("s") / 10 - public.cast("double")) / F.sum("n")).alias("mean_gap"))
 
 
+def outlet_score_predictions(reviews: DataFrame, shrinkage: float = 0.3, tolerance: float = 0.01) -> DataFrame:
+    """The score that each outlet would give to every title that only others have scored: ``outlet``, ``tconst``,
+    ``predicted_score`` from 0 to 100.
+
+    A score is taken as the mean of all scores, plus what the outlet gives above it, plus how much better the title is.  Both
+    are fitted in turn by least squares until no outlet's part moves by more than ``tolerance``.  Few reviews say little of a
+    title, so its part is drawn towards 0, as if ``shrinkage`` more reviews had found it average.
+
+    The result has a row for nearly every outlet and title.  Reviews without a score play no part.
+    """
+    scored = reviews.where("score is not null").groupBy("outlet", "tconst").agg(F.sum("score").alias("total"), F.count("score").alias("n")).checkpoint()
+    mean = scored.agg(F.sum("total") / F.sum("n")).first()[0] or 0.0
+    above = lambda other: F.sum(F.col("total") - F.col("n") * (mean + F.col(other)))
+    outlets, moved = scored.select("outlet", F.lit(0.0).alias("severity")).distinct().checkpoint(), tolerance + 1
+    while moved > tolerance:
+        titles = scored.join(outlets, "outlet").groupBy("tconst").agg(
+            (above("severity") / (F.sum("n") + shrinkage)).alias("quality"), F.collect_set("outlet").alias("scored_by"))
+        fitted = scored.join(titles, "tconst").groupBy("outlet").agg((above("quality") / F.sum("n")).alias("fitted"))
+        fitted = outlets.join(fitted, "outlet").checkpoint()
+        moved = fitted.agg(F.max(F.abs(F.col("fitted") - F.col("severity")))).first()[0] or 0.0
+        outlets = fitted.select("outlet", F.col("fitted").alias("severity"))
+    score = F.greatest(F.lit(0.0), F.least(F.lit(100.0), mean + F.col("severity") + F.col("quality")))
+    pairs = titles.crossJoin(outlets).where(~F.array_contains("scored_by", F.col("outlet")))
+    return pairs.select("outlet", "tconst", score.alias("predicted_score"))
+
+
 # ---- reference SQL (DuckDB dialect) over views named after the tables ----
 
 CRITIC_PUBLIC_GAP_SQL = """

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 EDITS = 2
 #: Code points of the longest name that is stored under what is left of it.  Names near this length are stored in both ways.
-SHORT = 40
+SHORT = 24
 
 
 def name_neighbours(basics: DataFrame) -> DataFrame:

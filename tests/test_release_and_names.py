@@ -48,7 +48,7 @@ def test_name_neighbours_equal_all_comparisons(spark):
     """Made-up names of all lengths, many of them edited copies of others."""
     draw = random.Random(4)
     names = ["", "a", "7", "ab", "Part 1", "Part 2", "Part 12", "Part 1 2", "Épisode", "Episode", "日本", "日本語"]
-    for length in (3, 5, 12, 37, 38, 39, 40, 41, 42, 43, 60, 300):
+    for length in (3, 5, 12, 21, 22, 23, 24, 25, 26, 27, 60, 300):
         for _ in range(4):
             name = "".join(draw.choices("abcdé 1", k=length))
             names.append(name)
