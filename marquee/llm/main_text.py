@@ -43,6 +43,8 @@ CLOSE_P = {"address", "article", "aside", "blockquote", "details", "div", "dl",
            "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre", "section", "table", "ul"}
 ARTICLE = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3"}
+#: What holds all of a page.
+PAGE = {"body", "html", ""}
 
 
 @dataclass
@@ -179,20 +181,40 @@ def _is_prose(block: Block) -> bool:
     return any(e.tag in HEADINGS for e in block.element.up()) or len(text.split()) >= 8 and bool(PUNCTUATION.search(text))
 
 
+def _goes_with(block: Block, area: Element) -> bool:
+    """Whether a block beside the area can be the article's: a heading, or a sentence in an element that holds the area too.
+
+    An advert or a footer has a sentence as well, but stands in an element of its own right on the page.
+    """
+    if not _is_prose(block):
+        return False
+    holder = next(e for e in block.element.up() if e.tag in BLOCKS_IN or not e.parent)
+    above = {id(e) for e in area.up()}
+    within = holder.parent if holder.parent and holder.parent.tag not in PAGE else holder
+    return id(holder) in above or id(within) in above or any(e.tag in HEADINGS for e in block.element.up())
+
+
 def main_text(page: str | None) -> str:
     """The article's text: white space made single spaces, blocks joined by one.
 
     Blocks on paths whose score is above the threshold, the scores' standard deviation or their mean if that is less,
-    show where the article is: in the innermost element that holds nearly all of their text, and the headings and
+    show where the article is: around the path that scores highest in all, in the innermost element that holds nearly all of their text, and the headings and
     sentences among them or right beside it, however long the rest is.  All of that element's blocks are returned, short ones too, but for
     menus, notices, comments and the like.
+
+    Where no tag or name tells what an element is for, an article shorter than what stands around it may come with that.
     """
     found = blocks(page or "")
     if not found:
         return ""
-    content = _is_content(content_scores(found))
+    scores = content_scores(found)
+    content = _is_content(scores)
     inside, total = _content_inside(found, content)
-    longest = max((b for b, chosen in zip(found, content, strict=True) if chosen), key=lambda b: sum(map(len, b.parts)))
+    paths: dict[str, float] = defaultdict(float)
+    for b, score in zip(found, scores, strict=True):
+        paths[b.element.path] += score
+    chosen = [b for b, chosen in zip(found, content, strict=True) if chosen]
+    longest = max(chosen, key=lambda b: (paths[b.element.path], sum(map(len, b.parts))))
     article = longest.element.article
     if article and inside[id(article)] >= 0.5 * total:
         while article.parent.article and inside[id(article)] < 0.9 * inside[id(article.parent.article)]:
@@ -200,13 +222,15 @@ def main_text(page: str | None) -> str:
         area = article
     else:
         area = next(e for e in longest.element.up() if inside[id(e)] >= 0.9 * total)
+        if area.tag in PAGE:  # a short article among adverts and the like
+            area = next(e for e in longest.element.up() if inside[id(e)] > 0.5 * total)
         within = [i for i, b in enumerate(found) if any(e is area for e in b.element.up())]
         first, last = within[0], within[-1]
-        while first and _is_prose(found[first - 1]):
+        while first and _goes_with(found[first - 1], area):
             first -= 1
-        while last + 1 < len(found) and _is_prose(found[last + 1]):
+        while last + 1 < len(found) and _goes_with(found[last + 1], area):
             last += 1
-        beside = [b for i, b in enumerate(found) if first <= i <= last or content[i] and _is_prose(b)]
+        beside = [b for i, b in enumerate(found) if first <= i <= last or content[i] and _goes_with(b, area)]
         holders = set.intersection(*({id(e) for e in b.element.up()} for b in beside))
         area = next(e for e in area.up() if id(e) in holders)
         while area.tag in INLINE or area.tag in CLOSE_P - BLOCKS_IN or area.tag in ("li", "td", "tr"):

@@ -43,6 +43,16 @@ def test_heading_and_lead_beside_the_body(length):
     assert main_text(page) == " ".join(["A title", lead, *[body.strip()] * length])
 
 
+@pytest.mark.parametrize("length", [3, 10, 40])
+def test_pages_without_telling_tags(length):
+    """Only the text on the tag paths tells the article from menus, adverts, footers and a long list of keywords."""
+    body = [f"This is sentence {i}, which says something. It goes on, and on, to its end." for i in range(length)]
+    menu = "<ul>" + "<li><a href=/>Some place</a></li>" * 12 + "</ul>"
+    page = (f"<body><div>{menu}</div><div>Buy this now, it is the very best of all.</div><div><h1>A title</h1>"
+            + "".join(f"<p>{p}</p>" for p in body) + f"</div><div>(c) us. All that is here belongs to us, of course.</div><div>{'keyword ' * 9}</div>")
+    assert main_text(page) == " ".join(["A title", *body])
+
+
 def test_long_and_broken_pages():
     assert main_text("<p>" + "word " * 300_000) == " ".join(["word"] * 300_000)
     assert main_text("<div>" * 3000 + "deep") == "deep"
