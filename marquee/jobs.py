@@ -504,6 +504,10 @@ def collaboration_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return network.collaboration_pagerank(_p(spark, base_dir))
 
 
+def collaboration_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    return network.collaboration_communities(_p(spark, base_dir))
+
+
 # ---- approximate reports ---------------------------------------------------------------------------------
 
 def approx_distinct_collaborators(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators import graph
+from marquee.operators.communities import communities
 from marquee.operators.pairs import both_directions, cast_rows, credits_of, pair_title_counts
 
 
@@ -35,10 +36,20 @@ def collaboration_distance(principals: DataFrame, source: str | None = None) ->
     return dist.select(F.col("member").alias("nconst"), F.col("distance").cast("int").alias("distance"))
 
 
-def collaboration_pagerank(principals: DataFrame, damping: float = 0.85) -> DataFrame:
-    """PageRank of each actor over distinct co-star links (unweighted, both directions)."""
+def costar_graph(principals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every actor as (vertex), and one link (src, dst) in both directions for each two who share a title."""
     cast = cast_rows(credits_of(principals))
     vertices = cast.select(F.col("nconst").alias("vertex")).distinct()
-    links = both_directions(pair_title_counts(cast)).select(F.col("nconst").alias("src"), F.col("other").alias("dst"))
+    return vertices, both_directions(pair_title_counts(cast)).select(F.col("nconst").alias("src"), F.col("other").alias("dst"))
+
+
+def collaboration_pagerank(principals: DataFrame, damping: float = 0.85) -> DataFrame:
+    """PageRank of each actor over distinct co-star links (unweighted, both directions)."""
+    vertices, links = costar_graph(principals)
     ranks = graph.pagerank(vertices, links, damping)
     return ranks.select(F.col("vertex").alias("nconst"), "score")
+
+
+def collaboration_communities(principals: DataFrame) -> DataFrame:
+    """Each actor's community: people who work mostly with one another, named after its smallest id by bytes."""
+    return communities(*costar_graph(principals)).select(F.col("vertex").alias("nconst"), "community")

@@ -97,6 +97,74 @@ def test_pagerank_with_every_source_salted(spark, small_dir, graph):
     assert max(abs(plain[v] - salted[v]) / plain[v] for v in plain) < 1e-5
 
 
+def modularity(adj, group):
+    ends = sum(map(len, adj.values()))
+    inside, share = defaultdict(int), defaultdict(int)
+    for p, near in adj.items():
+        share[group[p]] += len(near)
+        inside[group[p]] += sum(group[q] == group[p] for q in near)
+    return sum(inside[g] / ends - (share[g] / ends) ** 2 for g in share)
+
+
+def grouped_one_by_one(adj):
+    """Groups made by moving single vertices, then whole groups, one after the other while that raises the modularity."""
+    ends = sum(map(len, adj.values()))
+    ties = {p: {q: 1 for q in near} for p, near in adj.items()}
+    group = {p: p for p in adj}
+    while True:
+        size = {p: sum(near.values()) for p, near in ties.items()}
+        own, total, moves, changed = {p: p for p in ties}, dict(size), True, False
+        while moves:
+            moves = 0
+            for p, near in ties.items():
+                pull = defaultdict(int, {own[p]: 0})
+                for q, n in near.items():
+                    if q != p:
+                        pull[own[q]] += n
+                total[own[p]] -= size[p]
+                gain = {g: n - size[p] * total[g] / ends for g, n in pull.items()}
+                best = max(gain, key=gain.get)
+                if gain[best] > gain[own[p]] + 1e-9:
+                    own[p], moves, changed = best, moves + 1, True
+                total[own[p]] += size[p]
+        if not changed:
+            return group
+        group = {p: own[g] for p, g in group.items()}
+        merged = defaultdict(lambda: defaultdict(int))
+        for p, near in ties.items():
+            for q, n in near.items():
+                merged[own[p]][own[q]] += n
+        ties = merged
+
+
+def test_communities(spark, small_dir, graph):
+    persons, adj, _ = graph
+    linked = {p: set(near) for p, near in adj.items() if near}
+    got = {r.nconst: r.community for r in jobs.collaboration_communities(spark, small_dir).collect()}
+    assert set(got) == set(persons)
+    members = defaultdict(set)
+    for p, g in got.items():
+        members[g].add(p)
+    assert all(min(own) == g for g, own in members.items())
+    assert all(members[got[p]] == {p} for p in persons if p not in linked)
+    component = {r.nconst: r.component for r in jobs.collaboration_components(spark, small_dir).collect()}
+    assert all(len({component[p] for p in own}) == 1 for own in members.values())
+    assert modularity(linked, got) > modularity(linked, grouped_one_by_one(linked)) - 0.02
+
+
+def test_communities_of_plain_graphs(spark):
+    """A chain of cliques with a vertex apart, and a graph without links."""
+    from marquee.operators.communities import communities
+
+    cliques = [[f"{c}{i}" for i in range(5)] for c in "abcd"]
+    links = {(a, b) for c in cliques for a in c for b in c if a < b} | {("a0", "b0"), ("b1", "c1"), ("c2", "d2")}
+    both = spark.createDataFrame([*links, *((b, a) for a, b in links)], "src string, dst string")
+    vertices = spark.createDataFrame([(v,) for c in cliques for v in c] + [("alone",)], "vertex string")
+    want = {v: c[0] for c in cliques for v in c} | {"alone": "alone"}
+    assert {r.vertex: r.community for r in communities(vertices, both).collect()} == want
+    assert {r.vertex: r.community for r in communities(vertices, both.limit(0)).collect()} == {v: v for v in want}
+
+
 def test_placed_rows_stay_where_they_are(spark):
     from marquee.operators.graph import placed_by
 
