@@ -10,7 +10,7 @@ from marquee.llm import decontamination
 from marquee.llm.near_duplicates import near_duplicate_classes, similar_pairs, without_near_duplicates, least_matches
 from marquee.llm.quality import score_quality
 from marquee.llm.repeated_runs import remove_repeated_runs
-from marquee.llm.sharding import shuffle_into_shards
+from marquee.llm.sharding import communication_matrix, shuffle_into_shards
 
 
 def test_sharding_is_a_permutation_with_exact_sizes(docs, no_docs):
@@ -34,6 +34,15 @@ def test_sharding_is_uniform(spark):
     assert all(abs(counts[i, s] - 20) < 5 * (60 * 2 / 9) ** 0.5 for i in range(12) for s in range(3))
 
 
+def test_counts_of_billions_of_rows():
+    """Partitions send all their rows, shards are filled, and counts scatter as hypergeometric ones do."""
+    rows, room = np.full(4000, 1_000_000), np.array([1_000_000_000, 3_000_000_000])
+    counts = communication_matrix(rows, room, 1)
+    assert (counts.sum(1) == rows).all() and (counts.sum(0) == room).all()
+    spread = (1_000_000 * 3 / 16) ** 0.5
+    assert abs(counts[:, 0].std() / spread - 1) < 0.06 and abs(counts[:2000, 0].mean() - 250_000) < 5 * spread / 2000**0.5
+
+
 def brute_runs(rows, least):
     """Lines in runs of so many words of which all lines occurred in a row before."""
     seen, gone = set(), Counter()
