@@ -16,14 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.rows import row_key, spare_name
+from marquee.session import new_work_dir
 
 #: Lower-cases A-Z and turns every ASCII character but letters and digits into a space.
 WORD_BYTES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
 SEGMENT_WORDS = 1_000_000
 #: Places between documents, so that no match spans two of them.
 GAP = 64
-#: Characters of benchmark text that one pass over the index looks for.
-PASS_CHARACTERS = 32_000_000
+#: Characters of benchmark text that one pass over the index looks for; their windows take about 80 bytes each.
+PASS_CHARACTERS = 3_000_000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -123,7 +124,8 @@ def search_index(index: DataFrame, items: DataFrame, size: int = 10, slack: int
     has fewer.  With ``slack`` (below 64) each word may stand that many places from where the passage has it, seen
     from the passage's rarest word.  Null and wordless texts match nothing; ids that repeat are reported once.
 
-    Items go to the tasks in passes of bounded size, each over the whole index.
+    Items go to the tasks in passes of bounded size, each over the whole index.  A pass's results are written to the
+    shared work folder before the next begins, so that the driver holds the items of one pass only.
     """
     if not 0 <= slack < GAP:
         raise ValueError(f"slack must be from 0 to {GAP - 1}")
@@ -133,16 +135,16 @@ def search_index(index: DataFrame, items: DataFrame, size: int = 10, slack: int
     doc_type = index.schema["doc_ids"].dataType.elementType.simpleString()
     schema = (f"segment long, place int, doc_id {doc_type}, n_words long, spans array<struct<first: long, last: long>>, "
               f"items array<{id_type}>")
-    found = []
+    path = new_work_dir(index.sparkSession, "passages")
     for i in range(passes):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == i).collect()
-        found.append(index.mapInArrow(_search(Phrases([tuple(r) for r in part], size), slack), schema))
+        matches = index.mapInArrow(_search(Phrases([tuple(r) for r in part], size), slack), schema)
+        # The first pass tells all documents, the others only those with further items.
+        (matches.where(F.size("items") > 0) if i else matches).write.mode("append").parquet(path)
+    found = index.sparkSession.read.schema(matches.schema).parquet(path)
     if passes == 1:
-        return found[0].drop("segment", "place")
-    merged = found[0]
-    for more in found[1:]:
-        merged = merged.union(more)
-    return merged.groupBy("segment", "place").agg(
+        return found.drop("segment", "place")
+    return found.groupBy("segment", "place").agg(
         F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"),
         merged_spans(F.flatten(F.collect_list("spans"))).alias("spans"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")).drop("segment", "place")

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import new_work_dir
+
 LEAF = 64
 SHARD_ROWS = 8192
 #: Components of the queries that go to all shards at once (32 MB).
@@ -108,7 +110,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     Scores must stay below 2^53, where they are exact; greater vectors fail the job.
 
     Queries go to all shards in passes of a bounded size.  In each, shards first search a few leaves, and the kth
-    best score over all of them is where the full search starts.
+    best score over all of them is where the full search starts.  A pass's results are written to the shared work folder
+    before the next begins, so that the driver holds the queries of one pass only.
     """
     found, asked = (df.select(F.col(id_column).cast("long").alias("id"), whole_components(F.col(vector_column), scale).alias("v"))
                     .where("id is not null and v is not null") for df in (vectors, queries))
@@ -119,16 +122,16 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5, scale
     width = max(facts["width"], asked_facts["width"], 1)
     # Dealt by id, so that equal vectors spread over all shards.
     shards = found.repartition(1 + facts["n"] // SHARD_ROWS, F.xxhash64("id")).checkpoint()
-    passes, results = 1 + asked_facts["n"] * width // PASS_COMPONENTS, None
+    passes, path = 1 + asked_facts["n"] * width // PASS_COMPONENTS, new_work_dir(vectors.sparkSession, "nearest")
     for i in range(passes):
         part = asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == i).toArrow().combine_chunks()
         ids, block = part["id"].to_numpy(), _matrix(part["v"].combine_chunks(), width)
         least = np.full(len(ids), -np.inf)
         probed = _best(shards, ids, block, k, least, True).where(F.col("rank") == k).select("place", "score").toArrow()
         least[probed["place"].to_numpy()] = probed["score"].to_numpy()
-        best = _best(shards, ids, block, k, least, False)
-        results = best if results is None else results.union(best)
-    return results.select("query_id", "rank", "vec_id", "score")
+        best = _best(shards, ids, block, k, least, False).select("query_id", "rank", "vec_id", "score")
+        best.write.mode("append").parquet(path)
+    return vectors.sparkSession.read.schema(best.schema).parquet(path)
 
 
 def _best(shards: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int, least: np.ndarray, probe: bool) -> DataFrame:
