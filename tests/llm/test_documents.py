@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -139,6 +140,22 @@ def test_decontamination(spark, docs, no_docs, texts, monkeypatch, pass_characte
     assert decontamination.search_index(decontamination.build_index(no_docs), empty).count() == 0
 
 
+def test_only_phrases_that_may_occur_are_looked_up(words):
+    draw = np.random.default_rng(11)
+    own = list(draw.choice(words, 5000))
+    known = {w.encode(): i for i, w in enumerate(dict.fromkeys(own))}
+    segment = decontamination._segment(0, pa.array([1]), [np.array([known[w.encode()] for w in own], np.int32)], [len(own)], known)
+    terms, ends, places = (segment.column(n)[0].as_py() for n in ("terms", "ends", "places"))
+    there = [" ".join(own[i : i + size]) for i, size in ((0, 10), (70, 10), (4990, 10), (300, 4))]
+    mixed = [" ".join(draw.choice(own, 40)) for _ in range(2000)]
+    phrases = decontamination.Phrases(list(enumerate(there + mixed)), 10)
+    near, looked_up = phrases._near, []
+    phrases._near = lambda *segment: looked_up.extend(near(*segment)) or np.array(looked_up)
+    found = {w for w, _ in phrases.find(terms.split(), np.frombuffer(ends, "<i4"), np.frombuffer(places, "<i4"), 0)}
+    assert {i for w in found for i in phrases.owners(w)} == {0, 1, 2, 3}
+    assert set(looked_up) == found
+
+
 def test_proximity(spark):
     docs = spark.createDataFrame([(1, "the red and quick fox"), (2, "the red quick fox"), (3, "fox red"), (4, "red x x x x quick fox")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "red quick fox")], "item_id long, text string")
