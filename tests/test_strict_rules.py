@@ -43,6 +43,16 @@ def test_unfinished_graph_loops_raise(spark):
     assert bfs_distances(chain, spark.createDataFrame([("m0",)], "member string")).agg(F.max("distance")).first()[0] == 8
 
 
+def test_size_estimates_stay_bounded_over_many_rounds(spark, capsys):
+    chain = spark.createDataFrame([(f"g{i}", f"m{i + j:03}") for i in range(60) for j in range(2)], "group string, member string")
+    labels = connected_components(chain)
+    assert {r.component for r in labels.collect()} == {"m000"}
+    labels.explain("cost")
+    out = capsys.readouterr().out
+    # Sizes beyond 2 ** 60 bytes are printed in powers of ten.
+    assert "sizeInBytes=" in out and "E+" not in out
+
+
 def test_title_rules_at_line_ends_and_wide_spaces(spark):
     rows = [("tt1234567\n", "a", "Drama", None, None), ("tt1234567", "b", "\u00a0Drama", None, None), ("tt7654321", "c", "Drama", None, None)]
     titles = spark.createDataFrame(rows, "tconst string, primaryTitle string, genres string, startYear int, endYear int")
