@@ -1,5 +1,8 @@
 """Sliding windows built from one-minute buckets equal the same windows computed from raw events."""
 
+import random
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import functions as F
 
 from marquee.streaming import buckets
@@ -29,8 +32,6 @@ def test_bucket_windows_equal_event_windows(spark, small_dir):
 
 def test_triangular_weights_by_hand(spark):
     # Invented events: one title rated 10 at minute 0 and 2 at minute 5; window ends in minutes.
-    from datetime import datetime, timezone
-
     rows = [(datetime(2026, 3, 6, 18, 0, 10, tzinfo=timezone.utc), "c", 1, "tt0000001", 10.0),
             (datetime(2026, 3, 6, 18, 5, 0, tzinfo=timezone.utc), "c", 2, "tt0000001", 2.0)]
     events = spark.createDataFrame(rows, "received_at timestamp, collector string, seq long, tconst string, rating double")
@@ -65,3 +66,16 @@ def test_labels_and_windows_ignore_session_time_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", original)
     assert in_utc == in_other
     assert in_utc[0][0].startswith("2026-03-06T18-")
+
+
+def _made_up_buckets(spark, n=400):
+    """Invented ratings of thirty titles in some of sixty minutes; many titles have the same mean."""
+    draw = random.Random(7)
+    start = datetime(2026, 3, 6, 18, tzinfo=timezone.utc)
+    rows = [(start + timedelta(minutes=draw.randrange(60)), f"tt{draw.randrange(30):07}", draw.randint(1, 2)) for _ in range(n)]
+    return spark.createDataFrame([(m, t, n, n * draw.choice([4.0, 7.3])) for m, t, n in rows], "minute timestamp, tconst string, n long, s double")
+
+
+def test_a_bucket_is_sorted_twice_however_long_the_windows_are(spark):
+    b = _made_up_buckets(spark)
+    assert buckets.spells(b, ["tconst"], 600, n=F.sum("n")).count() <= 2 * b.count()
