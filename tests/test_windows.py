@@ -79,3 +79,9 @@ def _made_up_buckets(spark, n=400):
 def test_a_bucket_is_sorted_twice_however_long_the_windows_are(spark):
     b = _made_up_buckets(spark)
     assert buckets.spells(b, ["tconst"], 600, n=F.sum("n")).count() <= 2 * b.count()
+
+
+def test_distinct_titles_of_windows(spark):
+    b = _made_up_buckets(spark, 60)
+    want = buckets.expand(b, 10).groupBy("window_end").agg(F.sum("n").alias("n_events"), F.count_distinct("tconst").alias("n_titles"))
+    assert _same(buckets.sliding_distinct(b), want)
