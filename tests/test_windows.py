@@ -85,3 +85,10 @@ def test_distinct_titles_of_windows(spark):
     b = _made_up_buckets(spark, 60)
     want = buckets.expand(b, 10).groupBy("window_end").agg(F.sum("n").alias("n_events"), F.count_distinct("tconst").alias("n_titles"))
     assert _same(buckets.sliding_distinct(b), want)
+
+
+def test_best_titles_of_windows_with_ties(spark):
+    b = _made_up_buckets(spark)
+    for by in ("avg_rating", "n_ratings"):
+        want = buckets.rank_windows(buckets.sliding_means(b, ["tconst"]), 3, by)
+        assert _same(buckets.rank_sliding_means(b, 3, by).select(want.columns), want)
