@@ -64,3 +64,11 @@ def test_name_neighbours_equal_all_comparisons(spark):
             and numbers(a) == numbers(b) and (n := edits(a, b)) <= 2}
     got = name_neighbours(spark.createDataFrame([(name,) for name in [*names, None]], "primaryTitle string")).collect()
     assert len(got) == len(want) > 100 and {tuple(r) for r in got} == want
+
+
+def test_names_under_all_their_keys_are_not_broadcast(spark, capsys):
+    titles = spark.createDataFrame([("The Long Road",), ("The Lone Road",)], "primaryTitle string")
+    pairs = name_neighbours(titles)
+    assert [r.n_edits for r in pairs.collect()] == [1]
+    pairs.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
