@@ -92,3 +92,10 @@ def test_best_titles_of_windows_with_ties(spark):
     for by in ("avg_rating", "n_ratings"):
         want = buckets.rank_windows(buckets.sliding_means(b, ["tconst"]), 3, by)
         assert _same(buckets.rank_sliding_means(b, 3, by).select(want.columns), want)
+
+
+def test_best_titles_by_stacked_means_with_ties(spark):
+    b = _made_up_buckets(spark)
+    want = buckets.rank_windows(buckets.stacked_means(b, ["tconst"]), 3)
+    for share in (1, 2, 1000):
+        assert _same(buckets.rank_stacked_means(b, 3, share).select(want.columns), want)
