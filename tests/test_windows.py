@@ -99,3 +99,10 @@ def test_best_titles_by_stacked_means_with_ties(spark):
     want = buckets.rank_windows(buckets.stacked_means(b, ["tconst"]), 3)
     for share in (1, 2, 1000):
         assert _same(buckets.rank_stacked_means(b, 3, share).select(want.columns), want)
+
+
+def test_means_below_the_least_are_left_out_before_they_are_ranked(spark):
+    b = _made_up_buckets(spark)
+    means = buckets.stacked_means(b, ["tconst"])
+    least = means.select("window_end", F.lit(7.0).alias("least")).distinct()
+    assert _same(buckets.stacked_means(b, ["tconst"], least=least), means.where("avg_rating >= 7.0"))
