@@ -106,3 +106,13 @@ def test_means_below_the_least_are_left_out_before_they_are_ranked(spark):
     means = buckets.stacked_means(b, ["tconst"])
     least = means.select("window_end", F.lit(7.0).alias("least")).distinct()
     assert _same(buckets.stacked_means(b, ["tconst"], least=least), means.where("avg_rating >= 7.0"))
+
+
+def test_lines_numbered_in_a_row_are_counted_together(spark):
+    # Made-up lines: 640 numbers in a row, each received twice, and three lines without a number.
+    at = datetime(2026, 3, 6, 18, tzinfo=timezone.utc)
+    rows = [(at, "c", n, None if n % 2 else "bad_rating") for n in range(640)] * 2 + [(at, "c", None, None)] * 3
+    lines = buckets.minute_lines(spark.createDataFrame(rows, "received_at timestamp, collector string, seq long, reason string"))
+    assert lines.count() == 11
+    got = buckets.minute_quality(lines.unionByName(lines.where("block is not null"))).first()
+    assert (got.n_lines, got.n_valid, got.n_rejected, got.n_distinct) == (2563, 1283, 1280, 643)
