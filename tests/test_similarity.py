@@ -1,8 +1,12 @@
 """Top-k Jaccard neighbours: the split by member degree must not change the exact answer."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from marquee import jobs
+from marquee.operators import similarity
 from marquee.operators.similarity import top_k_jaccard
 from marquee.plans import people
 from tests.conftest import assert_same_rows, duckdb_views
@@ -32,3 +36,18 @@ def test_hot_member_and_ties(spark):
     assert got[("g2", 1)] == ("g5", 1, 1.0)
     assert got[("g2", 2)] == ("g1", 1, 0.5)
     assert ("g6", 1) not in got
+
+
+def test_prolific_members_in_many_combinations(spark):
+    # Invented sets: each holds some of eight members, all of whom are in many groups.
+    draw = random.Random(3)
+    rows = [(f"g{g:03}", f"m{m}") for g in range(150) for m in draw.sample(range(8), draw.randint(1, 5))]
+    rows += [(f"g{g:03}", f"own{draw.randrange(90)}") for g in range(150)]
+    members = spark.createDataFrame(rows, "group string, member string")
+    want = sorted(top_k_jaccard(members, heavy_degree=10**9).collect())
+    for longest in (0, 2, 8):
+        assert sorted(top_k_jaccard(members, heavy_degree=20, long_signature=longest).collect()) == want
+    signed = members.where("member like 'm%'").groupBy("group").agg(
+        F.count("*").cast("int").alias("size"), F.sort_array(F.collect_list("member")).alias("sig"))
+    counts = similarity._signature_candidates(signed, 5, 8).groupBy("sig", "heavy").count()
+    assert counts.agg(F.max("count")).first()[0] == 6
