@@ -50,6 +50,17 @@ def test_components(spark, small_dir, graph):
     assert got == comp
 
 
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    from marquee.operators.graph import connected_components
+
+    # An invented chain in the order of its ids, and one whose ids go up and down.
+    chain = [(f"g{i}", f"a{j:03}") for i in range(60) for j in (i, i + 1)]
+    zigzag = [(f"h{i}", f"b{j * 37 % 61:03}") for i in range(60) for j in (i, i + 1)]
+    members = spark.createDataFrame([*chain, *zigzag, ("alone", "c")], "group string, member string")
+    got = {r.member: r.component for r in connected_components(members, max_iterations=5).collect()}
+    assert got == {m: {"a": "a000", "b": "b000", "c": "c"}[m[0]] for _, m in [*chain, *zigzag, ("alone", "c")]}
+
+
 def test_distance(spark, small_dir, graph):
     _, adj, source = graph
     dist, queue = {source: 0}, deque([source])
