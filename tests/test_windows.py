@@ -116,3 +116,14 @@ def test_lines_numbered_in_a_row_are_counted_together(spark):
     assert lines.count() == 11
     got = buckets.minute_quality(lines.unionByName(lines.where("block is not null"))).first()
     assert (got.n_lines, got.n_valid, got.n_rejected, got.n_distinct) == (2563, 1283, 1280, 643)
+
+
+def test_corrected_means_with_few_rows_for_each_bucket(spark):
+    b = _made_up_buckets(spark).withColumn("n_late", F.pmod(F.xxhash64("minute", "tconst"), F.lit(11)))
+    on_time = F.col("age") >= F.col("n_late")
+    first_n, first_s = F.sum(F.when(on_time, F.col("n"))), F.sum(F.when(on_time, F.col("s")))
+    want = buckets.expand(b, 10).groupBy("window_end", "tconst").agg(
+        F.coalesce(first_n, F.lit(0)).alias("first_n"), F.coalesce(first_s / first_n, F.lit(-1.0)).alias("first_avg"),
+        F.sum("n").alias("final_n"), (F.sum("s") / F.sum("n")).alias("final_avg"))
+    assert _same(buckets.corrected_means(b).fillna(-1.0, ["first_avg"]), want)
+    assert buckets.spells(b, ["tconst"], 10, late=F.max("n_late")).count() <= 2 * b.count()
