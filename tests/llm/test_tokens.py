@@ -121,3 +121,10 @@ def test_damaged_block_is_noticed(spark, docs, tokenizers, tmp_out):
     spark.read.parquet(tmp_out + "/good").withColumn("blocks", blocks).write.parquet(tmp_out + "/bad")
     with pytest.raises(Exception, match="damaged block"):
         read_token_files(spark, tmp_out + "/bad").collect()
+
+
+def test_plain_and_other_texts_keep_their_order(tokenizers):
+    texts = ["a b\nc", None, "two  spaces", "", "tab\there", "a<|endoftext|>b", "x\0y", " last words, ok...", "a b\nc"]
+    for tokenizer in tokenizers.values():
+        assert list(Encoder(tokenizer).encode(texts)) == encoded(tokenizer, texts)
+    assert Encoder(tokenizer).encode(texts[:1]) and tokens._plain_words(["a b", ""]).to_pylist() == [["a", " b"], [""]]
