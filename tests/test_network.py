@@ -1,6 +1,6 @@
 """Collaboration graph jobs checked against brute-force computations on the collected test graph."""
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pytest
@@ -176,6 +176,26 @@ def test_communities_of_plain_graphs(spark):
     assert {r.vertex: r.community for r in communities(vertices, both.limit(0)).collect()} == {v: v for v in want}
 
 
+def test_moved_vertices_and_the_links_of_their_groups(spark):
+    from marquee.operators.communities import _move_vertices
+
+    ends = [(a, b, 1) for c in (0, 10, 20) for a in range(c, c + 5) for b in range(c, c + 5) if a != b] + [(0, 10, 1), (10, 0, 1), (11, 11, 4)]
+    moved, merged = _move_vertices(spark.createDataFrame(ends, "src long, dst long, weight long"), len(ends) + 3, 8, 0.0, 50)
+    group = {r.vertex: r.community for r in moved.collect()}
+    assert [len({group[v] for v in range(c, c + 5)}) for c in (0, 10, 20)] == [1, 1, 1] and len(set(group.values())) == 3
+    want = Counter()
+    for a, b, weight in ends:
+        want[group[a], group[b]] += weight
+    assert {(r.src, r.dst): r.weight for r in merged.collect()} == want
+
+
+def test_moves_to_and_fro_end():
+    from marquee.operators.communities import _goes_on_alike
+
+    assert _goes_on_alike([90, 50, *[7, 8] * 6]) and not _goes_on_alike([7, 8] * 5)
+    assert not _goes_on_alike([263, 632, 364, 163, 152, 127, 94, 65, 49, 41, 31, 21])
+
+
 def test_placed_rows_stay_where_they_are(spark):
     from marquee.operators.graph import placed_by
 
