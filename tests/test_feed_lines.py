@@ -2,7 +2,7 @@
 
 from datetime import datetime, timezone
 
-from marquee.streaming.feed import classify, dedupe
+from marquee.streaming.feed import classify, dedupe, valid_events
 
 T0 = datetime(2026, 3, 6, 18, 0, tzinfo=timezone.utc)
 
@@ -37,6 +37,18 @@ def test_reasons_and_values(spark):
         assert got[i] == (reason, tconst, rating), line
 
 
+def test_only_plain_decimal_numbers_are_ratings(spark):
+    # Made-up fields, most of which a cast to a number would take.
+    fields = {"+5": 5.0, "-.5 ": -0.5, "5.": 5.0, "\x005\x1f": 5.0, "5d": None, "0x1p3": None, "Infinity": None, "1 2": None, "+ 5": None, ".": None, "\xa05": None}
+    feed = spark.createDataFrame([(T0, "c", i, f"tt0000001\t{f}") for i, f in enumerate(fields)] + [(T0, "c", 99, None)],
+                                 "received_at timestamp, collector string, seq long, line string")
+    got = {r.seq: (r.reason, r.rating) for r in classify(feed).collect()}
+    assert got.pop(99) == ("bad_rating", None)
+    assert got == {i: ("bad_rating" if n is None else None, n) for i, n in enumerate(fields.values())}
+    plan = valid_events(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp" not in plan and "split(" not in plan
+
+
 def test_dedupe_keeps_one_copy_per_key(spark):
     rows = [(T0, "c1", 1, "tt0000001\t7"), (T0, "c1", 1, "tt0000001\t7"), (T0, "c2", 1, "tt0000001\t7"),
             (T0, "c1", 2, "")]

@@ -108,6 +108,15 @@ def test_means_below_the_least_are_left_out_before_they_are_ranked(spark):
     assert _same(buckets.stacked_means(b, ["tconst"], least=least), means.where("avg_rating >= 7.0"))
 
 
+def test_windows_are_made_only_of_titles_with_a_minute_that_reaches_the_least_mean(spark):
+    # Made-up means: one title reaches 7 in a minute, one never does; windows that end after 90 minutes have no least mean.
+    start = datetime(2026, 3, 6, 18, tzinfo=timezone.utc)
+    rows = [(30, "high", 9.0), (31, "high", 1.0), (31, "low", 6.9), (89, "late", 1.0)]
+    b = spark.createDataFrame([(start + timedelta(minutes=m), t, 1, s) for m, t, s in rows], "minute timestamp, tconst string, n long, s double")
+    least = spark.createDataFrame([(start + timedelta(minutes=m), 7.0) for m in range(91)], "window_end timestamp, least double")
+    assert sorted(r.tconst for r in buckets._reaching(b, least, 19).collect()) == ["high", "high", "late"]
+
+
 def test_lines_numbered_in_a_row_are_counted_together(spark):
     # Made-up lines: 640 numbers in a row, each received twice, and three lines without a number.
     at = datetime(2026, 3, 6, 18, tzinfo=timezone.utc)
