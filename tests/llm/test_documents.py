@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination
+from marquee.llm import decontamination, repeated_runs
 from marquee.llm.near_duplicates import near_duplicate_classes, similar_pairs, without_near_duplicates, least_matches
 from marquee.llm.quality import score_quality
 from marquee.llm.repeated_runs import remove_repeated_runs
@@ -109,6 +109,16 @@ def test_repeated_runs_inside_lines(spark, words):
     assert not want - found and sum(found.values()) == len(rows) + 2
 
 
+def test_hashes_of_words_follow_white_space(words, monkeypatch):
+    # Made-up text with white space of all kinds.
+    text = "a\x1cb\u3000c  \xa0d\x85a\u2003bé é\x00 é " + " \n".join(words[:50]) + " a\t"
+    for stretch in (1 << 16, 3):
+        monkeypatch.setattr(repeated_runs, "STRETCH", stretch)
+        hashes = repeated_runs.Runs(5).words(text).tolist()
+        assert len(hashes) == len(text.split()) and len(set(zip(text.split(), hashes, strict=True))) == len(set(hashes)) == len(set(text.split()))
+    assert len(repeated_runs.Runs(5).words(" \n")) == len(repeated_runs.Runs(5).words("")) == 0
+
+
 def brute_matches(text, items, size):
     found, hit, own = set(), set(), decontamination.words(text)
     for item, passage in items:
